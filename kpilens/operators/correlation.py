@@ -57,6 +57,40 @@ def _square(upper: DataFrame, keys: Sequence[str]) -> DataFrame:
     return upper.unionByName(lower)
 
 
+def pearson_matrix(frame: DataFrame, fields: Sequence[str], keys: Sequence[str] = ("experiment_id",)) -> DataFrame:
+    """Pearson matrix per key, anchored on one field at a time.
+
+    Each wide row becomes one row per non-null field ``a`` (its value ``x``)
+    that still carries every field's value; grouping by (key, a) then
+    aggregates the co-moments of ``x`` with each field ``b`` over the rows
+    where ``b`` is present.  This gives the full square with a 14-fold rather
+    than a 105-fold row expansion for 14 fields, and modest-size aggregates.
+    """
+    vals = [nan_to_null(col(f)) for f in fields]
+    entries = [F.struct(F.lit(f).alias("field_a"), vals[i].alias("x")) for i, f in enumerate(fields)]
+    long = frame.select(*keys, *[v.alias(f"__v{j}") for j, v in enumerate(vals)], F.inline(F.array(*entries)))
+    long = long.filter(F.col("x").isNotNull())
+    aggs = []
+    x = F.col("x")
+    for j in range(len(fields)):
+        y = F.col(f"__v{j}")
+        aggs += [
+            F.regr_count(y, x).alias(f"n{j}"),
+            F.regr_sxx(y, x).alias(f"xx{j}"),
+            F.regr_syy(y, x).alias(f"yy{j}"),
+            F.regr_sxy(y, x).alias(f"xy{j}"),
+        ]
+    mom = long.groupBy(*keys, "field_a").agg(*aggs)
+    cells = [
+        F.struct(
+            F.lit(fields[j]).alias("field_b"),
+            _pearson_from_moments(F.col(f"n{j}"), F.col(f"xx{j}"), F.col(f"yy{j}"), F.col(f"xy{j}")).alias("correlation"),
+        )
+        for j in range(len(fields))
+    ]
+    return mom.select(*keys, "field_a", F.inline(F.array(*cells)))
+
+
 def pair_long(frame: DataFrame, fields: Sequence[str], keys: Sequence[str] = ("experiment_id",)) -> DataFrame:
     """Long table ``(*keys, field_a, field_b, x, y)`` of complete rows for every pair a <= b."""
     vals = {f: nan_to_null(col(f)) for f in fields}
@@ -173,13 +207,15 @@ def block_index(frame: DataFrame, fields: Sequence[str], keys: Sequence[str], bl
         *[F.percentile_approx(nan_to_null(col(f)), probs, accuracy).alias(f"__q{i}") for i, f in enumerate(fields)]
     )
     joined = frame.join(bounds, list(keys))
-    idx = [
-        F.size(F.filter(F.col(f"__q{i}"), lambda b, v=nan_to_null(col(f)): b < v)).alias(f"__b_{f}")
-        for i, f in enumerate(fields)
-    ]
+    idx = [F.size(F.filter(F.col(f"__q{i}"), _below(nan_to_null(col(f))))).alias(f"__b_{f}") for i, f in enumerate(fields)]
     return joined.select(*frame.columns, *idx)
 
 
+def _below(value):
+    """Predicate for ``filter``: a boundary lies strictly below ``value``."""
+    return lambda b: b < value
+
+
 def approx_kendall_matrix_long(frame: DataFrame, fields: Sequence[str], keys: Sequence[str], blocks: int = 256) -> DataFrame:
     """Approximate Kendall tau-b per (key, field pair) from grids of quantile-block counts.
 
@@ -251,11 +287,17 @@ def correlation_matrix(frame: DataFrame, fields: Sequence[str], method: str = "p
     ``method`` is pearson, spearman, kendall or approx_kendall.
     """
     gk = [*keys, "field_a", "field_b"]
-    if method.strip().lower() == "approx_kendall":
+    m = method.strip().lower()
+    diag_fix = F.when(F.col("field_a") == F.col("field_b"), F.when(F.col("correlation").isNotNull(), F.lit(1.0))).otherwise(F.col("correlation"))
+    if m == "pearson":
+        square = pearson_matrix(frame, fields, keys).withColumn("correlation", diag_fix)
+        names = F.array(*[F.struct(F.lit(a).alias("field_a"), F.lit(b).alias("field_b")) for a in fields for b in fields])
+        grid = frame.select(*keys).distinct().select(*keys, F.inline(names))
+        return grid.join(square, gk, "left")
+    if m == "approx_kendall":
         upper = approx_kendall_matrix_long(frame, fields, keys)
     else:
         upper = correlate_long(pair_long(frame, fields, keys), gk, method)
-    diag_fix = F.when(F.col("field_a") == F.col("field_b"), F.when(F.col("correlation").isNotNull(), F.lit(1.0))).otherwise(F.col("correlation"))
     upper = upper.withColumn("correlation", diag_fix)
     # pairs without any complete row form no group: add them back as null
     names = F.array(*[F.struct(F.lit(fields[i]).alias("field_a"), F.lit(fields[j]).alias("field_b")) for i, j in _pairs(fields)])
