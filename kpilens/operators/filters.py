@@ -25,9 +25,13 @@ def _or(conds: list[Column]) -> Column:
 
 
 def filter_experiment(points: DataFrame, experiment: str) -> DataFrame:
-    """Points of one experiment: exact text match under either id tag."""
+    """Points of one experiment: exact text match under either id tag.
+
+    A null tag makes its comparison null, which a filter treats as false; the
+    plain equalities are pushed down to the Parquet reader.
+    """
     tags = [t for t in ID_TAGS if t in points.columns]
-    return points.filter(_or([F.coalesce(F.col(t) == F.lit(experiment), F.lit(False)) for t in tags]))
+    return points.filter(_or([F.col(t) == F.lit(experiment) for t in tags]))
 
 
 def filter_experiment_regex(points: DataFrame, pattern: str) -> DataFrame:

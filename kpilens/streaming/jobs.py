@@ -23,15 +23,16 @@ from pyspark.errors import AnalysisException
 from kpilens.functions.columns import as_double, bucket_start, with_experiment_id
 from kpilens.plans.metadata_jobs import POINT_KEY
 from kpilens.session import output_dir
-from kpilens.sources.tables import PING, SYSLOG, THROUGHPUT, THROUGHPUT_FIELDS, read_table
+from kpilens.sources.tables import PING, SYSLOG, THROUGHPUT, THROUGHPUT_FIELDS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A stored table read as a stream: every file of ``root`` named like the table."""
-    schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet*")
+    pattern = f"{name}.parquet*"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(root).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(root)
