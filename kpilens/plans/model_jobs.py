@@ -81,12 +81,24 @@ def nu_svr(spark: SparkSession, root: str) -> DataFrame:
     return _svr(spark, root, c=1.0, nu=0.1)
 
 
-def random_forest(spark: SparkSession, root: str, trees: int = 100, depth: int = 7, min_rows: int = 3, seed: int = 7) -> DataFrame:
+def random_forest(
+    spark: SparkSession,
+    root: str,
+    trees: int = 100,
+    depth: int = 7,
+    min_rows: int = 3,
+    seed: int = 7,
+    bins: int = 1024,
+) -> DataFrame:
     """Random forest importances per experiment (Spark ML, one fit per experiment).
 
     Spark ML fits one model per call, so experiments are fitted as
     concurrent Spark jobs from a small thread pool.  Each fit is itself
-    distributed over the experiment's rows.
+    distributed over the experiment's rows.  Spark bins each feature into
+    ``bins`` candidate thresholds; a fine grid keeps the splits close to
+    exact thresholds, which matters for spiky KPIs where a coarse grid
+    cannot isolate the spikes cleanly.  The per-task split statistics are
+    capped at 32 MB, so many nodes are split in more, smaller passes.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
@@ -110,6 +122,8 @@ def random_forest(spark: SparkSession, root: str, trees: int = 100, depth: int =
             subsamplingRate=1.0,
             bootstrap=True,
             seed=seed,
+            maxBins=bins,
+            maxMemoryInMB=32,
         ).fit(part)
         imp = model.featureImportances.toArray()
         return [(exp, f, float(v)) for f, v in zip(FEATURES, imp)]
