@@ -150,3 +150,29 @@ def lasso_standardized(cov: np.ndarray, alpha: float, tol: float = 1e-12, max_it
         if delta < tol:
             break
     return w
+
+
+def holdout_r2(mean_test: np.ndarray, cov_test: np.ndarray, idx: list[int], beta: np.ndarray, intercept: float) -> float:
+    """R2 on a test set, from the test rows' means and population covariance of ``[x..., y]``."""
+    p = len(mean_test) - 1
+    cxx = cov_test[np.ix_(idx, idx)]
+    cxy = cov_test[idx, p]
+    vyy = cov_test[p, p]
+    bias = mean_test[p] - intercept - beta @ mean_test[idx]
+    sse = vyy - 2 * beta @ cxy + beta @ cxx @ beta + bias * bias
+    if vyy <= TINY_VARIANCE:
+        return 1.0 if sse <= TINY_VARIANCE else 0.0
+    return float(1.0 - sse / vyy)
+
+
+def elimination_path(mean: np.ndarray, cov: np.ndarray) -> list[list[int]]:
+    """Feature sets visited by recursive elimination, from all p features down to one."""
+    p = len(mean) - 1
+    kept = list(range(p))
+    path = [list(kept)]
+    while len(kept) > 1:
+        idx = kept + [p]
+        beta, _ = ols_from_moments(mean[idx], cov[np.ix_(idx, idx)])
+        kept.pop(int(np.argmin(np.abs(beta))))
+        path.append(list(kept))
+    return path

@@ -8,12 +8,11 @@ tested on the last fifth.
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from kpilens.operators import forest as fr
 from kpilens.operators import regression as rg
 from kpilens.operators import selection as sl
 from kpilens.operators import svr as sv
@@ -81,59 +80,55 @@ def nu_svr(spark: SparkSession, root: str) -> DataFrame:
     return _svr(spark, root, c=1.0, nu=0.1)
 
 
-def random_forest(
-    spark: SparkSession,
-    root: str,
-    trees: int = 100,
-    depth: int = 7,
-    min_rows: int = 3,
-    seed: int = 7,
-    bins: int = 1024,
-) -> DataFrame:
-    """Random forest importances per experiment (Spark ML, one fit per experiment).
-
-    Spark ML fits one model per call, so experiments are fitted as
-    concurrent Spark jobs from a small thread pool.  Each fit is itself
-    distributed over the experiment's rows.  Spark bins each feature into
-    ``bins`` candidate thresholds; a fine grid keeps the splits close to
-    exact thresholds, which matters for spiky KPIs where a coarse grid
-    cannot isolate the spikes cleanly.  The per-task split statistics are
-    capped at 32 MB, so many nodes are split in more, smaller passes.
+def random_forest(spark: SparkSession, root: str, trees: int = 100, depth: int = 7, min_rows: int = 3, seed: int = 7, bins: int = 1024) -> DataFrame:
+    """Random forest importances of each experiment's throughput model, trained on the time-ordered head."""
+    train = training_split(spark, root).filter(~F.col("is_test"))
+    path = output_dir(spark, root, "forest_training_rows")
+    train.select(*KEYS, *FEATURES, TARGET).write.mode("overwrite").parquet(path)
+    return fr.forest_importances(spark.read.parquet(path), FEATURES, TARGET, KEYS[0], trees, depth, min_rows, seed, bins)
+
+
+def rbf_svr(spark: SparkSession, root: str, nu: float | None = None, components: int = 100, seed: int = 0) -> DataFrame:
+    """Kernel (RBF) SVR per experiment on random Fourier features; hold-out metrics, no weights.
+
+    ``nu`` switches from epsilon = 0.2 to the nu form.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import RandomForestRegressor
+    data = training_split(spark, root)
+    train = data.filter(~F.col("is_test"))
+    lifted, names = sv.random_fourier_features(data, FEATURES, KEYS, components, seed, fit_rows=train)
+    kw = dict(nu=nu) if nu is not None else dict(epsilon=0.2)
+    coefs = sv.fit_svr_groups(lifted.filter(~F.col("is_test")), names, TARGET, KEYS, **kw)
+    scored = rg.predict(lifted, coefs.filter(F.col("feature") != sv.EPSILON), names, KEYS)
+    return rg.regression_metrics(scored, KEYS, y=TARGET)
 
-    data = training_split(spark, root).filter(~F.col("is_test"))
-    path = output_dir(spark, root, "forest_training_rows")
-    data.write.mode("overwrite").parquet(path)
-    train = spark.read.parquet(path)
-    experiments = [r.experiment_id for r in train.select("experiment_id").distinct().collect()]
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(train)
-
-    def fit(exp: str):
-        part = assembled.filter(F.col("experiment_id") == exp)
-        model = RandomForestRegressor(
-            featuresCol="features",
-            labelCol=TARGET,
-            numTrees=trees,
-            maxDepth=depth,
-            minInstancesPerNode=min_rows,
-            featureSubsetStrategy="all",
-            subsamplingRate=1.0,
-            bootstrap=True,
-            seed=seed,
-            maxBins=bins,
-            maxMemoryInMB=32,
-        ).fit(part)
-        imp = model.featureImportances.toArray()
-        return [(exp, f, float(v)) for f, v in zip(FEATURES, imp)]
-
-    rows = []
-    with ThreadPoolExecutor(max_workers=min(4, max(1, len(experiments)))) as pool:
-        for part in pool.map(fit, experiments):
-            rows += part
-    schema = "experiment_id string, feature string, importance double"
-    return spark.createDataFrame(rows, schema)
+
+def rfe_feature_count(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment, test R2 of recursive elimination to each feature count on a seeded 70/30 split."""
+    return sl.feature_count_scores(throughput_frame(spark, root), FEATURES, TARGET, KEYS)
+
+
+REGRESSORS = {
+    "linreg": linear_regression,
+    "linear_regression": linear_regression,
+    "rf": random_forest,
+    "random_forest": random_forest,
+    "svr": epsilon_svr,
+    "linear_svr": linear_svr,
+    "nu_svr": nu_svr,
+}
+
+
+def train(spark: SparkSession, root: str, algorithm: str) -> DataFrame:
+    """Run a regressor by its accepted name (linreg, linear_regression, rf, random_forest, svr, linear_svr, nu_svr)."""
+    key = str(algorithm).strip()
+    if key not in REGRESSORS:
+        raise ValueError(f"unknown algorithm {algorithm!r}")
+    return REGRESSORS[key](spark, root)
+
+
+def select(spark: SparkSession, root: str, algorithm: str) -> DataFrame:
+    """Run a selector by its accepted name (backward, backward_elimination, rfe, RFE, lasso, Lasso, LASSO)."""
+    return _selection(throughput_frame(spark, root), algorithm)
 
 
 def _selection(frame: DataFrame, method: str, keys=KEYS) -> DataFrame:
@@ -209,6 +204,9 @@ def train_and_save_model(spark: SparkSession, root: str, experiments=("520", "52
         F.sum("_rows").over(everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
     )
     ranked = pos.join(offsets, "request_order").withColumn("_global", F.col("_offset") + F.col("position"))
+    total_rows = offsets.agg(F.max("_total")).first()[0] or 0
+    if round(TEST_SHARE * total_rows) < 1:
+        raise ValueError(f"{total_rows} rows leave an empty test set")
     k = F.bround(F.col("_total") * F.lit(TEST_SHARE))
     data = ranked.withColumn("is_test", F.col("_global") > F.col("_total") - k).withColumn("pool", F.lit("pooled"))
     coefs = rg.fit_ols(data.filter(~F.col("is_test")), FEATURES, TARGET, ("pool",))

@@ -195,3 +195,21 @@ def test_linear_model_round_trip(spark, workdir):
     loaded = rg.LinearModel.load(spark, workdir + "/model")
     df = spark.createDataFrame([(1.0, 2.0)], "f1 double, f2 double")
     assert loaded.transform(df).first()["prediction"] == model.transform(df).first()["prediction"] == 3.0 + 0.5 - 4.0
+
+
+def test_forest_finds_the_planted_feature(spark):
+    from kpilens.operators.forest import forest_importances
+
+    rng = np.random.default_rng(13)
+    n = 300
+    rows = []
+    for key, const in (("signal", False), ("flat", True)):
+        x = rng.normal(size=(n, 3))
+        y = np.full(n, 1.5) if const else 10 * np.sign(x[:, 1]) + 0.1 * rng.normal(size=n)
+        rows += [(key, *map(float, r), float(t)) for r, t in zip(x, y)]
+    df = spark.createDataFrame(rows, "experiment_id string, a double, b double, c double, y double")
+    out = forest_importances(df, ["a", "b", "c"], "y", "experiment_id", trees=20, bins=64)
+    imp = {(r["experiment_id"], r["feature"]): r["importance"] for r in out.collect()}
+    assert imp[("signal", "b")] > 0.9
+    assert sum(v for (k, _), v in imp.items() if k == "signal") == pytest.approx(1.0)
+    assert all(v == 0.0 for (k, _), v in imp.items() if k == "flat")
