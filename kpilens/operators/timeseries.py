@@ -129,28 +129,26 @@ def synchronize_filter(series: Mapping[str, DataFrame], width_seconds: float = 1
     """Cut each series to the (experiment, bucket) keys present in all of them; every point there stays.
 
     Returns one long table tagged with ``measurement`` (the series name),
-    ``time`` (the bucket) and ``point_time`` (the raw nanosecond time).
+    ``time`` (the bucket) and ``point_time`` (the raw nanosecond time).  The
+    series are stacked and each (experiment, bucket) counts its distinct
+    series in a window, so every input is scanned once; a window partition
+    is one bucket of one experiment, never a whole experiment.
     """
-    keyed = {
-        name: df.select(
-            "experiment_id", bucket_start("time", width_seconds).alias("time"), F.col("time").alias("point_time")
-        )
-        for name, df in series.items()
-    }
-    shared = None
-    for df in keyed.values():
-        buckets = df.select("experiment_id", "time").distinct()
-        shared = buckets if shared is None else shared.join(buckets, ["experiment_id", "time"], "left_semi")
     parts = [
-        df.join(shared, ["experiment_id", "time"], "left_semi").select(
-            F.lit(name).alias("measurement"), "experiment_id", "time", "point_time"
+        df.select(
+            F.lit(name).alias("measurement"),
+            "experiment_id",
+            bucket_start("time", width_seconds).alias("time"),
+            F.col("time").alias("point_time"),
         )
-        for name, df in keyed.items()
+        for name, df in series.items()
     ]
-    out = parts[0]
+    stacked = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        stacked = stacked.unionByName(p)
+    per_bucket = Window.partitionBy("experiment_id", "time")
+    counted = stacked.withColumn("_series", F.size(F.collect_set("measurement").over(per_bucket)))
+    return counted.filter(F.col("_series") == len(parts)).drop("_series")
 
 
 def align_experiments(frame_a: DataFrame, frame_b: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -5,6 +5,12 @@ experiment; ``merged_frame`` merges all three KPI measurements into one wide
 row per experiment and bucket.  ``experiment_frames`` adds MAD outlier removal
 and persists the result, keyed by experiment and time, so later jobs read a
 written table instead of recomputing the lineage.
+
+Most analyses use a frame in several branches (a per-experiment statistic
+joined back onto its rows, a position count joined back, ...).  Frames are
+therefore checkpointed to the session's shared checkpoint folder right after
+they are built: the raw points are scanned and aggregated once per job, and
+every branch reads the small written frame.
 """
 
 from __future__ import annotations
@@ -17,7 +23,7 @@ from pyspark.sql import functions as F
 from kpilens.functions.columns import with_experiment_id
 from kpilens.operators.outliers import remove_outliers
 from kpilens.operators.timeseries import bucket_mean, match_experiment
-from kpilens.session import output_dir
+from kpilens.session import output_dir, scratch_dir
 from kpilens.sources.tables import (
     ALL_FIELDS,
     FIELDS,
@@ -36,12 +42,27 @@ def throughput_points(spark: SparkSession, root: str, experiments: Sequence[str]
     return with_experiment_id(df)
 
 
+def reusable(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Cuts the lineage, so branches that reuse the frame do not rescan the raw
+    points, and a lost executor recomputes from the checkpoint, not the scan.
+    """
+    scratch_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def throughput_frame(
-    spark: SparkSession, root: str, experiments: Sequence[str] | None = None, width_seconds: float = 1.0
+    spark: SparkSession,
+    root: str,
+    experiments: Sequence[str] | None = None,
+    width_seconds: float = 1.0,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """Per experiment and bucket, the mean of each throughput field."""
     pts = throughput_points(spark, root, experiments)
-    return bucket_mean(pts, THROUGHPUT_FIELDS, ("experiment_id",), "time", width_seconds)
+    frame = bucket_mean(pts, THROUGHPUT_FIELDS, ("experiment_id",), "time", width_seconds)
+    return reusable(frame) if checkpoint else frame
 
 
 def merged_frame(
@@ -51,6 +72,7 @@ def merged_frame(
     fields: dict[str, Sequence[str]] | None = None,
     experiments: Sequence[str] | None = None,
     width_seconds: float = 1.0,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """One wide row per experiment and bucket holding any point of the tables.
 
@@ -67,7 +89,8 @@ def merged_frame(
         df = with_experiment_id(df).select("experiment_id", "time", *[F.col(f"`{f}`") for f in fields[t]])
         stacked = df if stacked is None else stacked.unionByName(df, allowMissingColumns=True)
     wanted = [f for t in tables for f in fields[t]]
-    return bucket_mean(stacked, wanted, ("experiment_id",), "time", width_seconds)
+    frame = bucket_mean(stacked, wanted, ("experiment_id",), "time", width_seconds)
+    return reusable(frame) if checkpoint else frame
 
 
 def build_experiment_frames(spark: SparkSession, root: str, mode: str = "mad") -> DataFrame:

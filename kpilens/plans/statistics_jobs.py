@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kpilens.operators import statistics as st
+from kpilens.plans.frames import reusable
 from kpilens.plans.metadata_jobs import current_executions
 from kpilens.session import output_dir
 from kpilens.sources.tables import FIELDS, KPI_CATALOG, KPI_TABLES, TARGET, THROUGHPUT, read_table
@@ -41,7 +43,7 @@ def single_sample_statistics(spark: SparkSession, root: str, kpi: str = DEFAULT_
 
 def box_plot_statistics(spark: SparkSession, root: str, kpi: str = DEFAULT_KPI) -> DataFrame:
     """Box-plot figures of a KPI per experiment and iteration."""
-    return st.box_plot_statistics(kpi_samples(spark, root, kpi))
+    return st.box_plot_statistics(reusable(kpi_samples(spark, root, kpi)))
 
 
 COMPLIANCE_KPIS = {
@@ -106,8 +108,6 @@ def compare_experiments_kpi(spark: SparkSession, root: str, kpi: str = DEFAULT_K
     means = test_case_statistics(spark, root, kpi).filter((F.col("statistic") == "mean") & F.col("value").isNotNull())
     nets = current_executions(spark, root).select(F.col("ExecutionId").alias("experiment_id"), F.col("Network").alias("network"))
     ranked = means.join(nets, "experiment_id", "left")
-    from pyspark.sql.window import Window
-
     w = Window.partitionBy("network").orderBy(F.col("value").desc())
     return ranked.select(
         "network", "experiment_id", "value", "confidence_interval", F.rank().over(w).cast("int").alias("rank")

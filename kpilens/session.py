@@ -3,8 +3,9 @@
 Jobs that persist results (report tables, models, streaming checkpoints) write
 below one shared root.  The root comes from the session: ``kpilens.output.dir``
 if set, else a ``kpilens`` folder inside ``spark.checkpoint.dir``, which on a
-cluster names shared storage.  Only when neither is set (a laptop or a test) is
-a fresh local folder created and registered as the checkpoint directory.
+cluster names shared storage.  Only when neither is set (a laptop or a test)
+does the root fall back to the context's own checkpoint folder, or a fresh
+local folder registered as such.
 """
 
 from __future__ import annotations
@@ -37,13 +38,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 def scratch_dir(spark: SparkSession) -> str:
     """Shared checkpoint folder of the session; a fresh local one only when unset."""
-    current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
+    sc = spark.sparkContext
+    active = sc.getCheckpointDir()
+    if active:
+        return active
+    named = spark.conf.get(CHECKPOINT_CONF, None)
+    if named:
+        sc.setCheckpointDir(named)
+        return sc.getCheckpointDir() or named
     local = tempfile.mkdtemp(prefix="kpilens-ckpt-")
-    spark.conf.set(CHECKPOINT_CONF, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    sc.setCheckpointDir(local)
+    return sc.getCheckpointDir() or local
 
 
 def output_dir(spark: SparkSession, source: str, name: str) -> str:
@@ -54,6 +59,9 @@ def output_dir(spark: SparkSession, source: str, name: str) -> str:
     """
     base = spark.conf.get(OUTPUT_CONF, None)
     if not base:
-        base = os.path.join(scratch_dir(spark), "kpilens")
+        # the configured checkpoint root is stable across sessions; the context's
+        # own checkpoint folder gets a fresh subfolder per application
+        root = spark.conf.get(CHECKPOINT_CONF, None) or scratch_dir(spark)
+        base = os.path.join(root, "kpilens")
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return os.path.join(base, tag, name)
