@@ -125,7 +125,12 @@ def zero_fill(points: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def standardize(points: DataFrame, fields: Sequence[str], keys: Sequence[str] = ("experiment_id",)) -> DataFrame:
-    """Each field centred per key and divided by its population deviation; null when that is 0."""
+    """Each field centred per key and divided by its population deviation; null when that is 0.
+
+    The per-key moments are a partial aggregation joined back to the rows, so
+    the input is read twice; a window over the key would read it once but put
+    a whole experiment into one task.
+    """
     moments = points.groupBy(*keys).agg(
         *[F.avg(nan_to_null(col(f))).alias(f"__m{i}") for i, f in enumerate(fields)],
         *[F.stddev_pop(nan_to_null(col(f))).alias(f"__s{i}") for i, f in enumerate(fields)],

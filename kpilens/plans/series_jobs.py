@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpilens.functions.columns import with_experiment_id
+from kpilens.functions.columns import as_double, bucket_start, with_experiment_id
 from kpilens.operators import filters as fl
 from kpilens.operators import outliers as ol
 from kpilens.operators import timeseries as ts
-from kpilens.plans.frames import throughput_frame
+from kpilens.plans.frames import reusable, throughput_frame
 from kpilens.plans.metadata_jobs import current_executions
 from kpilens.sources.tables import FIELDS, KPI_TABLES, PING, THROUGHPUT, THROUGHPUT_FIELDS, read_table
 
@@ -51,8 +51,9 @@ def synchronize_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def align_experiments(spark: SparkSession, root: str, a: str = "52", b: str = "520") -> DataFrame:
     """Two experiments' throughput means paired on elapsed time."""
-    frame_a = throughput_frame(spark, root, [a]).filter(F.col("experiment_id") == a)
-    frame_b = throughput_frame(spark, root, [b]).filter(F.col("experiment_id") == b)
+    frames = throughput_frame(spark, root, [a, b])
+    frame_a = frames.filter(F.col("experiment_id") == a)
+    frame_b = frames.filter(F.col("experiment_id") == b)
     return ts.align_experiments(frame_a, frame_b, THROUGHPUT_FIELDS)
 
 
@@ -116,12 +117,26 @@ def outlier_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def experiment_health_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per experiment: metadata, recorded iterations, volume and outlier share, to spot broken runs."""
+    """Per experiment: metadata, recorded iterations, volume and outlier share, to spot broken runs.
+
+    The raw points are aggregated once, per (experiment, iteration, second)
+    with sums and counts; point volume, distinct iterations and the bucket
+    frame (sum over count per second) all derive from that small table.
+    """
+    types = {f.name: f.dataType for f in read_table(spark, root, THROUGHPUT).schema.fields}
     pts = with_experiment_id(read_table(spark, root, THROUGHPUT))
-    volume = pts.groupBy("experiment_id").agg(
-        F.count(F.lit(1)).alias("points"), F.count_distinct("iteration").alias("recorded_iterations")
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, f in enumerate(THROUGHPUT_FIELDS):
+        v = as_double(f, types[f])
+        aggs += [F.sum(v).alias(f"_s{i}"), F.count(v).alias(f"_c{i}")]
+    partial = reusable(pts.groupBy("experiment_id", "iteration", bucket_start("time").alias("time")).agg(*aggs))
+    volume = partial.groupBy("experiment_id").agg(
+        F.sum("_rows").cast("bigint").alias("points"), F.count_distinct("iteration").alias("recorded_iterations")
     )
-    flagged = ol.flag_outliers_zscore(throughput_frame(spark, root), THROUGHPUT_FIELDS)
+    frame = partial.groupBy("experiment_id", "time").agg(
+        *[F.try_divide(F.sum(f"_s{i}"), F.sum(f"_c{i}")).alias(f) for i, f in enumerate(THROUGHPUT_FIELDS)]
+    )
+    flagged = ol.flag_outliers_zscore(frame, THROUGHPUT_FIELDS)
     buckets = flagged.groupBy("experiment_id").agg(
         F.count(F.lit(1)).alias("buckets"), F.count_if("outliers").cast("bigint").alias("outlier_buckets")
     )
