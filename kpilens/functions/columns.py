@@ -83,3 +83,13 @@ def as_double(name: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
         c = c.cast(T.IntegerType())
     return nan_to_null(c)
+
+
+# A deviation below this share of the mean's magnitude is a rounding residue:
+# merged partial moments of a constant column are not always exactly zero.
+CONSTANT_SPREAD = 1e-12
+
+
+def varies(deviation: Column, mean: Column) -> Column:
+    """True when a deviation is a real spread rather than rounding noise around ``mean``."""
+    return deviation > F.lit(CONSTANT_SPREAD) * F.abs(mean)

@@ -14,6 +14,14 @@ from kpilens.functions.tdist import t_sf_two_sided
 
 TINY_VARIANCE = 1e-300
 RCOND = 1e-10
+# A variance below (this share of the mean)^2 is the rounding residue of merged
+# partial moments of a constant column, not a real spread.
+CONSTANT_SPREAD = 1e-12
+
+
+def constant_variance(var, mean):
+    """Variances that are zero up to rounding, elementwise."""
+    return np.asarray(var) <= np.maximum(TINY_VARIANCE, (CONSTANT_SPREAD * np.abs(mean)) ** 2)
 
 
 def combine_moments(ns: np.ndarray, means: np.ndarray, covs: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -41,7 +49,7 @@ def ols_from_moments(mean: np.ndarray, cov: np.ndarray) -> tuple[np.ndarray, flo
     cxx, cxy = cov[:p, :p], cov[:p, p]
     beta = np.zeros(p)
     var = np.diag(cxx).copy()
-    live = np.where(var > TINY_VARIANCE)[0]
+    live = np.where(~constant_variance(var, mean[:p]))[0]
     if len(live):
         sd = np.sqrt(var[live])
         r = cxx[np.ix_(live, live)] / np.outer(sd, sd)
@@ -90,16 +98,17 @@ def ols_pvalues(n: float, cov: np.ndarray, beta: np.ndarray) -> np.ndarray:
     return out
 
 
-def backward_elimination(n: float, cov: np.ndarray, threshold: float = 0.05) -> list[int]:
+def backward_elimination(n: float, cov: np.ndarray, threshold: float = 0.05, mean: np.ndarray | None = None) -> list[int]:
     """Indices of features kept by dropping the largest p-value while it exceeds ``threshold``."""
     p = cov.shape[0] - 1
-    if cov[p, p] <= TINY_VARIANCE:
+    mean = np.zeros(p + 1) if mean is None else mean
+    if constant_variance(cov[p, p], mean[p]):
         return []
     kept = list(range(p))
     while kept:
         idx = kept + [p]
         sub = cov[np.ix_(idx, idx)]
-        beta, _ = ols_from_moments(np.zeros(len(idx)), sub)
+        beta, _ = ols_from_moments(mean[idx], sub)
         pv = ols_pvalues(n, sub, beta)
         pv = np.where(np.isnan(pv), 1.0, pv)
         worst = int(np.argmax(pv))
@@ -124,7 +133,9 @@ def recursive_elimination(mean: np.ndarray, cov: np.ndarray, keep: int) -> tuple
         kept.pop(int(np.argmin(np.abs(beta))))
 
 
-def lasso_standardized(cov: np.ndarray, alpha: float, tol: float = 1e-12, max_iter: int = 100000) -> np.ndarray:
+def lasso_standardized(
+    cov: np.ndarray, alpha: float, tol: float = 1e-12, max_iter: int = 100000, mean: np.ndarray | None = None
+) -> np.ndarray:
     """Lasso on standardised features and target (population deviation), no intercept.
 
     Minimises ``SSE / (2n) + alpha * |w|_1`` by coordinate descent on the
@@ -132,10 +143,12 @@ def lasso_standardized(cov: np.ndarray, alpha: float, tol: float = 1e-12, max_it
     """
     p = cov.shape[0] - 1
     w = np.zeros(p)
+    mean = np.zeros(p + 1) if mean is None else mean
+    flat = constant_variance(np.diag(cov), mean)
     sd = np.sqrt(np.maximum(np.diag(cov), 0.0))
-    if sd[p] <= 0 or p == 0:
+    if flat[p] or p == 0:
         return w
-    live = sd[:p] > 0
+    live = ~flat[:p]
     r = np.zeros((p, p))
     rxy = np.zeros(p)
     r[np.ix_(live, live)] = cov[:p, :p][np.ix_(live, live)] / np.outer(sd[:p][live], sd[:p][live])
@@ -160,7 +173,7 @@ def holdout_r2(mean_test: np.ndarray, cov_test: np.ndarray, idx: list[int], beta
     vyy = cov_test[p, p]
     bias = mean_test[p] - intercept - beta @ mean_test[idx]
     sse = vyy - 2 * beta @ cxy + beta @ cxx @ beta + bias * bias
-    if vyy <= TINY_VARIANCE:
+    if constant_variance(vyy, mean_test[p]):
         return 1.0 if sse <= TINY_VARIANCE else 0.0
     return float(1.0 - sse / vyy)
 

@@ -13,7 +13,8 @@ than two complete rows, or a constant side, has no correlation (null).
   ``regr_syy`` and ``regr_sxy``; these skip rows where either side is null,
   which is exactly pairwise-complete.
 * Spearman ranks each pair's surviving values (average rank for ties) with
-  window functions partitioned by (key, pair), then applies Pearson.
+  running counts in one window sort per (key, anchor field), then applies
+  Pearson to the ranks.
 * Kendall tau-b has no Spark built-in.  Each (key, pair) group is counted in
   an Arrow-batched pandas function with an O(n log^2 n) vectorised merge
   count of discordant pairs.
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from kpilens.functions.columns import col, nan_to_null
+from kpilens.functions.columns import CONSTANT_SPREAD, col, nan_to_null
 
 METHODS = ("pearson", "spearman", "kendall")
 
@@ -44,9 +45,16 @@ def _pairs(fields: Sequence[str]) -> list[tuple[int, int]]:
     return [(i, j) for i, j in itertools.combinations_with_replacement(range(len(fields)), 2)]
 
 
-def _pearson_from_moments(n, sxx, syy, sxy):
-    ok = (n >= 2) & (sxx > 0) & (syy > 0)
-    return F.when(ok, F.try_divide(sxy, F.sqrt(sxx * syy)))
+def _varies(n, ss, mean):
+    """A sum of squared deviations that is a real spread, not a rounding residue."""
+    return ss > n * F.pow(F.lit(CONSTANT_SPREAD) * F.abs(mean), 2)
+
+
+def _pearson_from_moments(n, sxx, syy, sxy, mx=None, my=None):
+    mx = F.lit(0.0) if mx is None else mx
+    my = F.lit(0.0) if my is None else my
+    ok = (n >= 2) & (sxx > 0) & (syy > 0) & _varies(n, sxx, mx) & _varies(n, syy, my)
+    return F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(sxy, F.sqrt(sxx * syy)))))
 
 
 def _square(upper: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,40 +65,92 @@ def _square(upper: DataFrame, keys: Sequence[str]) -> DataFrame:
     return upper.unionByName(lower)
 
 
-def pearson_matrix(frame: DataFrame, fields: Sequence[str], keys: Sequence[str] = ("experiment_id",)) -> DataFrame:
-    """Pearson matrix per key, anchored on one field at a time.
+def _anchored_correlations(anchored: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Pearson coefficients from an anchored table ``(*keys, field_a, xs, ys)``.
 
-    Each wide row becomes one row per non-null field ``a`` (its value ``x``)
-    that still carries every field's value; grouping by (key, a) then
-    aggregates the co-moments of ``x`` with each field ``b`` over the rows
-    where ``b`` is present.  This gives the full square with a 14-fold rather
-    than a 105-fold row expansion for 14 fields, and modest-size aggregates.
+    ``xs[j]`` and ``ys[j]`` are the two values of the pair (field_a, field j)
+    on one row (null when either is missing).  One grouped aggregation per
+    (key, field_a) yields the co-moments with every field j.
     """
-    vals = [nan_to_null(col(f)) for f in fields]
-    entries = [F.struct(F.lit(f).alias("field_a"), vals[i].alias("x")) for i, f in enumerate(fields)]
-    long = frame.select(*keys, *[v.alias(f"__v{j}") for j, v in enumerate(vals)], F.inline(F.array(*entries)))
-    long = long.filter(F.col("x").isNotNull())
     aggs = []
-    x = F.col("x")
     for j in range(len(fields)):
-        y = F.col(f"__v{j}")
+        x, y = F.col("xs")[j], F.col("ys")[j]
         aggs += [
             F.regr_count(y, x).alias(f"n{j}"),
             F.regr_sxx(y, x).alias(f"xx{j}"),
             F.regr_syy(y, x).alias(f"yy{j}"),
             F.regr_sxy(y, x).alias(f"xy{j}"),
+            F.regr_avgx(y, x).alias(f"mx{j}"),
+            F.regr_avgy(y, x).alias(f"my{j}"),
         ]
-    mom = long.groupBy(*keys, "field_a").agg(*aggs)
+    mom = anchored.groupBy(*keys, "field_a").agg(*aggs)
     cells = [
         F.struct(
             F.lit(fields[j]).alias("field_b"),
-            _pearson_from_moments(F.col(f"n{j}"), F.col(f"xx{j}"), F.col(f"yy{j}"), F.col(f"xy{j}")).alias("correlation"),
+            _pearson_from_moments(
+                F.col(f"n{j}"), F.col(f"xx{j}"), F.col(f"yy{j}"), F.col(f"xy{j}"), F.col(f"mx{j}"), F.col(f"my{j}")
+            ).alias("correlation"),
         )
         for j in range(len(fields))
     ]
     return mom.select(*keys, "field_a", F.inline(F.array(*cells)))
 
 
+def pearson_matrix(frame: DataFrame, fields: Sequence[str], keys: Sequence[str] = ("experiment_id",)) -> DataFrame:
+    """Pearson matrix per key, anchored on one field at a time.
+
+    Each wide row becomes one row per non-null field ``a`` that still carries
+    every field's value; grouping by (key, a) then aggregates the co-moments
+    of ``a`` with each field ``b`` over the rows where ``b`` is present.  For
+    14 fields this is a 14-fold rather than a 105-fold row expansion.
+    """
+    vals = [nan_to_null(col(f)) for f in fields]
+    row = F.array(*vals)
+    entries = [
+        F.struct(F.lit(f).alias("field_a"), F.array_repeat(vals[i], len(fields)).alias("xs"), row.alias("ys"))
+        for i, f in enumerate(fields)
+    ]
+    anchored = frame.select(*keys, F.inline(F.array(*entries))).filter(F.col("xs")[0].isNotNull())
+    return _anchored_correlations(anchored, keys, fields)
+
+
+def spearman_matrix(frame: DataFrame, fields: Sequence[str], keys: Sequence[str] = ("experiment_id",), row_key: Sequence[str] = ("time",)) -> DataFrame:
+    """Spearman matrix per key with ranks taken within each pair's complete rows.
+
+    Rows are anchored on each non-null field ``a`` (a 14-fold expansion for
+    14 fields) and sorted once by ``a``'s value within (key, a).  Running
+    counts of the rows where field ``b`` is present then give the average
+    rank of ``a`` among the pair's complete rows, for every ``b`` at once.
+    The ranks are regrouped per original row (``row_key`` must identify a
+    row within a key) so that each pair's two ranks meet, and the Pearson
+    coefficient of the ranks is aggregated as in :func:`pearson_matrix`.
+    """
+    n = len(fields)
+    vals = [nan_to_null(col(f)) for f in fields]
+    entries = [F.struct(F.lit(i).alias("__a"), vals[i].alias("__x")) for i in range(n)]
+    anchored = frame.select(*keys, *[col(k) for k in row_key], *[v.alias(f"__v{j}") for j, v in enumerate(vals)], F.inline(F.array(*entries)))
+    anchored = anchored.filter(F.col("__x").isNotNull())
+    upto = Window.partitionBy(*keys, "__a").orderBy("__x").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    same = Window.partitionBy(*keys, "__a", "__x")
+    ranks = []
+    for j in range(n):
+        present = F.col(f"__v{j}").isNotNull()
+        m = F.when(present, F.lit(1)).otherwise(F.lit(0))
+        ranks.append(F.when(present, F.sum(m).over(upto) - (F.sum(m).over(same) - 1) / 2.0))
+    ranked = anchored.select(*keys, *row_key, "__a", F.array(*ranks).alias("__r"))
+    wide = ranked.groupBy(*keys, *row_key).pivot("__a", list(range(n))).agg(F.first("__r", ignorenulls=True))
+    regrouped = [
+        F.struct(
+            F.lit(fields[a]).alias("field_a"),
+            F.col(f"`{a}`").alias("xs"),
+            F.array(*[F.col(f"`{b}`")[a] for b in range(n)]).alias("ys"),
+        )
+        for a in range(n)
+    ]
+    pairs = wide.select(*keys, F.inline(F.array(*regrouped))).filter(F.col("xs").isNotNull())
+    return _anchored_correlations(pairs, keys, fields)
+
+
 def pair_long(frame: DataFrame, fields: Sequence[str], keys: Sequence[str] = ("experiment_id",)) -> DataFrame:
     """Long table ``(*keys, field_a, field_b, x, y)`` of complete rows for every pair a <= b."""
     vals = {f: nan_to_null(col(f)) for f in fields}
@@ -110,8 +170,11 @@ def pearson_long(long: DataFrame, keys: Sequence[str], x: str = "x", y: str = "y
         F.regr_sxx(yc, xc).alias("_xx"),
         F.regr_syy(yc, xc).alias("_yy"),
         F.regr_sxy(yc, xc).alias("_xy"),
+        F.regr_avgx(yc, xc).alias("_mx"),
+        F.regr_avgy(yc, xc).alias("_my"),
     )
-    return mom.select(*keys, _pearson_from_moments(F.col("_n"), F.col("_xx"), F.col("_yy"), F.col("_xy")).alias("correlation"))
+    r = _pearson_from_moments(F.col("_n"), F.col("_xx"), F.col("_yy"), F.col("_xy"), F.col("_mx"), F.col("_my"))
+    return mom.select(*keys, r.alias("correlation"))
 
 
 def average_rank(long: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
@@ -289,8 +352,9 @@ def correlation_matrix(frame: DataFrame, fields: Sequence[str], method: str = "p
     gk = [*keys, "field_a", "field_b"]
     m = method.strip().lower()
     diag_fix = F.when(F.col("field_a") == F.col("field_b"), F.when(F.col("correlation").isNotNull(), F.lit(1.0))).otherwise(F.col("correlation"))
-    if m == "pearson":
-        square = pearson_matrix(frame, fields, keys).withColumn("correlation", diag_fix)
+    if m in ("pearson", "spearman"):
+        square = pearson_matrix(frame, fields, keys) if m == "pearson" else spearman_matrix(frame, fields, keys)
+        square = square.withColumn("correlation", diag_fix)
         names = F.array(*[F.struct(F.lit(a).alias("field_a"), F.lit(b).alias("field_b")) for a in fields for b in fields])
         grid = frame.select(*keys).distinct().select(*keys, F.inline(names))
         return grid.join(square, gk, "left")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpilens.functions.columns import ID_TAGS, col, nan_to_null
+from kpilens.functions.columns import ID_TAGS, col, nan_to_null, varies
 
 FLOATING = (T.DoubleType, T.FloatType)
 
@@ -137,7 +137,9 @@ def standardize(points: DataFrame, fields: Sequence[str], keys: Sequence[str] =
     )
     joined = points.join(moments, list(keys))
     scaled = {
-        f: F.when(F.col(f"__s{i}") > 0, F.try_divide(nan_to_null(col(f)) - F.col(f"__m{i}"), F.col(f"__s{i}"))).alias(f)
+        f: F.when(
+            varies(F.col(f"__s{i}"), F.col(f"__m{i}")), F.try_divide(nan_to_null(col(f)) - F.col(f"__m{i}"), F.col(f"__s{i}"))
+        ).alias(f)
         for i, f in enumerate(fields)
     }
     return joined.select(*[scaled.get(c, col(c)) for c in points.columns])

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpilens.functions.columns import col, nan_to_null
+from kpilens.functions.columns import col, nan_to_null, varies
 
 ZSCORE_LIMIT = 3.0
 MAD_LIMIT = 3.5
@@ -36,7 +36,7 @@ def flag_outliers_zscore(frame: DataFrame, fields: Sequence[str], keys: Sequence
     for i, f in enumerate(fields):
         s = F.col(f"_s{i}")
         z = F.try_divide(F.abs(nan_to_null(col(f)) - F.col(f"_m{i}")), s)
-        conds.append(F.when(s > 0, z > F.lit(ZSCORE_LIMIT)))
+        conds.append(F.when(varies(s, F.col(f"_m{i}")), z > F.lit(ZSCORE_LIMIT)))
     out = frame.join(stats, list(keys)).withColumn(flag, _any(conds))
     return out.select(*frame.columns, flag)
 

@@ -82,7 +82,7 @@ def fit_ols(train: DataFrame, features: Sequence[str], label: str, keys: Sequenc
 def coefficient_columns(coefs: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Coefficients of each key as one wide row ``(*keys, __b_<feature>..., __b_intercept)``."""
     names = [*features, INTERCEPT]
-    wide = coefs.groupBy(*keys).pivot("feature", names).agg(F.first("value"))
+    wide = coefs.groupBy(*keys).pivot("feature", names).agg(F.first("value", ignorenulls=True))
     return wide.select(*keys, *[F.coalesce(col(n), F.lit(0.0)).alias(f"__b_{n}") for n in names])
 
 

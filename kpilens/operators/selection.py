@@ -89,7 +89,7 @@ def select_features(
             scores = {i: 0.0 for i in live}
             chosen: set[int] = set()
             if how == "backward":
-                for j in linalg.backward_elimination(n, sub_cov, threshold):
+                for j in linalg.backward_elimination(n, sub_cov, threshold, sub_mean):
                     chosen.add(live[j])
                     scores[live[j]] = 1.0
             elif how == "rfe":
@@ -98,7 +98,7 @@ def select_features(
                     chosen.add(live[j])
                     scores[live[j]] = float(b)
             else:
-                w = linalg.lasso_standardized(sub_cov, alpha)
+                w = linalg.lasso_standardized(sub_cov, alpha, mean=sub_mean)
                 for j, b in enumerate(w):
                     scores[live[j]] = float(b)
                     if abs(b) > SELECTED_LIMIT:
