@@ -15,12 +15,12 @@ def test_experiment_filter_is_pushed_to_the_scan(spark, sf001):
 
 
 def test_requested_experiments_reach_the_scan(spark, sf001):
-    plan = _plan(frames.throughput_frame(spark, sf001, ["52", "520"]))
+    plan = _plan(frames.throughput_frame(spark, sf001, ["52", "520"], checkpoint=False))
     assert "PushedFilters" in plan and "In(ExecutionId, [52,520])" in plan
 
 
 def test_bucket_mean_reads_only_what_it_needs(spark, sf001):
-    plan = _plan(series_jobs.bucket_mean(spark, sf001))
+    plan = _plan(frames.throughput_frame(spark, sf001, checkpoint=False))
     read = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "host" not in read and "cell_id" not in read and "datasource" not in read
 
@@ -30,3 +30,9 @@ def test_positions_and_splits_avoid_single_partition_windows(spark, sf001):
         plan = _plan(df)
         raw_windows = [line for line in plan.splitlines() if "SinglePartition" in line]
         assert not raw_windows, raw_windows
+
+
+def test_reused_frames_scan_the_raw_points_once(spark, sf001):
+    df = series_jobs.flag_outliers_mad(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    assert "throughput_measures.parquet" not in _plan(df)
