@@ -65,16 +65,17 @@ def _square(upper: DataFrame, keys: Sequence[str]) -> DataFrame:
     return upper.unionByName(lower)
 
 
-def _anchored_correlations(anchored: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Pearson coefficients from an anchored table ``(*keys, field_a, xs, ys)``.
+def _anchored_correlations(anchored: DataFrame, keys: Sequence[str], fields: Sequence[str], xs, ys) -> DataFrame:
+    """Pearson coefficients of (field_a, field j) from an anchored table.
 
-    ``xs[j]`` and ``ys[j]`` are the two values of the pair (field_a, field j)
-    on one row (null when either is missing).  One grouped aggregation per
-    (key, field_a) yields the co-moments with every field j.
+    ``anchored`` has one row per key, original row and anchor field
+    ``field_a``; ``xs[j]`` and ``ys[j]`` are column expressions giving the
+    pair's two values on that row (null when missing).  One grouped
+    aggregation per (key, field_a) yields the co-moments with every field j.
     """
     aggs = []
     for j in range(len(fields)):
-        x, y = F.col("xs")[j], F.col("ys")[j]
+        x, y = xs[j], ys[j]
         aggs += [
             F.regr_count(y, x).alias(f"n{j}"),
             F.regr_sxx(y, x).alias(f"xx{j}"),
@@ -99,19 +100,18 @@ def _anchored_correlations(anchored: DataFrame, keys: Sequence[str], fields: Seq
 def pearson_matrix(frame: DataFrame, fields: Sequence[str], keys: Sequence[str] = ("experiment_id",)) -> DataFrame:
     """Pearson matrix per key, anchored on one field at a time.
 
-    Each wide row becomes one row per non-null field ``a`` that still carries
-    every field's value; grouping by (key, a) then aggregates the co-moments
-    of ``a`` with each field ``b`` over the rows where ``b`` is present.  For
-    14 fields this is a 14-fold rather than a 105-fold row expansion.
+    Each wide row becomes one row per non-null field ``a`` (its value ``x``)
+    that still carries every field's value as a plain column; grouping by
+    (key, a) then aggregates the co-moments of ``x`` with each field ``b``
+    over the rows where ``b`` is present.  For 14 fields this is a 14-fold
+    rather than a 105-fold row expansion.
     """
     vals = [nan_to_null(col(f)) for f in fields]
-    row = F.array(*vals)
-    entries = [
-        F.struct(F.lit(f).alias("field_a"), F.array_repeat(vals[i], len(fields)).alias("xs"), row.alias("ys"))
-        for i, f in enumerate(fields)
-    ]
-    anchored = frame.select(*keys, F.inline(F.array(*entries))).filter(F.col("xs")[0].isNotNull())
-    return _anchored_correlations(anchored, keys, fields)
+    entries = [F.struct(F.lit(f).alias("field_a"), vals[i].alias("__x")) for i, f in enumerate(fields)]
+    anchored = frame.select(*keys, *[v.alias(f"__v{j}") for j, v in enumerate(vals)], F.inline(F.array(*entries)))
+    anchored = anchored.filter(F.col("__x").isNotNull())
+    n = len(fields)
+    return _anchored_correlations(anchored, keys, fields, [F.col("__x")] * n, [F.col(f"__v{j}") for j in range(n)])
 
 
 def spearman_matrix(frame: DataFrame, fields: Sequence[str], keys: Sequence[str] = ("experiment_id",), row_key: Sequence[str] = ("time",)) -> DataFrame:
@@ -148,7 +148,7 @@ def spearman_matrix(frame: DataFrame, fields: Sequence[str], keys: Sequence[str]
         for a in range(n)
     ]
     pairs = wide.select(*keys, F.inline(F.array(*regrouped))).filter(F.col("xs").isNotNull())
-    return _anchored_correlations(pairs, keys, fields)
+    return _anchored_correlations(pairs, keys, fields, [F.col("xs")[j] for j in range(n)], [F.col("ys")[j] for j in range(n)])
 
 
 def pair_long(frame: DataFrame, fields: Sequence[str], keys: Sequence[str] = ("experiment_id",)) -> DataFrame:
