@@ -23,15 +23,11 @@ from pyspark.sql import types as T
 from kpilens.functions import linalg
 from kpilens.functions.columns import col
 from kpilens.operators.filters import zero_fill
-from kpilens.operators.timeseries import tail_split
+from kpilens.operators.timeseries import tail_split, time_positions
 
 INTERCEPT = "intercept"
 
 
-def _key_list(keys: Sequence[str]) -> list[str]:
-    return list(keys)
-
-
 def moments(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Per key: ``_n``, means ``_m{i}`` and population covariances ``_c{i}_{j}`` (i <= j) of complete rows."""
     d = len(columns)
@@ -159,8 +155,6 @@ def cross_validate(frame: DataFrame, features: Sequence[str], label: str, keys:
     feats = list(features)
     d = len(feats) + 1
     filled = zero_fill(frame.select(*keys, "time", *[col(f) for f in feats], col(label)), [*feats, label])
-    from kpilens.operators.timeseries import time_positions
-
     pos = time_positions(filled, keys).filter(F.col("n") >= folds)
     data = pos.withColumn("fold", fold_of(F.col("position"), F.col("n"), folds))
     mom = moments(data, [*feats, label], [*keys, "fold"])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kpilens.functions.columns import ID_TAGS, as_double, with_experiment_id
 from kpilens.session import output_dir
@@ -70,7 +71,8 @@ def experiment_catalog(spark: SparkSession, root: str, tables=POINT_TABLES) -> D
     """Per experiment id and measurement: points, first and last time (ns)."""
     parts = []
     for t in tables:
-        df = point_ids(read_table(spark, root, t).select(*[c for c in ("time", *ID_TAGS) if c in read_table(spark, root, t).columns]))
+        raw = read_table(spark, root, t)
+        df = point_ids(raw.select(*[c for c in ("time", *ID_TAGS) if c in raw.columns]))
         parts.append(
             df.groupBy("experiment_id")
             .agg(
@@ -115,6 +117,4 @@ def discover_kpis(spark: SparkSession, root: str, tables=KPI_TABLES, exclude=BOO
 
 
 def _numeric(dt) -> bool:
-    from pyspark.sql import types as T
-
     return isinstance(dt, (T.NumericType, T.BooleanType))
