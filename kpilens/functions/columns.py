@@ -23,8 +23,13 @@ def col(name: str) -> Column:
 
 
 def experiment_id(df: DataFrame) -> Column:
-    """The experiment of a point: ExecutionId, else ExperimentId (those present)."""
+    """The experiment of a point: ExecutionId, else ExperimentId (those present).
+
+    A table without id tags that already carries ``experiment_id`` keeps it.
+    """
     tags = [col(t) for t in ID_TAGS if t in df.columns]
+    if not tags and "experiment_id" in df.columns:
+        return col("experiment_id")
     if not tags:
         raise ValueError("table has no experiment id tag")
     return F.coalesce(*tags) if len(tags) > 1 else tags[0]
