@@ -57,9 +57,21 @@ def field_correlation_report(
     named=("SNR", "RSSI"),
     outliers: str = "mad",
     method: str = "spearman",
+    case_sensitive: bool = False,
 ) -> DataFrame:
-    """Correlation of chosen fields: measurement list, a name filter, outlier removal and a method."""
-    chosen = {m: [f for f in FIELDS[m] if name_filter in f or f in named] for m in measurements}
+    """Correlation of chosen fields: measurement list, a name filter, outlier removal and a method.
+
+    A field is chosen when its name contains ``name_filter`` or it is named
+    explicitly.  Stored field names are lower case (``dl_avg_thput_kbps``),
+    so the filter ignores case unless ``case_sensitive`` is set.
+    """
+
+    def matches(field: str) -> bool:
+        if case_sensitive:
+            return name_filter in field
+        return name_filter.lower() in field.lower()
+
+    chosen = {m: [f for f in FIELDS[m] if matches(f) or f in named] for m in measurements}
     fields = [f for m in measurements for f in chosen[m]]
     frame = merged_frame(spark, root, tables=list(measurements), fields=chosen)
     clean = ol.remove_outliers(frame, fields, outliers)
