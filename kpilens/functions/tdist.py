@@ -124,3 +124,9 @@ def t_quantile(prob: Column | float, df: Column) -> Column:
     p = prob if isinstance(prob, Column) else F.lit(float(prob))
     d = df.cast(T.DoubleType())
     return F.when(d > 0, _t_quantile_udf(p.cast(T.DoubleType()), d))
+
+
+def t_two_sided_p(t: Column, df: Column) -> Column:
+    """Column of two-sided p-values of t statistics; null where ``df`` is null or not positive."""
+    d = df.cast(T.DoubleType())
+    return F.when((d > 0) & t.isNotNull(), _t_two_sided_udf(t.cast(T.DoubleType()), d))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpilens.functions.columns import as_double, bucket_start, col, with_experiment_id
-from kpilens.functions.tdist import t_quantile
+from kpilens.functions.tdist import t_quantile, t_two_sided_p
 
 # The nine indicators, in report order.
 INDICATORS = ("mean", "stddev", "median", "min", "max", "p25", "p75", "p5", "p95")
@@ -180,3 +180,34 @@ def box_plot_statistics(samples: DataFrame, keys: Sequence[str] = ("experiment_i
 def unit_label(kpi, unit):
     """``kpi - (unit)``, or the KPI alone when it has no unit."""
     return F.when(unit.isNull(), kpi).otherwise(F.format_string("%s - (%s)", kpi, unit))
+
+
+def welch_test(
+    iteration_stats: DataFrame, a: str, b: str, key: str = "experiment_id", by: Sequence[str] = ("kpi",), statistic: str = "mean"
+) -> DataFrame:
+    """Welch's t-test of an indicator's per-iteration values between experiments ``a`` and ``b``.
+
+    Each iteration weighs equally, as in the test-case figures.  Rows
+    ``(*by, mean_a, mean_b, iterations_a, iterations_b, t, df, p_value)``;
+    t, df and p are null when either side has fewer than two iterations or
+    both sides have no spread.
+    """
+    v = F.col(statistic)
+    per = (
+        iteration_stats.filter(F.col(key).isin(a, b) & v.isNotNull())
+        .groupBy(*by, key)
+        .agg(F.avg(v).alias("m"), F.var_samp(v).alias("s2"), F.count(v).alias("n"))
+    )
+    side_a = per.filter(F.col(key) == a).select(*by, F.col("m").alias("mean_a"), F.col("s2").alias("_va"), F.col("n").alias("iterations_a"))
+    side_b = per.filter(F.col(key) == b).select(*by, F.col("m").alias("mean_b"), F.col("s2").alias("_vb"), F.col("n").alias("iterations_b"))
+    both = side_a.join(side_b, list(by))
+    qa = F.col("_va") / F.col("iterations_a")
+    qb = F.col("_vb") / F.col("iterations_b")
+    se2 = qa + qb
+    ok = (F.col("iterations_a") >= 2) & (F.col("iterations_b") >= 2) & (se2 > 0)
+    t = F.when(ok, (F.col("mean_a") - F.col("mean_b")) / F.sqrt(se2))
+    dof = F.when(
+        ok, se2 * se2 / (qa * qa / (F.col("iterations_a") - 1) + qb * qb / (F.col("iterations_b") - 1))
+    )
+    out = both.select(*by, "mean_a", "mean_b", "iterations_a", "iterations_b", t.alias("t"), dof.alias("df"))
+    return out.withColumn("p_value", t_two_sided_p(F.col("t"), F.col("df")))

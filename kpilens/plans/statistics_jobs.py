@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kpilens.operators import statistics as st
+from kpilens.operators.timeseries import match_experiment
 from kpilens.plans.frames import reusable
 from kpilens.plans.metadata_jobs import current_executions
 from kpilens.session import output_dir
@@ -112,3 +113,19 @@ def compare_experiments_kpi(spark: SparkSession, root: str, kpi: str = DEFAULT_K
     return ranked.select(
         "network", "experiment_id", "value", "confidence_interval", F.rank().over(w).cast("int").alias("rank")
     )
+
+
+def compare_two_experiments(spark: SparkSession, root: str, a: str = "52", b: str = "520") -> DataFrame:
+    """Welch's t-test per throughput KPI between two experiments' per-iteration means.
+
+    Says whether a change in the test setup moved a KPI beyond the spread
+    between iterations.
+    """
+    kpis = list(FIELDS[THROUGHPUT])
+    points = read_table(spark, root, THROUGHPUT).filter(match_experiment([a, b]))
+    samples = st.long_samples(st.iteration_samples(points, kpis), kpis)
+    per_it = st.iteration_statistics(samples, ("experiment_id", "kpi", "iteration"))
+    return st.welch_test(per_it, a, b).select(
+        F.lit(a).alias("experiment_a"), F.lit(b).alias("experiment_b"), "kpi", "mean_a", "mean_b",
+        "iterations_a", "iterations_b", "t", "df", "p_value",
+    )

@@ -97,3 +97,19 @@ def test_approx_percentiles_are_sample_values_near_the_exact_rank(spark):
         exact_rank = p * 1999
         assert float(r[name]).is_integer()
         assert abs(r[name] - exact_rank) <= 0.01 * 2000
+
+
+def test_welch_test_matches_hand_computation(spark):
+    a = [10.0, 12.0, 11.0, 13.0]
+    b = [20.0, 18.0, 22.0]
+    rows = [("A", "k", i, v) for i, v in enumerate(a)] + [("B", "k", i, v) for i, v in enumerate(b)] + [("C", "k", 0, 1.0)]
+    per_it = spark.createDataFrame(rows, "experiment_id string, kpi string, iteration bigint, mean double")
+    r = st.welch_test(per_it, "A", "B").first()
+    va, vb = 5.0 / 3.0, 4.0
+    se2 = va / 4 + vb / 3
+    t = (11.5 - 20.0) / math.sqrt(se2)
+    dof = se2**2 / ((va / 4) ** 2 / 3 + (vb / 3) ** 2 / 2)
+    assert r["t"] == pytest.approx(t)
+    assert r["df"] == pytest.approx(dof)
+    assert r["p_value"] == pytest.approx(t_sf_two_sided(abs(t), dof))
+    assert (r["iterations_a"], r["iterations_b"]) == (4, 3)
