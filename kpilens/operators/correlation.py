@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from kpilens.functions.columns import CONSTANT_SPREAD, col, nan_to_null
+from kpilens.functions.columns import CONSTANT_SPREAD, col, nan_to_null, q
 
 METHODS = ("pearson", "spearman", "kendall")
 
@@ -65,36 +65,43 @@ def _square(upper: DataFrame, keys: Sequence[str]) -> DataFrame:
     return upper.unionByName(lower)
 
 
-def _anchored_correlations(anchored: DataFrame, keys: Sequence[str], fields: Sequence[str], xs, ys) -> DataFrame:
+def _sql_str(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_value(name: str) -> str:
+    """SQL for a field read as DOUBLE with NaN as NULL."""
+    return f"nanvl(CAST({q(name)} AS DOUBLE), CAST(NULL AS DOUBLE))"
+
+
+def _anchored_correlations(anchored: DataFrame, keys: Sequence[str], fields: Sequence[str], xs: Sequence[str], ys: Sequence[str]) -> DataFrame:
     """Pearson coefficients of (field_a, field j) from an anchored table.
 
     ``anchored`` has one row per key, original row and anchor field
-    ``field_a``; ``xs[j]`` and ``ys[j]`` are column expressions giving the
+    ``field_a``; ``xs[j]`` and ``ys[j]`` are SQL expressions giving the
     pair's two values on that row (null when missing).  One grouped
     aggregation per (key, field_a) yields the co-moments with every field j.
+    The expressions are written as SQL text: a few hundred of them built
+    column by column would cost more in plan construction than in running.
     """
     aggs = []
     for j in range(len(fields)):
         x, y = xs[j], ys[j]
-        aggs += [
-            F.regr_count(y, x).alias(f"n{j}"),
-            F.regr_sxx(y, x).alias(f"xx{j}"),
-            F.regr_syy(y, x).alias(f"yy{j}"),
-            F.regr_sxy(y, x).alias(f"xy{j}"),
-            F.regr_avgx(y, x).alias(f"mx{j}"),
-            F.regr_avgy(y, x).alias(f"my{j}"),
-        ]
+        for name, fn in (("n", "regr_count"), ("xx", "regr_sxx"), ("yy", "regr_syy"), ("xy", "regr_sxy"), ("mx", "regr_avgx"), ("my", "regr_avgy")):
+            aggs.append(F.expr(f"{fn}({y}, {x}) AS {name}{j}"))
     mom = anchored.groupBy(*keys, "field_a").agg(*aggs)
-    cells = [
-        F.struct(
-            F.lit(fields[j]).alias("field_b"),
-            _pearson_from_moments(
-                F.col(f"n{j}"), F.col(f"xx{j}"), F.col(f"yy{j}"), F.col(f"xy{j}"), F.col(f"mx{j}"), F.col(f"my{j}")
-            ).alias("correlation"),
+    cells = []
+    for j, field in enumerate(fields):
+        n, xx, yy, xy, mx, my = (f"{p}{j}" for p in ("n", "xx", "yy", "xy", "mx", "my"))
+        ok = (
+            f"{n} >= 2 AND {xx} > 0 AND {yy} > 0"
+            f" AND {xx} > {n} * pow({CONSTANT_SPREAD!r} * abs({mx}), 2)"
+            f" AND {yy} > {n} * pow({CONSTANT_SPREAD!r} * abs({my}), 2)"
         )
-        for j in range(len(fields))
-    ]
-    return mom.select(*keys, "field_a", F.inline(F.array(*cells)))
+        r = f"CASE WHEN {ok} THEN least(1.0D, greatest(-1.0D, try_divide({xy}, sqrt({xx} * {yy})))) END"
+        cells.append(f"named_struct('field_b', {_sql_str(field)}, 'correlation', CAST({r} AS DOUBLE))")
+    return mom.select(*keys, "field_a", F.expr(f"inline(array({', '.join(cells)}))"))
 
 
 def pearson_matrix(frame: DataFrame, fields: Sequence[str], keys: Sequence[str] = ("experiment_id",)) -> DataFrame:
@@ -106,12 +113,15 @@ def pearson_matrix(frame: DataFrame, fields: Sequence[str], keys: Sequence[str]
     over the rows where ``b`` is present.  For 14 fields this is a 14-fold
     rather than a 105-fold row expansion.
     """
-    vals = [nan_to_null(col(f)) for f in fields]
-    entries = [F.struct(F.lit(f).alias("field_a"), vals[i].alias("__x")) for i, f in enumerate(fields)]
-    anchored = frame.select(*keys, *[v.alias(f"__v{j}") for j, v in enumerate(vals)], F.inline(F.array(*entries)))
-    anchored = anchored.filter(F.col("__x").isNotNull())
     n = len(fields)
-    return _anchored_correlations(anchored, keys, fields, [F.col("__x")] * n, [F.col(f"__v{j}") for j in range(n)])
+    vals = [_sql_value(f) for f in fields]
+    entries = ", ".join(f"named_struct('field_a', {_sql_str(f)}, '__x', {vals[i]})" for i, f in enumerate(fields))
+    anchored = frame.select(
+        *[col(k) for k in keys],
+        *[F.expr(f"{v} AS __v{j}") for j, v in enumerate(vals)],
+        F.expr(f"inline(array({entries}))"),
+    ).filter(F.col("__x").isNotNull())
+    return _anchored_correlations(anchored, keys, fields, ["__x"] * n, [f"__v{j}" for j in range(n)])
 
 
 def spearman_matrix(frame: DataFrame, fields: Sequence[str], keys: Sequence[str] = ("experiment_id",), row_key: Sequence[str] = ("time",)) -> DataFrame:
@@ -126,39 +136,38 @@ def spearman_matrix(frame: DataFrame, fields: Sequence[str], keys: Sequence[str]
     coefficient of the ranks is aggregated as in :func:`pearson_matrix`.
     """
     n = len(fields)
-    vals = [nan_to_null(col(f)) for f in fields]
-    entries = [F.struct(F.lit(i).alias("__a"), vals[i].alias("__x")) for i in range(n)]
-    anchored = frame.select(*keys, *[col(k) for k in row_key], *[v.alias(f"__v{j}") for j, v in enumerate(vals)], F.inline(F.array(*entries)))
-    anchored = anchored.filter(F.col("__x").isNotNull())
-    upto = Window.partitionBy(*keys, "__a").orderBy("__x").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    same = Window.partitionBy(*keys, "__a", "__x")
+    vals = [_sql_value(f) for f in fields]
+    entries = ", ".join(f"named_struct('__a', {i}, '__x', {vals[i]})" for i in range(n))
+    anchored = frame.select(
+        *[col(k) for k in (*keys, *row_key)],
+        *[F.expr(f"{v} AS __v{j}") for j, v in enumerate(vals)],
+        F.expr(f"inline(array({entries}))"),
+    ).filter(F.col("__x").isNotNull())
+    part = ", ".join(q(k) for k in keys)
+    upto = f"PARTITION BY {part}, __a ORDER BY __x RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    same = f"PARTITION BY {part}, __a, __x"
     ranks = []
     for j in range(n):
-        present = F.col(f"__v{j}").isNotNull()
-        m = F.when(present, F.lit(1)).otherwise(F.lit(0))
-        ranks.append(F.when(present, F.sum(m).over(upto) - (F.sum(m).over(same) - 1) / 2.0))
-    ranked = anchored.select(*keys, *row_key, "__a", F.array(*ranks).alias("__r"))
+        m = f"CASE WHEN __v{j} IS NOT NULL THEN 1 ELSE 0 END"
+        ranks.append(f"CASE WHEN __v{j} IS NOT NULL THEN sum({m}) OVER ({upto}) - (sum({m}) OVER ({same}) - 1) / 2.0D END")
+    ranked = anchored.select(*[col(k) for k in (*keys, *row_key)], "__a", F.expr(f"array({', '.join(ranks)}) AS __r"))
     wide = ranked.groupBy(*keys, *row_key).pivot("__a", list(range(n))).agg(F.first("__r", ignorenulls=True))
-    regrouped = [
-        F.struct(
-            F.lit(fields[a]).alias("field_a"),
-            F.col(f"`{a}`").alias("xs"),
-            F.array(*[F.col(f"`{b}`")[a] for b in range(n)]).alias("ys"),
-        )
+    regrouped = ", ".join(
+        f"named_struct('field_a', {_sql_str(fields[a])}, 'xs', `{a}`, 'ys', array({', '.join(f'`{b}`[{a}]' for b in range(n))}))"
         for a in range(n)
-    ]
-    pairs = wide.select(*keys, F.inline(F.array(*regrouped))).filter(F.col("xs").isNotNull())
-    return _anchored_correlations(pairs, keys, fields, [F.col("xs")[j] for j in range(n)], [F.col("ys")[j] for j in range(n)])
+    )
+    pairs = wide.select(*[col(k) for k in keys], F.expr(f"inline(array({regrouped}))")).filter(F.col("xs").isNotNull())
+    return _anchored_correlations(pairs, keys, fields, [f"xs[{j}]" for j in range(n)], [f"ys[{j}]" for j in range(n)])
 
 
 def pair_long(frame: DataFrame, fields: Sequence[str], keys: Sequence[str] = ("experiment_id",)) -> DataFrame:
     """Long table ``(*keys, field_a, field_b, x, y)`` of complete rows for every pair a <= b."""
-    vals = {f: nan_to_null(col(f)) for f in fields}
-    entries = [
-        F.struct(F.lit(fields[i]).alias("field_a"), F.lit(fields[j]).alias("field_b"), vals[fields[i]].alias("x"), vals[fields[j]].alias("y"))
+    vals = [_sql_value(f) for f in fields]
+    entries = ", ".join(
+        f"named_struct('field_a', {_sql_str(fields[i])}, 'field_b', {_sql_str(fields[j])}, 'x', {vals[i]}, 'y', {vals[j]})"
         for i, j in _pairs(fields)
-    ]
-    long = frame.select(*keys, F.inline(F.array(*entries)))
+    )
+    long = frame.select(*[col(k) for k in keys], F.expr(f"inline(array({entries}))"))
     return long.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
@@ -351,12 +360,12 @@ def correlation_matrix(frame: DataFrame, fields: Sequence[str], method: str = "p
     """
     gk = [*keys, "field_a", "field_b"]
     m = method.strip().lower()
-    diag_fix = F.when(F.col("field_a") == F.col("field_b"), F.when(F.col("correlation").isNotNull(), F.lit(1.0))).otherwise(F.col("correlation"))
+    diag_fix = F.expr("CASE WHEN field_a = field_b THEN CASE WHEN correlation IS NOT NULL THEN 1.0D END ELSE correlation END")
     if m in ("pearson", "spearman"):
         square = pearson_matrix(frame, fields, keys) if m == "pearson" else spearman_matrix(frame, fields, keys)
         square = square.withColumn("correlation", diag_fix)
-        names = F.array(*[F.struct(F.lit(a).alias("field_a"), F.lit(b).alias("field_b")) for a in fields for b in fields])
-        grid = frame.select(*keys).distinct().select(*keys, F.inline(names))
+        names = ", ".join(f"named_struct('field_a', {_sql_str(a)}, 'field_b', {_sql_str(b)})" for a in fields for b in fields)
+        grid = frame.select(*keys).distinct().select(*keys, F.expr(f"inline(array({names}))"))
         return grid.join(square, gk, "left")
     if m == "approx_kendall":
         upper = approx_kendall_matrix_long(frame, fields, keys)
@@ -364,8 +373,8 @@ def correlation_matrix(frame: DataFrame, fields: Sequence[str], method: str = "p
         upper = correlate_long(pair_long(frame, fields, keys), gk, method)
     upper = upper.withColumn("correlation", diag_fix)
     # pairs without any complete row form no group: add them back as null
-    names = F.array(*[F.struct(F.lit(fields[i]).alias("field_a"), F.lit(fields[j]).alias("field_b")) for i, j in _pairs(fields)])
-    grid = frame.select(*keys).distinct().select(*keys, F.inline(names))
+    names = ", ".join(f"named_struct('field_a', {_sql_str(fields[i])}, 'field_b', {_sql_str(fields[j])})" for i, j in _pairs(fields))
+    grid = frame.select(*keys).distinct().select(*keys, F.expr(f"inline(array({names}))"))
     full = grid.join(upper, gk, "left")
     return _square(full, keys)
 
