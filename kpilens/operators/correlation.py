@@ -272,20 +272,29 @@ def block_index(frame: DataFrame, fields: Sequence[str], keys: Sequence[str], bl
     """Add ``__b_<field>``: the quantile block (0 .. blocks-1) of each value within its key.
 
     Boundaries come from one ``percentile_approx`` sketch per key and field
-    (bounded memory); equal values always share a block.
+    (bounded memory); equal values always share a block.  A value's block is
+    the number of boundaries below it, found by a two-level search: first
+    among every ``step``-th boundary, then within one run of ``step``.
     """
-    probs = [i / blocks for i in range(1, blocks)]
+    step = max(1, int(round(blocks**0.5)))
+    probs = ", ".join(repr(i / blocks) for i in range(1, blocks))
     bounds = frame.groupBy(*keys).agg(
-        *[F.percentile_approx(nan_to_null(col(f)), probs, accuracy).alias(f"__q{i}") for i, f in enumerate(fields)]
+        *[F.expr(f"percentile_approx({_sql_value(f)}, array({probs}), {accuracy}) AS __q{i}") for i, f in enumerate(fields)]
+    )
+    bounds = bounds.select(
+        *keys,
+        *[F.col(f"__q{i}") for i in range(len(fields))],
+        *[F.expr(f"filter(__q{i}, (__bound, __k) -> (__k + 1) % {step} = 0) AS __c{i}") for i in range(len(fields))],
     )
     joined = frame.join(bounds, list(keys))
-    idx = [F.size(F.filter(F.col(f"__q{i}"), _below(nan_to_null(col(f))))).alias(f"__b_{f}") for i, f in enumerate(fields)]
-    return joined.select(*frame.columns, *idx)
-
-
-def _below(value):
-    """Predicate for ``filter``: a boundary lies strictly below ``value``."""
-    return lambda b: b < value
+    idx = []
+    for i, f in enumerate(fields):
+        v = _sql_value(f)
+        # the lambda variable must not shadow a field name
+        coarse = f"size(filter(__c{i}, __bound -> __bound < {v}))"
+        fine = f"size(filter(slice(__q{i}, {coarse} * {step} + 1, {step - 1}), __bound -> __bound < {v}))" if step > 1 else "0"
+        idx.append(F.expr(f"{coarse} * {step} + {fine} AS `__b_{f}`"))
+    return joined.select(*[col(c) for c in frame.columns], *idx)
 
 
 def approx_kendall_matrix_long(frame: DataFrame, fields: Sequence[str], keys: Sequence[str], blocks: int = 256) -> DataFrame:
@@ -297,19 +306,13 @@ def approx_kendall_matrix_long(frame: DataFrame, fields: Sequence[str], keys: Se
     of all pairs).  Tie corrections are exact.
     """
     blocked = block_index(frame, fields, keys, blocks)
-    vals = {f: nan_to_null(col(f)) for f in fields}
-    entries = [
-        F.struct(
-            F.lit(fields[i]).alias("field_a"),
-            F.lit(fields[j]).alias("field_b"),
-            vals[fields[i]].alias("x"),
-            vals[fields[j]].alias("y"),
-            F.col(f"`__b_{fields[i]}`").alias("bx"),
-            F.col(f"`__b_{fields[j]}`").alias("by"),
-        )
+    vals = [_sql_value(f) for f in fields]
+    entries = ", ".join(
+        f"named_struct('field_a', {_sql_str(fields[i])}, 'field_b', {_sql_str(fields[j])}, 'x', {vals[i]}, 'y', {vals[j]},"
+        f" 'bx', {q('__b_' + fields[i])}, 'by', {q('__b_' + fields[j])})"
         for i, j in _pairs(fields)
-    ]
-    long = blocked.select(*keys, F.inline(F.array(*entries))).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    )
+    long = blocked.select(*[col(k) for k in keys], F.expr(f"inline(array({entries}))")).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     gk = [*keys, "field_a", "field_b"]
     cells = long.groupBy(*gk, "bx", "by").agg(F.count(F.lit(1)).alias("c"))
     ties_x = long.groupBy(*gk, "x").agg(F.count(F.lit(1)).alias("c")).groupBy(*gk).agg(
@@ -321,8 +324,8 @@ def approx_kendall_matrix_long(frame: DataFrame, fields: Sequence[str], keys: Se
     schema = T.StructType([*[long.schema[k] for k in gk], T.StructField("_s", T.DoubleType())])
 
     def grid_s(pdf: pd.DataFrame) -> pd.DataFrame:
-        g = np.zeros((blocks, blocks))
-        np.add.at(g, (pdf["bx"].to_numpy(), pdf["by"].to_numpy()), pdf["c"].to_numpy(dtype=float))
+        cell = pdf["bx"].to_numpy(dtype=np.int64) * blocks + pdf["by"].to_numpy(dtype=np.int64)
+        g = np.bincount(cell, weights=pdf["c"].to_numpy(dtype=float), minlength=blocks * blocks).reshape(blocks, blocks)
         # cum[i, j] = rows with bx < i and by < j
         cum = np.zeros((blocks + 1, blocks + 1))
         cum[1:, 1:] = g.cumsum(0).cumsum(1)
