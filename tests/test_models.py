@@ -213,3 +213,40 @@ def test_forest_finds_the_planted_feature(spark):
     assert imp[("signal", "b")] > 0.9
     assert sum(v for (k, _), v in imp.items() if k == "signal") == pytest.approx(1.0)
     assert all(v == 0.0 for (k, _), v in imp.items() if k == "flat")
+
+
+def test_feature_count_scores_match_numpy(spark):
+    from pyspark.sql import functions as F
+
+    x, y = _data(14, n=400)
+    frame = _frame(spark, x, y)
+    got = {r["k"]: r for r in sl.feature_count_scores(frame, FEATURES, "y", ["experiment_id"]).collect()}
+    assert sorted(got) == [1, 2, 3]
+    bucket = F.pmod(F.xxhash64(F.lit(42), F.col("time")), F.lit(10_000)) < 3000
+    flags = frame.orderBy("time").select(bucket.alias("t")).toPandas()["t"].to_numpy()
+    tr, te = ~flags, flags
+    kept = list(range(4))
+    best, first = -np.inf, None
+    while len(kept) > 1:
+        beta, _ = _min_norm(x[tr][:, kept], y[tr])
+        kept.pop(int(np.argmin(np.abs(beta))))
+        beta, b0 = _min_norm(x[tr][:, kept], y[tr])
+        pred = x[te][:, kept] @ beta + b0
+        r2 = 1 - np.sum((y[te] - pred) ** 2) / np.sum((y[te] - y[te].mean()) ** 2)
+        assert got[len(kept)]["r2"] == pytest.approx(r2, rel=1e-6)
+        assert got[len(kept)]["features"] == [FEATURES[i] for i in kept]
+    scores = {k: r["r2"] for k, r in got.items()}
+    best = max(scores.values())
+    first = min(k for k, v in scores.items() if v == best)
+    assert [k for k, r in got.items() if r["chosen"]] == ([first] if best > 0 else [])
+
+
+def test_random_fourier_features_approximate_the_rbf_kernel(spark):
+    rng = np.random.default_rng(15)
+    pts = rng.normal(size=(6, 2))
+    df = spark.createDataFrame([("e", i, float(a), float(b)) for i, (a, b) in enumerate(pts)], "experiment_id string, i bigint, a double, b double")
+    lifted, names = sv.random_fourier_features(df, ["a", "b"], ["experiment_id"], components=400, seed=3, gamma=0.5)
+    z = lifted.orderBy("i").select(*names).toPandas().to_numpy()
+    approx = z @ z.T
+    exact = np.exp(-0.5 * ((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
+    assert np.abs(approx - exact).max() < 0.25  # Monte Carlo error ~ 1/sqrt(400)
