@@ -63,6 +63,32 @@ def _read_partials(spark: SparkSession, target: str, schema: T.StructType | str)
         return spark.createDataFrame([], schema)
 
 
+def current_partials(
+    spark: SparkSession, base: str, ddl: str, combine: Callable[[DataFrame], DataFrame], every: int = 64
+) -> DataFrame:
+    """The partials of all batches so far, compacting old batches once enough have piled up.
+
+    Batch partials live in ``base/partials/batch=<id>``; a compaction writes
+    the combined partials of every batch up to ``K`` to
+    ``base/compacted/upto=<K>``.  Readers take the newest compaction plus the
+    batches after it, so a long-running stream does not re-read thousands of
+    small folders.  Folders are only added, never removed, and a compaction
+    stopped before its commit is invisible, so a rerun is safe.
+    """
+    batches = _read_partials(spark, os.path.join(base, "partials"), f"{ddl}, batch bigint")
+    compacted = _read_partials(spark, os.path.join(base, "compacted"), f"{ddl}, upto bigint")
+    upto = compacted.agg(F.max("upto")).first()[0]
+    upto = -1 if upto is None else upto
+    fresh = batches.filter(F.col("batch") > upto)
+    merged = compacted.filter(F.col("upto") == upto).drop("upto").unionByName(fresh.drop("batch"))
+    newest, count = fresh.agg(F.max("batch"), F.count_distinct("batch")).first()
+    if count >= every:
+        path = os.path.join(base, "compacted", f"upto={newest}")
+        combine(merged).write.mode("overwrite").parquet(path)
+        merged = spark.read.schema(ddl).parquet(path)
+    return merged
+
+
 # --- one-second throughput means ---------------------------------------------------------
 
 
@@ -83,14 +109,21 @@ def merge_bucket_partials(partials: DataFrame, fields=THROUGHPUT_FIELDS) -> Data
     return partials.groupBy("experiment_id", "time").agg(*aggs)
 
 
-def _bucket_partial_schema(fields=THROUGHPUT_FIELDS) -> T.StructType:
-    cols = [T.StructField("experiment_id", T.StringType()), T.StructField("time", T.TimestampType())]
+def _bucket_partial_ddl(fields=THROUGHPUT_FIELDS) -> str:
+    return "experiment_id string, time timestamp, " + ", ".join(f"s{i} double, c{i} bigint" for i, _ in enumerate(fields))
+
+
+def combine_bucket_partials(partials: DataFrame, fields=THROUGHPUT_FIELDS) -> DataFrame:
+    """Partials of several batches folded into one partial per experiment and second."""
+    aggs = []
     for i, _ in enumerate(fields):
-        cols += [T.StructField(f"s{i}", T.DoubleType()), T.StructField(f"c{i}", T.LongType())]
-    return T.StructType(cols)
+        aggs += [F.sum(f"s{i}").alias(f"s{i}"), F.sum(f"c{i}").cast("bigint").alias(f"c{i}")]
+    return partials.groupBy("experiment_id", "time").agg(*aggs)
 
 
-def stream_bucket_means(spark: SparkSession, root: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_bucket_means(
+    spark: SparkSession, root: str, out: str | None = None, files_per_batch: int | None = None, every: int = 64
+) -> DataFrame:
     """Maintain one-second throughput means from the measurement read as a stream.
 
     Runs until the available input is processed and returns the current
@@ -100,7 +133,7 @@ def stream_bucket_means(spark: SparkSession, root: str, out: str | None = None,
     target = os.path.join(base, "partials")
     q = write_partials(table_stream(spark, root, THROUGHPUT, files_per_batch), bucket_partials, target, os.path.join(base, "checkpoint"))
     q.awaitTermination()
-    return merge_bucket_partials(_read_partials(spark, target, _bucket_partial_schema()))
+    return merge_bucket_partials(current_partials(spark, base, _bucket_partial_ddl(), combine_bucket_partials, every))
 
 
 # --- de-duplicated ping points -------------------------------------------------------------
@@ -137,15 +170,20 @@ def severity_partials(batch: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("messages"))
 
 
-def stream_syslog_severity_counts(spark: SparkSession, root: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def combine_severity_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("experiment_id", "hour", "severity").agg(F.sum("messages").cast("bigint").alias("messages"))
+
+
+def stream_syslog_severity_counts(
+    spark: SparkSession, root: str, out: str | None = None, files_per_batch: int | None = None, every: int = 64
+) -> DataFrame:
     """Count syslog messages per experiment, hour and severity from the log read as a stream."""
     base = out or output_dir(spark, root, "stream_syslog_severity")
     target = os.path.join(base, "partials")
     q = write_partials(table_stream(spark, root, SYSLOG, files_per_batch), severity_partials, target, os.path.join(base, "checkpoint"))
     q.awaitTermination()
-    schema = "experiment_id string, hour timestamp, severity string, messages bigint"
-    parts = _read_partials(spark, target, schema)
-    return parts.groupBy("experiment_id", "hour", "severity").agg(F.sum("messages").cast("bigint").alias("messages"))
+    ddl = "experiment_id string, hour timestamp, severity string, messages bigint"
+    return combine_severity_partials(current_partials(spark, base, ddl, combine_severity_partials, every))
 
 
 # --- execution progress --------------------------------------------------------------------
@@ -167,14 +205,22 @@ def merge_progress(partials: DataFrame) -> DataFrame:
     )
 
 
-def stream_execution_progress(spark: SparkSession, root: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def combine_progress_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("experiment_id", "iteration").agg(
+        F.sum("points").cast("bigint").alias("points"), F.max("last_time").alias("last_time")
+    )
+
+
+def stream_execution_progress(
+    spark: SparkSession, root: str, out: str | None = None, files_per_batch: int | None = None, every: int = 64
+) -> DataFrame:
     """How far each experiment has run, from throughput points read as a stream."""
     base = out or output_dir(spark, root, "stream_execution_progress")
     target = os.path.join(base, "partials")
     q = write_partials(table_stream(spark, root, THROUGHPUT, files_per_batch), progress_partials, target, os.path.join(base, "checkpoint"))
     q.awaitTermination()
-    schema = "experiment_id string, iteration bigint, points bigint, last_time bigint"
-    return merge_progress(_read_partials(spark, target, schema))
+    ddl = "experiment_id string, iteration bigint, points bigint, last_time bigint"
+    return merge_progress(current_partials(spark, base, ddl, combine_progress_partials, every))
 
 
 __all__ = [

@@ -77,3 +77,16 @@ def test_syslog_counts_and_progress(spark, sf001, workdir, staged):
         want.toPandas(),
         ["experiment_id", "points", "iterations", "last_time"],
     )
+
+
+def test_compacted_partials_give_the_same_means(spark, sf001, workdir):
+    root = os.path.join(workdir, "many")
+    out = os.path.join(workdir, "compacting")
+    _split(sf001, THROUGHPUT, root, 6, write=[0, 1, 2, 3])
+    sj.stream_bucket_means(spark, root, out=out, files_per_batch=1, every=3)
+    assert os.path.isdir(os.path.join(out, "compacted"))
+    _split(sf001, THROUGHPUT, root, 6, write=[4, 5])
+    got = sj.stream_bucket_means(spark, root, out=out, files_per_batch=1, every=3)
+    want = experiment_bucket_mean(read_table(spark, sf001, THROUGHPUT), THROUGHPUT_FIELDS)
+    cols = ["experiment_id", "time", *THROUGHPUT_FIELDS]
+    assert_same_rows(got.toPandas(), want.toPandas(), cols, rel=1e-9)
