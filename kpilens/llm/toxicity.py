@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpilens.llm.tables import crc_fold, documents, read_table, stored
+from kpilens.llm.textkernel import Words, slices, text_bytes
 
 #: Most labelled rows that a lexicon is learned from: those not toxic, and those toxic.
 SAMPLE_ROWS = (12_000, 4000)
@@ -99,6 +100,18 @@ def _scores(found: np.ndarray, curve: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(_features(found[:, 0], found[:, 1]) @ curve, -30, 30)))
 
 
+def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the smallest hash of three words in a row, which near copies mostly share."""
+    for batch in batches:
+        for first, last in slices(batch.column(0)):
+            part = batch.slice(first, last - first)
+            hashes, at = Words(*text_bytes(part.column(0))).shingles(3)
+            least, full = np.zeros(len(part), np.uint64), np.flatnonzero(np.diff(at))
+            if len(full):
+                least[full] = np.minimum.reduceat(hashes, at[full])
+            yield pa.record_batch([*part.columns, least.view(np.int64)], ["text", "label", "family"])
+
+
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
     for batch in batches:
@@ -155,9 +168,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: tuple[int, int] = SA
     picks = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows[k]) for k in (0, 1)]
     picked = picks[0].union(picks[1]).select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("label")).distinct()
     sample = docs.join(F.broadcast(picked), F.col("doc_id") == F.col("_id")).select("text", "label").where("text is not null")
-    words = F.split("text", r"[\x20\x09-\x0D]+")
-    family = F.array_min(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))))
-    sample = stored(sample.withColumn("_family", family).dropDuplicates(["_family", "label"]).drop("_family"), "toxicity-sample")
+    sample = stored(sample.mapInArrow(_families, "text string, label int, family long").dropDuplicates(["family", "label"]), "toxicity-sample")
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if not sizes.get(1) or not sizes.get(0):
         return Lexicon(exceptions=exceptions, curve=(-4.0, 1.0, 1.0))
