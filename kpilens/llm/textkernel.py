@@ -71,6 +71,16 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int
         first = min(last, len(column))
 
 
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from every position that has as many."""
+    if len(data) < size:
+        return np.zeros(0, np.uint64)
+    powers, inverses = _power_tables(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * powers[:-1], out=total[1:])
+    return mixed((total[size:] - total[:-size]) * inverses[: len(data) - size + 1])
+
+
 class Words:
     """Words of several texts: byte spans, the first word of each text, and 64-bit hashes."""
 
