@@ -160,7 +160,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     spark = docs.sparkSession
     links = tried = spark.createDataFrame([], "a long, b long")
     found = spark.createDataFrame([], "node long, component long")
-    size, turn, linked = involved.count(), 0, True
+    rows, turn, before = buckets.count(), 0, float("inf")
     while True:
         labelled = buckets.join(found, F.col("doc_id") == F.col("node"), "left").select(
             "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
@@ -170,7 +170,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
         left = open_keys.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
         if not left:
             break
-        last = left <= 4 * size or not linked
+        # hubs pay while they at least halve what is left; few pairs are compared at once
+        last = left <= 2 * rows or 2 * left > before
+        before = left
         labelled = labelled.join(open_keys.select("key"), "key", "left_semi")
         if last:
             other = labelled.select("key", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
@@ -182,8 +184,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
             pairs = pairs.select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
         pairs = stored(pairs.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
         new = stored(_verified(pairs, sketches, texts, shingle, percent, miss), "links")
-        linked = not new.isEmpty()
-        if linked:
+        if not new.isEmpty():
             links = links.union(new)
             found = stored(components(links), "components")
         if last:
