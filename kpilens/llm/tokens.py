@@ -6,6 +6,7 @@ import json
 import os
 import re
 from collections.abc import Callable
+from struct import pack
 
 import numpy as np
 import regex
@@ -19,8 +20,9 @@ CACHE_WORDS = 250_000
 _SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Unicode white space.
 _BLANK = "\t-\r \x85\xa0  -     　"
-#: White space and the word after it; byte-level BPE never joins text across such a border.
-_PIECE = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
+#: White space and what follows it: a word of Latin letters before white space or ASCII punctuation, or all up
+#: to the next white space.  Byte-level BPE never joins text across such a border.
+_PIECE = re.compile(f"[{_BLANK}]*(?:[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[{_BLANK}!-/:-@[-`{{-~]|$)|[^{_BLANK}]+)|[{_BLANK}]+")
 
 
 class WordCache(dict):
@@ -68,7 +70,8 @@ class TextEncoder:
     def _word(self, piece: str) -> bytes:
         model = self.tokenizer.model
         parts = (part.encode().decode("latin-1").translate(self.letters) for part in _SPLIT.findall(piece))
-        return np.array([token.id for part in parts for token in model.tokenize(part)], "<u4").tobytes()
+        ids = [token.id for part in parts for token in model.tokenize(part)]
+        return pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: str) -> bytes:
         if self.by_word and not any(s in text for s in self.special):
