@@ -16,12 +16,13 @@ merged order brings together the suffixes that may hold equal strings.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpilens.llm.tables import documents, stored
@@ -31,6 +32,8 @@ LENGTH = 100
 GRAM = 32
 #: Suffixes per range that one task merges, and per sorted run.
 RANGE_SUFFIXES, RUN_SUFFIXES = 200_000, 200_000
+#: Size that stands for the left context of the entry before.
+SAME = 0xFFFF
 #: Distinct contexts compared at once.
 COMPARED = 10_000
 
@@ -94,9 +97,12 @@ def _front_coded(number: int, items: list[tuple]) -> pa.RecordBatch:
         shared.append(shared_prefix(last, item[0]))
         last = item[0]
     suffixes, left, docs, starts = zip(*items)
+    fresh = [a != b for a, b in zip(left, (None, *left))]
     values = (
         number, np.array(shared, "<u2").tobytes(), np.array([*map(len, suffixes)], "<u2").tobytes(),
-        b"".join(s[n:] for s, n in zip(suffixes, shared)), np.array([*map(len, left)], "<u2").tobytes(), b"".join(left),
+        zlib.compress(b"".join(s[n:] for s, n in zip(suffixes, shared)), 1),
+        np.array([len(x) if new else SAME for x, new in zip(left, fresh)], "<u2").tobytes(),
+        zlib.compress(b"".join(x for x, new in zip(left, fresh) if new), 1),
         np.array(docs, "<i8").tobytes(), np.array(starts, "<i8").tobytes(),
     )
     return pa.record_batch([pa.array([v], f.type) for v, f in zip(values, _RUN)], schema=_RUN)
@@ -129,12 +135,14 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int, cuts: list[bytes]) ->
 def _entries(run: dict) -> Iterator[tuple]:
     """``(suffix, prefix shared with the entry before, left context, doc_id, start)`` of a front-coded run."""
     columns = [np.frombuffer(run[c], t).tolist() for c, t in (("shared", "<u2"), ("sizes", "<u2"), ("left_sizes", "<u2"), ("doc_ids", "<i8"), ("starts", "<i8"))]
-    rest, left, at, left_at, last = run["rest"], run["left"], 0, 0, b""
+    rest, left, at, left_at, last, context = zlib.decompress(run["rest"]), zlib.decompress(run["left"]), 0, 0, b"", b""
     for shared, size, left_size, doc, start in zip(*columns):
         last = last[:shared] + rest[at : at + size - shared]
         at += size - shared
-        yield last, shared, left[left_at : left_at + left_size], doc, start
-        left_at += left_size
+        if left_size != SAME:
+            context = left[left_at : left_at + left_size]
+            left_at += left_size
+        yield last, shared, context, doc, start
 
 
 def merged(runs: list[Iterator[tuple]]) -> Iterator[tuple]:
@@ -241,23 +249,27 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Earlier means in a document with a smaller id, or before in the same one.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    anchors = texts.mapInArrow(lambda b: _anchor_rows(b, length), "gram long, doc_id long, place long").repartition("gram")
-    shared = anchors.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    places = stored(anchors.join(shared, "gram").groupBy("doc_id").agg(F.collect_list("place").alias("places")), "anchors")
+    anchors = texts.mapInArrow(lambda b: _anchor_rows(b, length), "gram long, doc_id long, place long")
+    shared = anchors.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1")
+    places = stored(shared.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "anchors")
     total = places.agg(F.sum(F.size("places"))).first()[0] or 0
     work = texts.join(places, "doc_id").select("doc_id", "text", "places")
-    cuts = _range_cuts(work, total // RANGE_SUFFIXES) if total > RANGE_SUFFIXES else []
+    cuts = _range_cuts(texts, places, total) if total > RANGE_SUFFIXES else []
     runs = work.mapInArrow(lambda b: _runs(b, length, cuts), _RUN_FIELDS)
     return runs.groupBy("range").applyInArrow(lambda t: _merge_range(t, length), "doc_id long, first long, last long")
 
 
-def _range_cuts(work: DataFrame, ranges: int) -> list[bytes]:
-    """Borders between ranges of suffixes, from a sample of about 100 suffixes per range."""
-    place = F.get("places", F.floor(F.rand(3) * F.size("places")).cast("int"))
-    gram = F.expr(f"substring(cast(text as binary), cast((_place >> 20) + 1 as int), {GRAM})")
-    rows = work.withColumn("_place", place).select(gram.alias("gram")).orderBy(F.xxhash64("gram")).limit(100 * ranges).collect()
+def _range_cuts(texts: DataFrame, places: DataFrame, total: int) -> list[bytes]:
+    """Borders between ranges of about ``RANGE_SUFFIXES`` suffixes, from a sample of about 100 per range."""
+    ranges = total // RANGE_SUFFIXES
+    one_in = max(1, total // (100 * ranges))
+    drawn = places.select("doc_id", F.explode("places").alias("place")).where(F.pmod(F.xxhash64("doc_id", "place"), F.lit(one_in)) == 0)
+    drawn = drawn.limit(200 * ranges)
+    gram = F.expr(f"substring(cast(text as binary), cast((place >> 20) + 1 as int), {GRAM})")
+    # the sample has at most 200 rows per range, so that texts stay where they are
+    rows = texts.join(F.broadcast(drawn), "doc_id").select(gram.alias("gram")).collect()
     sample = sorted(bytes(r["gram"]) for r in rows)
-    return sorted({sample[i * len(sample) // ranges] for i in range(1, ranges)})
+    return sorted({sample[i * len(sample) // ranges] for i in range(1, ranges)}) if sample else []
 
 
 _FIELDS = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
