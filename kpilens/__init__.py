@@ -1,4 +1,4 @@
-"""kpilens: KPI time-series analytics for repeated network experiments on Spark.
+"""kpilens: KPI time-series analysis for repeated network experiments on Spark.
 
 Measurement tables (one row per recorded point) are bucketed in time, cleaned of
 outliers, aligned, and turned into per-iteration statistics, correlation

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpilens.functions import linalg
-from kpilens.functions.columns import col
+from kpilens.functions.columns import col, varies
 from kpilens.operators.filters import zero_fill
 from kpilens.operators.timeseries import tail_split, time_positions
 
@@ -125,13 +125,18 @@ def regression_metrics(scored: DataFrame, keys: Sequence[str], y: str = "y", y_p
         F.var_pop(F.when(t, yv)).alias("_vy"),
         F.var_pop(F.when(t, err)).alias("_ve"),
     )
-    agg = agg.withColumn("r2", _score(F.col("mse"), F.col("_vy"))).withColumn("explained_variance", _score(F.col("_ve"), F.col("_vy")))
+    agg = agg.withColumn("r2", _score(F.col("mse"), F.col("_vy"), F.col("test_mean"))).withColumn("explained_variance", _score(F.col("_ve"), F.col("_vy"), F.col("test_mean")))
     names = ["train_mean", "train_std", "test_mean", "test_std", "pred_mean", "pred_std", "mse", "mae", "r2", "explained_variance"]
     return agg.unpivot([col(k) for k in keys], names, "metric", "value")
 
 
-def _score(num, var_y):
-    return F.when(var_y > 0, 1 - num / var_y).when(num == 0, F.lit(1.0)).otherwise(F.lit(0.0))
+def _score(num, var_y, mean_y):
+    """``1 - num / var_y``; for a constant target 1 if nothing is left to explain, else 0.
+
+    Merged partial variances of a constant leave rounding noise, which counts as 0.
+    """
+    real = varies(F.sqrt(var_y), mean_y)
+    return F.when(real, 1 - num / var_y).when(~varies(F.sqrt(num), mean_y), F.lit(1.0)).otherwise(F.lit(0.0))
 
 
 def fold_of(position, n, folds: int = 10):
@@ -180,10 +185,13 @@ def cross_validate(frame: DataFrame, features: Sequence[str], label: str, keys:
     scored = predict(data, coefs, feats, [*keys, "fold"])
     err = F.col(label) - F.col("y_pred")
     per_fold = scored.groupBy(*keys, "fold").agg(
-        F.avg(err * err).alias("_mse"), F.var_pop(err).alias("_ve"), F.var_pop(col(label)).alias("_vy")
+        F.avg(err * err).alias("_mse"), F.var_pop(err).alias("_ve"), F.var_pop(col(label)).alias("_vy"), F.avg(col(label)).alias("_my")
     )
     per_fold = per_fold.select(
-        *keys, "fold", _score(F.col("_mse"), F.col("_vy")).alias("r2"), _score(F.col("_ve"), F.col("_vy")).alias("explained_variance")
+        *keys,
+        "fold",
+        _score(F.col("_mse"), F.col("_vy"), F.col("_my")).alias("r2"),
+        _score(F.col("_ve"), F.col("_vy"), F.col("_my")).alias("explained_variance"),
     )
     means = per_fold.groupBy(*keys).agg(F.avg("r2").alias("r2"), F.avg("explained_variance").alias("explained_variance"))
     means = means.select(*keys, F.lit(None).cast(T.IntegerType()).alias("fold"), "r2", "explained_variance")

@@ -70,14 +70,14 @@ def rebase_time(frame: DataFrame, keys: Sequence[str] = ("experiment_id",), time
 
 
 def kpi_series(frame: DataFrame, fields: Sequence[str], keys: Sequence[str] = ("experiment_id",), time_col: str = "time") -> DataFrame:
-    """Long form of a wide frame: one row per key, field and bucket with a value."""
+    """Long form of a wide frame: one row per key, field and bucket with a value, each series in time order."""
     long = frame.unpivot(
         [col(k) for k in (*keys, time_col)],
         [col(f).cast(T.DoubleType()).alias(f) for f in fields],
         "kpi",
         "value",
     )
-    return long.filter(F.col("value").isNotNull()).select(*keys, "kpi", time_col, "value")
+    return long.filter(F.col("value").isNotNull()).select(*keys, "kpi", time_col, "value").sort(*keys, "kpi", time_col)
 
 
 def keep_last_per_bucket(

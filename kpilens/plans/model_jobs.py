@@ -226,8 +226,11 @@ def train_and_save_model(spark: SparkSession, root: str, experiments=("520", "52
 def save_and_score_model(spark: SparkSession, root: str, experiment: str = "52", out: str | None = None) -> DataFrame:
     """Save one experiment's least-squares model, load it back and score every experiment's frame."""
     path = out or output_dir(spark, root, f"model_{experiment}")
-    coefs = linear_regression(spark, root).filter(F.col("experiment_id") == experiment)
-    rg.LinearModel.from_rows([(r.feature, r.value) for r in coefs.collect()]).save(spark, path)
+    data = rg.split_for_training(throughput_frame(spark, root, [experiment]), FEATURES, TARGET, KEYS, TEST_SHARE)
+    rows = rg.fit_ols(data.filter(~F.col("is_test")), FEATURES, TARGET, KEYS).collect()
+    if not rows:
+        raise ValueError(f"experiment {experiment} has no rows to train on")
+    rg.LinearModel.from_rows([(r.feature, r.value) for r in rows]).save(spark, path)
     model = rg.LinearModel.load(spark, path)
     frame = zero_fill(throughput_frame(spark, root), list(FEATURES))
     return model.transform(frame).select("experiment_id", "time", "prediction")

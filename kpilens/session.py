@@ -37,7 +37,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def scratch_dir(spark: SparkSession) -> str:
-    """Shared checkpoint folder of the session; a fresh local one only when unset."""
+    """Shared checkpoint folder of the session; a fresh local one only when unset on a single machine."""
     sc = spark.sparkContext
     active = sc.getCheckpointDir()
     if active:
@@ -46,6 +46,8 @@ def scratch_dir(spark: SparkSession) -> str:
     if named:
         sc.setCheckpointDir(named)
         return sc.getCheckpointDir() or named
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="kpilens-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

@@ -23,6 +23,9 @@ from kpilens.functions.columns import col, nan_to_null, ns_to_timestamp
 TEXT_TAGS = ("datasource", "ExecutionId", "ExperimentId", "host", "hostname", "appname", "cell_id")
 
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"'}
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# What a quoted empty field reads as before it becomes empty text again; an unquoted one is null.
+_EMPTY_TEXT = "\x00empty"
 
 _INT = r"^[+-]?[0-9]+$"
 _NUM = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|Infinity|inf)$"
@@ -41,17 +44,19 @@ def _nan_as_null(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header; quotes, commas and line breaks are quoted (RFC 4180)."""
     writer = _nan_as_null(df).write.mode("overwrite")
-    for k, v in CSV_OPTIONS.items():
+    for k, v in (CSV_OPTIONS | KEEP_SPACES).items():
         writer = writer.option(k, v)
     writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` with a declared schema."""
-    reader = spark.read.schema(schema)
-    for k, v in CSV_OPTIONS.items():
+    reader = spark.read.schema(schema).option("emptyValue", _EMPTY_TEXT)
+    for k, v in (CSV_OPTIONS | KEEP_SPACES).items():
         reader = reader.option(k, v)
-    return reader.csv(path)
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    read = reader.csv(path)
+    return read.select(*[F.when(col(c) == _EMPTY_TEXT, F.lit("")).otherwise(col(c)).alias(c) if c in texts else col(c) for c in read.columns])
 
 
 def csv_round_trip(df: DataFrame, path: str) -> DataFrame:

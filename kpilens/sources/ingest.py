@@ -95,12 +95,9 @@ def ingest(spark: SparkSession, source: str, target: str, schema: T.StructType =
     clean_path = os.path.join(target, "clean")
     quarantine_path = os.path.join(target, "quarantine")
     checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    (
-        clean(checked.filter(F.col("reason").isNull()), schema)
-        .write.mode("overwrite")
-        .partitionBy("datasource")
-        .parquet(clean_path)
-    )
-    out = spark.read.parquet(clean_path)
+    valid = clean(checked.filter(F.col("reason").isNull()), schema)
+    valid.write.mode("overwrite").partitionBy("datasource").parquet(clean_path)
+    # folder names would otherwise turn a datasource such as 007 into a number
+    out = spark.read.schema(valid.schema).parquet(clean_path)
     order = ["time", "time_ns", *[f.name for f in schema.fields if f.name != "time"]]
     return out.select(*order)

@@ -29,13 +29,12 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stored table read as a stream: every file of ``root`` named like the table."""
-    pattern = f"{name}.parquet*"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(root).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A stored table read as a stream: files of ``root`` named like the table, and the part files of such folders."""
+    pattern = f"{root}/{name}.parquet*"
+    reader = spark.readStream.schema(spark.read.parquet(pattern).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    return reader.parquet(pattern)
 
 
 def write_partials(

@@ -9,11 +9,12 @@ from pyspark.sql.window import Window
 from kpilens.operators import outliers as ol
 from kpilens.operators import timeseries as ts
 
-BASE = 1579768920  # 2020-01-23 08:42:00 UTC, in seconds
+BASE = 1_738_600_200  # 2025-02-03 16:30:00 UTC, in seconds
+# Made-up sampling times in seconds after BASE: a fast, a slow and a rare series.
 SERIES = {
-    "a": [-0.759, 0.241, 1.244, 2.246, 3.253, 4.258, 5.261, 6.265, 7.269],
-    "b": [4.724, 6.848, 8.807, 10.800, 12.812, 14.812, 16.801],
-    "c": [0.241, 3.253, 6.848, 14.812, 16.801],
+    "a": [0.1, 0.6, 2.3, 3.9, 5.5, 7.2, 7.7, 9.4],
+    "b": [1.5, 3.2, 4.8, 7.4, 10.9],
+    "c": [7.1, 8.6, 12.0],
 }
 
 
@@ -27,27 +28,27 @@ def test_three_series_share_one_second(spark):
     merged = ts.synchronize_merge(series, {n: [n] for n in SERIES}).collect()
     assert len(merged) == 1
     row = merged[0]
-    assert row["time"].timestamp() == BASE + 6
-    assert (row["a"], row["b"], row["c"]) == (7.0, 1.0, 2.0)
+    assert row["time"].timestamp() == BASE + 7
+    assert (row["a"], row["b"], row["c"]) == (6.0, 3.0, 0.0)
 
 
 def test_two_series_share_two_seconds(spark):
     series = {n: _series(spark, n) for n in ("a", "b")}
     merged = ts.synchronize_merge(series, {"a": ["a"], "b": ["b"]})
-    assert sorted(r["time"].timestamp() - BASE for r in merged.collect()) == [4, 6]
+    assert sorted(r["time"].timestamp() - BASE for r in merged.collect()) == [3, 7]
 
 
 def test_empty_intersection_stays_empty(spark):
-    a = _series(spark, "a").filter(F.col("time") < (BASE + 2) * 10**9)
+    a = _series(spark, "a").filter(F.col("time") < (BASE + 1) * 10**9)
     b = _series(spark, "b")
     c = _series(spark, "c")
     assert ts.synchronize_merge({"a": a, "b": b, "c": c}, {"a": ["a"], "b": ["b"], "c": ["c"]}).count() == 0
 
 
 def test_synchronize_filter_keeps_every_point_in_shared_buckets(spark):
-    series = {n: _series(spark, n, extra=[6.5] if n == "a" else []) for n in SERIES}
+    series = {n: _series(spark, n, extra=[7.9] if n == "b" else []) for n in SERIES}
     out = ts.synchronize_filter(series).collect()
-    assert sorted((r["measurement"], r["time"].timestamp() - BASE) for r in out) == [("a", 6), ("a", 6), ("b", 6), ("c", 6)]
+    assert sorted((r["measurement"], r["time"].timestamp() - BASE) for r in out) == [("a", 7), ("a", 7), ("b", 7), ("b", 7), ("c", 7)]
 
 
 def test_keep_last_keeps_a_whole_row(spark):
@@ -109,23 +110,22 @@ def test_align_pairs_elapsed_time(spark):
 
 
 def _spike(spark):
-    a = [1] * 19 + [1000]
-    b = [1, 2, 3, 4, 5, 4, 3, 2, 1, 2, 3, 4, 5, 4, 3, 2, 1, 2, 3, 4]
-    rows = [("e", i, float(x), float(y)) for i, (x, y) in enumerate(zip(a, b))]
+    """Thirty quiet rows, of which one in the middle jumps in the second column."""
+    rows = [("e", i, 40.0 + i % 7, 9_000.0 if i == 12 else 20.0 + (i * 5) % 11) for i in range(30)]
     return spark.createDataFrame(rows, "experiment_id string, time bigint, a double, b double")
 
 
 @pytest.mark.parametrize("fn", [ol.flag_outliers_zscore, ol.flag_outliers_mad])
-def test_spike_flags_only_the_last_row(spark, fn):
+def test_spike_flags_only_its_row(spark, fn):
     flagged = [r["time"] for r in fn(_spike(spark), ["a", "b"]).filter("outliers").collect()]
-    assert flagged == [19]
+    assert flagged == [12]
 
 
 def test_remove_outliers_modes(spark):
     df = _spike(spark)
-    assert ol.remove_outliers(df, ["a", "b"], "ZScore").count() == 19
-    assert ol.remove_outliers(df, ["a", "b"], "MAD").count() == 19
-    assert ol.remove_outliers(df, ["a", "b"], "none").count() == 20
+    assert ol.remove_outliers(df, ["a", "b"], "ZScore").count() == 29
+    assert ol.remove_outliers(df, ["a", "b"], "MAD").count() == 29
+    assert ol.remove_outliers(df, ["a", "b"], "none").count() == 30
     with pytest.raises(ValueError):
         ol.remove_outliers(df, ["a", "b"], "iqr")
 
