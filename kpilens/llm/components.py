@@ -29,10 +29,10 @@ def components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     edges = links.where(f"{a} <> {b}").select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
-    state = None
     while True:
         edges = stored(_lowest(_lowest(edges, True), False), "component-links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
+        # done once every node has one link and none of their targets has a link of its own
+        ends = edges.select("u", F.lit(1).alias("links"), F.lit(0).alias("targets")).union(edges.select("v", F.lit(0), F.lit(1)))
+        open_nodes = ends.groupBy("u").agg(F.sum("links").alias("links"), F.max("targets").alias("targets")).where("links + targets > 1")
+        if open_nodes.isEmpty():
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(edges.select("v", "v").distinct())
-        state = now

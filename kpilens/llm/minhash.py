@@ -171,7 +171,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
         if not left:
             break
         # hubs pay while they at least halve what is left; few pairs are compared at once
-        last = left <= 2 * rows or 2 * left > before
+        last = left <= 4 * rows or 2 * left > before
         before = left
         labelled = labelled.join(open_keys.select("key"), "key", "left_semi")
         if last:
