@@ -7,6 +7,10 @@ as a Jaccard likeness at the threshold has become less probable than the chosen
 miss probability, the pair is dropped.  What survives is verified on the full
 shingle sets.
 
+A shingle that only one candidate has lies in no intersection.  Counting those
+bounds the size of every partner a document can still have, so documents that
+merely share a passage leave their buckets before any pair is formed.
+
 Groups of near copies never turn into all their pairs.  Each bucket first
 compares its members with one hub; only members that are still in different
 components after that are compared further, at the end pair by pair, so no link
@@ -89,6 +93,29 @@ def least_matches(threshold: float, miss: float, batch: int = BATCH, total: int
     return out
 
 
+def partner_bounds(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """For each text ``n``, the size of its set, and ``reach``, the largest set it can share ``percent`` of the union with.
+
+    Two sets of ``n`` and ``m`` shingles need ``percent / (100 + percent) * (n + m)``
+    in common, and have at most those of ``n`` that any other text has as well.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in slices(batch.column(1)):
+                hashes, at = Words(*text_bytes(batch.column(1).slice(first, last - first)), fold_case=True).shingles(shingle)
+                sets = [distinct(hashes[x:y]) for x, y in zip(at[:-1], at[1:])]
+                ids = np.repeat(batch.column(0).slice(first, last - first).to_numpy(), [len(own) for own in sets])
+                yield pa.record_batch([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))], ["doc_id", "hash"])
+
+    hashes = texts.select("doc_id", "text").mapInArrow(spread, "doc_id long, hash long")
+    held = hashes.groupBy("hash").agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id"))
+    sizes = hashes.groupBy("doc_id").agg(F.count("*").alias("n"))
+    alone = held.where("texts = 1").groupBy("doc_id").agg(F.count("*").alias("alone"))
+    reach = F.expr(f"({100 + percent} * (n - coalesce(alone, 0))) div {percent} - n")
+    return sizes.join(alone, "doc_id", "left").select("doc_id", "n", reach.alias("reach"))
+
+
 def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, shingle: int, percent: int, miss: float) -> DataFrame:
     """The pairs ``(a, b)`` whose sets share at least ``percent`` of their union."""
     cuts = least_matches(percent / 100, miss)
@@ -156,6 +183,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     involved = buckets.select("doc_id").distinct()
     sketches = stored(filled.join(involved, "doc_id", "left_semi").select("doc_id", "n_shingles", "sketch"), "sketches")
     texts = stored(docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+    buckets = buckets.join(partner_bounds(texts, shingle, percent), "doc_id")
+    limits = buckets.groupBy("key").agg(F.min("n").alias("least"), F.max("reach").alias("most"))
+    buckets = stored(buckets.join(limits, "key").where("least <= reach and n <= most").drop("least", "most"), "open-buckets")
 
     spark = docs.sparkSession
     links = tried = spark.createDataFrame([], "a long, b long")
@@ -163,10 +193,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     rows, turn, before = buckets.count(), 0, float("inf")
     while True:
         labelled = buckets.join(found, F.col("doc_id") == F.col("node"), "left").select(
-            "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
+            "key", "doc_id", "n", "reach", F.coalesce("component", "doc_id").alias("component")
         )
-        parts = labelled.groupBy("key", "component").agg(F.count("*").alias("n"))
-        open_keys = parts.groupBy("key").agg(F.count("*").alias("parts"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")).where("parts > 1")
+        parts = labelled.groupBy("key", "component").agg(F.count("*").alias("rows"))
+        apart = F.expr("(sum(rows) * sum(rows) - sum(rows * rows)) / 2")
+        open_keys = parts.groupBy("key").agg(F.count("*").alias("parts"), apart.alias("pairs")).where("parts > 1")
         left = open_keys.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
         if not left:
             break
@@ -175,12 +206,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
         before = left
         labelled = labelled.join(open_keys.select("key"), "key", "left_semi")
         if last:
-            other = labelled.select("key", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-            pairs = labelled.withColumnRenamed("doc_id", "a").join(other, "key").where("a < b and component <> component_b")
+            other = labelled.toDF("key", "b", "n_b", "reach_b", "component_b")
+            apart = "a < b and component <> component_b and n <= reach_b and n_b <= reach"
+            pairs = labelled.withColumnRenamed("doc_id", "a").join(other, "key").where(apart)
         else:
-            hub = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "component")
-            hubs = labelled.groupBy("key").agg(F.min(hub).alias("hub"))
-            pairs = labelled.join(hubs, "key").where("component <> hub.component")
+            # the first hub is the member with the fewest shingles of its own, near the middle of its group
+            order = F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("n") - F.col("reach")
+            hubs = labelled.groupBy("key").agg(F.min(F.struct(order.alias("order"), "doc_id", "component", "n", "reach")).alias("hub"))
+            pairs = labelled.join(hubs, "key").where("component <> hub.component and n <= hub.reach and hub.n <= reach")
             pairs = pairs.select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
         pairs = stored(pairs.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
         new = stored(_verified(pairs, sketches, texts, shingle, percent, miss), "links")
