@@ -120,7 +120,11 @@ def learn_languages(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
     ``docs`` has ``doc_id``, ``text`` and ``lang``; rows with a null in ``lang`` teach nothing.
     """
     drawn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    picked = docs.select("doc_id", "lang").where("lang is not null").withColumn("_n", drawn).where(F.col("_n") <= rows)
+    named = docs.select("doc_id", "lang").where("lang is not null")
+    # the lowest hashes are drawn; about twice as many as needed are ranked, however common a language is
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    low = named.join(named.groupBy("lang").agg(F.count("*").alias("_of")), "lang").where(place * F.col("_of") <= 2 * rows + 100)
+    picked = low.withColumn("_n", drawn).where(F.col("_n") <= rows)
     picked = picked.select(F.col("doc_id").alias("_id")).distinct()
     sample = docs.join(F.broadcast(picked), F.col("doc_id") == F.col("_id")).where("lang is not null").select("text", "lang")
 
