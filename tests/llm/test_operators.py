@@ -62,6 +62,12 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_partner_bounds_count_shingles_no_other_text_has(spark):
+    rows = [(1, "a b c d"), (2, "A b c e"), (3, "v w x y"), (4, "p q r s t"), (5, "t s r q p")]
+    got = minhash.partner_bounds(spark.createDataFrame(rows, "doc_id long, text string"), shingle=1, percent=80)
+    assert {tuple(r) for r in got.collect()} == {(1, 4, 2), (2, 4, 2), (3, 4, -4), (4, 5, 6), (5, 5, 6)}
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(50, 90)] + [(7, 3), (3, 9)]
     random.Random(1).shuffle(links)
