@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpilens.llm.tables import documents, stored
@@ -250,7 +250,9 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     anchors = texts.mapInArrow(lambda b: _anchor_rows(b, length), "gram long, doc_id long, place long")
-    shared = anchors.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1")
+    # counted before the exchange, so that a very common passage weighs on no single task; the join can split it
+    repeated = anchors.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    shared = anchors.join(repeated, "gram", "left_semi")
     places = stored(shared.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "anchors")
     total = places.agg(F.sum(F.size("places"))).first()[0] or 0
     work = texts.join(places, "doc_id").select("doc_id", "text", "places")
