@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from kpilens.functions.columns import as_double, bucket_start, col, with_experiment_id
 from kpilens.functions.tdist import t_quantile, t_two_sided_p
@@ -31,8 +32,9 @@ def iteration_samples(
     kpis: Sequence[str],
     iteration_col: str = "iteration",
     width_seconds: float = 1.0,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Wide samples: per (experiment, iteration, bucket) the mean of each KPI.
+    """Wide samples: per (experiment, iteration, bucket) the mean of each KPI, apart for each value of ``by``.
 
     Points without an experiment id or an iteration are dropped.  Buckets in
     which a KPI has no value give null for that KPI.
@@ -40,7 +42,7 @@ def iteration_samples(
     types = {f.name: f.dataType for f in points.schema.fields}
     pts = with_experiment_id(points).filter(col(iteration_col).isNotNull())
     return pts.groupBy(
-        "experiment_id", col(iteration_col).alias("iteration"), bucket_start("time", width_seconds).alias("time")
+        "experiment_id", col(iteration_col).alias("iteration"), bucket_start("time", width_seconds).alias("time"), *by
     ).agg(*[F.avg(as_double(k, types[k])).alias(k) for k in kpis])
 
 
@@ -182,6 +184,26 @@ def unit_label(kpi, unit):
     return F.when(unit.isNull(), kpi).otherwise(F.format_string("%s - (%s)", kpi, unit))
 
 
+def changes_between_runs(means: DataFrame, series: Sequence[str], order: Sequence[str], run: str = "experiment_id") -> DataFrame:
+    """Compares each run's ``value`` with that of the run before it in the same series.
+
+    Adds ``previous_id``, ``previous_value`` and ``change``: ``higher`` or
+    ``lower`` if the confidence intervals lie apart, else ``none``; null for a
+    first run or without both intervals.
+    """
+    w = Window.partitionBy(*series).orderBy(*order)
+    before = means.withColumn("previous_id", F.lag(run).over(w)).withColumn("previous_value", F.lag("value").over(w))
+    before = before.withColumn("_half", F.lag("confidence_interval").over(w))
+    low, high = F.col("value") - F.col("confidence_interval"), F.col("value") + F.col("confidence_interval")
+    change = (
+        F.when(F.col("confidence_interval").isNull() | F.col("_half").isNull() | F.col("previous_id").isNull(), F.lit(None))
+        .when(low > F.col("previous_value") + F.col("_half"), "higher")
+        .when(high < F.col("previous_value") - F.col("_half"), "lower")
+        .otherwise("none")
+    )
+    return before.withColumn("change", change).drop("_half")
+
+
 def welch_test(
     iteration_stats: DataFrame, a: str, b: str, key: str = "experiment_id", by: Sequence[str] = ("kpi",), statistic: str = "mean"
 ) -> DataFrame:

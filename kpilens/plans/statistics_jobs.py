@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -71,30 +73,89 @@ def catalog_kpis(spark: SparkSession, root: str) -> list[tuple[str, str, str | N
     return [(r.measurement, r.kpi, r.unit) for r in rows if r.measurement in columns and r.kpi in columns[r.measurement]]
 
 
-def build_kpi_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per-iteration and test-case statistics for every catalogued KPI, labelled with its unit."""
+HOST_COLUMNS = {"throughput_measures": "host", "adb_resource_agent": "hostname", "adb_ping_agent": "host"}
+
+
+def build_kpi_report(spark: SparkSession, root: str, by_host: bool = False) -> DataFrame:
+    """Test-case statistics for every catalogued KPI, labelled with its unit; ``by_host`` apart for each agent host."""
     listed = catalog_kpis(spark, root)
+    by = ["host"] if by_host else []
     parts = []
     for table in KPI_TABLES:
         kpis = [k for m, k, _ in listed if m == table]
         if not kpis:
             continue
-        wide = st.iteration_samples(read_table(spark, root, table), kpis)
-        parts.append(st.long_samples(wide, kpis))
+        points = read_table(spark, root, table)
+        if by_host:
+            points = points.withColumn("host", F.col(HOST_COLUMNS[table]))
+        wide = st.iteration_samples(points, kpis, by=by)
+        parts.append(st.long_samples(wide, kpis, ("experiment_id", "iteration", "time", *by)))
     samples = parts[0]
     for p in parts[1:]:
         samples = samples.unionByName(p)
-    per_it = st.iteration_statistics(samples, ("experiment_id", "kpi", "iteration"))
-    report = st.test_case_statistics(per_it, ("experiment_id", "kpi"))
+    per_it = st.iteration_statistics(samples, ("experiment_id", *by, "kpi", "iteration"))
+    report = st.test_case_statistics(per_it, ("experiment_id", *by, "kpi"))
     units = spark.createDataFrame([(k, u) for _, k, u in listed], "kpi string, unit string")
     labelled = report.join(F.broadcast(units), "kpi")  # one row per catalogued KPI
-    return labelled.select(
-        "experiment_id",
-        st.unit_label(F.col("kpi"), F.col("unit")).alias("label"),
-        "statistic",
-        "value",
-        "confidence_interval",
+    label = st.unit_label(F.col("kpi"), F.col("unit")).alias("label")
+    return labelled.select("experiment_id", label, *by, "statistic", "value", "confidence_interval")
+
+
+def kpi_report_by_host(spark: SparkSession, root: str) -> DataFrame:
+    """The KPI report split by agent host, since several agents record one execution."""
+    return build_kpi_report(spark, root, by_host=True)
+
+
+def report_requested_kpis(
+    spark: SparkSession,
+    root: str,
+    experiments: Sequence[str] = ("520", "52"),
+    measurements: Sequence[str] = ("adb_ping_agent", "adb_resource_agent"),
+    kpis: Sequence[str] = ("delay_ms", "SNR", "dl_avg_thput_kbps"),
+    units: Sequence[str] = ("ms",),
+    iteration_col: str = "iteration",
+    single_sample: bool = False,
+) -> DataFrame:
+    """Per-iteration and test-case statistics of the experiments, measurements and KPIs a user asks for.
+
+    Units pair with KPIs by position.  KPIs that no requested measurement holds
+    are skipped.  ``single_sample`` is for tests with one sample per iteration:
+    the test-case level then describes all samples at once, without interval.
+    """
+    parts = []
+    for table in measurements:
+        points = read_table(spark, root, table).filter(match_experiment(list(experiments)))
+        held = [k for k in dict.fromkeys(kpis) if k in points.columns]
+        if held:
+            parts.append(st.long_samples(st.iteration_samples(points, held, iteration_col), held))
+    if not parts:
+        raise ValueError("no requested measurement holds a requested KPI")
+    samples = parts[0]
+    for p in parts[1:]:
+        samples = samples.unionByName(p)
+    samples = samples.filter(F.col("experiment_id").isin(*experiments))
+    keys = ["experiment_id", "kpi"]
+    per_it = st.iteration_statistics(samples, (*keys, "iteration"))
+    total = st.single_sample_statistics(samples, keys) if single_sample else st.test_case_statistics(per_it, keys)
+    each = per_it.unpivot([*keys, "iteration"], list(st.INDICATORS), "statistic", "value").withColumn("level", F.lit("iteration"))
+    both = each.unionByName(total.withColumn("level", F.lit("test_case")), allowMissingColumns=True)
+    unit = F.lit(None).cast("string")
+    for name, text in zip(kpis, units):
+        unit = F.when(F.col("kpi") == name, F.lit(text)).otherwise(unit)
+    label = st.unit_label(F.col("kpi"), unit).alias("label")
+    return both.select("experiment_id", label, "level", "iteration", "statistic", "value", "confidence_interval")
+
+
+def detect_kpi_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each KPI's test-case mean against the previous run of the same test case and network, to find regressions."""
+    means = build_kpi_report(spark, root).filter("statistic = 'mean' and value is not null")
+    runs = (
+        current_executions(spark, root)
+        .filter("test_case is not null and Network is not null")
+        .select(F.col("ExecutionId").alias("experiment_id"), "test_case", F.col("Network").alias("network"), "first_time")
     )
+    changes = st.changes_between_runs(means.join(runs, "experiment_id"), ["test_case", "network", "label"], ["first_time", "experiment_id"])
+    return changes.select("experiment_id", "test_case", "network", "label", "value", "previous_id", "previous_value", "change")
 
 
 def kpi_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ PING = "adb_ping_agent"
 SYSLOG = "syslog"
 METADATA = "execution_metadata"
 GRANTS = "access_grants"
+ITERATION_PLAN = "iteration_plan"
 KPI_CATALOG = "kpi_catalog"
 
 # Tables holding measured points; the three first carry numeric KPIs.

@@ -16,6 +16,7 @@ TABLES = (
     "syslog",
     "execution_metadata",
     "access_grants",
+    "iteration_plan",
     "kpi_catalog",
 )
 

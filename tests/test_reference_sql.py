@@ -9,6 +9,7 @@ from kpilens.plans import (
     correlation_jobs,
     export_jobs,
     frames,
+    iteration_jobs,
     metadata_jobs,
     point_jobs,
     series_jobs,
@@ -47,6 +48,10 @@ JOBS = {
     "single_sample_statistics": statistics_jobs.single_sample_statistics,
     "box_plot_statistics": statistics_jobs.box_plot_statistics,
     "iteration_compliance": statistics_jobs.iteration_compliance,
+    "fill_missing_iterations": iteration_jobs.fill_missing_iterations,
+    "iteration_timeline": iteration_jobs.iteration_timeline,
+    "syslog_errors_per_iteration": iteration_jobs.syslog_errors_per_iteration,
+    "ping_loss_and_jitter": iteration_jobs.ping_loss_and_jitter,
     "filter_experiment": point_jobs.filter_experiment,
     "filter_experiment_regex": point_jobs.filter_experiment_regex,
     "select_fields": point_jobs.select_fields,
