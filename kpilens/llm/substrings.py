@@ -34,6 +34,8 @@ GRAM = 32
 RANGE_SUFFIXES, RUN_SUFFIXES = 200_000, 200_000
 #: Size that stands for the left context of the entry before.
 SAME = 0xFFFF
+#: Text hashed at once; the working arrays then stay in the processor's cache.
+SLICE_BYTES = 1 << 17
 #: Distinct contexts compared at once.
 COMPARED = 10_000
 
@@ -66,7 +68,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     """Anchors as ``gram`` and ``place``: the position, and the distances to the first and last string start."""
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
-        for begin, end in slices(batch.column(1)):
+        for begin, end in slices(batch.column(1), SLICE_BYTES):
             data, offsets = text_bytes(batch.column(1).slice(begin, end - begin))
             text, at, first, last, gram = _anchors(data, offsets, length)
             place = (at - offsets[text]) << 20 | (at - first) << 10 | (at - last)
@@ -243,12 +245,17 @@ def _merge_range(table: pa.Table, length: int) -> pa.Table:
     return pa.table([pa.array(c, pa.int64()) for c in columns], ["doc_id", "first", "last"])
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """Ids and texts in one form, so that joins on the id can share one exchange of the texts."""
+    return docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+
 def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Runs of string starts, ``doc_id``, ``first`` and ``last``, whose ``length`` bytes also start earlier.
 
     Earlier means in a document with a smaller id, or before in the same one.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = _texts(docs)
     anchors = texts.mapInArrow(lambda b: _anchor_rows(b, length), "gram long, doc_id long, place long")
     # counted before the exchange, so that a very common passage weighs on no single task; the join can split it
     repeated = anchors.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
@@ -300,14 +307,14 @@ def removed_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             rows = []
             for doc, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
-                raw = (text or "").encode()
+                raw = text.encode()
                 kept, spans = _kept(raw, runs, length)
                 rows.append((doc, len(raw), len(raw) - len(kept), spans, hashlib.sha256(kept).hexdigest()))
             if rows:
                 yield pa.record_batch([pa.array(c) for c in zip(*rows)], [f.split()[0] for f in _FIELDS.split(", ")])
 
     runs = repeated_strings(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    return docs.select("doc_id", "text").join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(cut, _FIELDS)
+    return _texts(docs).join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(cut, _FIELDS)
 
 
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
