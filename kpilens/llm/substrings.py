@@ -257,8 +257,8 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     texts = _texts(docs)
     anchors = texts.mapInArrow(lambda b: _anchor_rows(b, length), "gram long, doc_id long, place long")
-    # counted before the exchange, so that a very common passage weighs on no single task; the join can split it
-    repeated = anchors.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    # counted before the exchange and stored, so that the join can split a very common passage over many tasks
+    repeated = stored(anchors.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "repeated-grams")
     shared = anchors.join(repeated, "gram", "left_semi")
     places = stored(shared.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "anchors")
     total = places.agg(F.sum(F.size("places"))).first()[0] or 0
