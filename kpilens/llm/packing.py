@@ -1,5 +1,6 @@
 """Batches of similar length with the least padding.
 
+Lengths are token ids of a public byte-level BPE, the ones that token files hold.
 Texts longer than the context are cut into pieces that fit.  The histogram of
 piece lengths, which has at most ``context`` bars, goes to the driver; dynamic
 programming picks the bucket lengths that waste the fewest padding tokens.
@@ -8,13 +9,16 @@ Inside a bucket, pieces in random order fill batches of a fixed token budget.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpilens.llm.mixing import word_count
 from kpilens.llm.ordering import running_total
 from kpilens.llm.tables import documents, stored
+from kpilens.llm.tokens import TokenCounter, tokenizer_file
 
 CONTEXT = 2048
 BUCKETS = 16
@@ -79,9 +83,22 @@ def pack(sizes: DataFrame, context: int = CONTEXT, buckets: int = BUCKETS, batch
     )
 
 
+def token_counts(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """``doc_id`` and ``n_tokens`` of every text; null has none.  ``folder`` holds the tokenizer, by default TOKENIZER_DIR."""
+    files = [tokenizer_file(f"byte_bpe_50k.{kind}", folder) for kind in ("json", "tiktoken")]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = TokenCounter(*files)
+        for batch in batches:
+            sizes = pa.array((counter(text.as_py() or "") for text in batch.column(1)), pa.int64())
+            yield pa.record_batch([batch.column(0), sizes], ["doc_id", "n_tokens"])
+
+    return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long")
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Batches for the words of every document of ``docs``."""
-    return pack(docs.select("doc_id", word_count(F.col("text")).alias("n_tokens")))
+    """Batches for the tokens of every document of ``docs``."""
+    return pack(token_counts(docs))
 
 
 def pack_length_buckets(spark: SparkSession, root: str) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import base64
 import json
 import os
 import re
 from collections.abc import Callable
+from functools import cached_property
 from struct import pack
 
 import numpy as np
 import regex
 import sentencepiece
+import tiktoken
 from tokenizers import Tokenizer
 
 #: Words kept per generation of a cache; two generations live in each Python worker.
@@ -18,6 +21,8 @@ CACHE_WORDS = 250_000
 
 #: The split pattern of byte-level BPE.
 _SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: The same pieces, with possessive repeats, which are faster.
+_FAST_SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 #: Unicode white space.
 _BLANK = "\t-\r \x85\xa0  -     　"
 #: White space and what follows it: a word of Latin letters before white space or ASCII punctuation, or all up
@@ -79,6 +84,30 @@ class TextEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+class TokenCounter:
+    """Number of ids that ``TextEncoder`` gives a text, at about half its cost.
+
+    ``ranks`` is the rank file of the byte-level BPE in the tokenizer file ``path``.
+    """
+
+    def __init__(self, path: str, ranks: str):
+        self.path = path
+        with open(ranks, "rb") as lines:
+            tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        special = {t["content"]: t["id"] for t in json.loads(Tokenizer.from_file(path).to_str()).get("added_tokens", [])}
+        self.model = tiktoken.Encoding("counter", pat_str=_FAST_SPLIT, mergeable_ranks=tokens, special_tokens=special)
+
+    @cached_property
+    def whole(self) -> TextEncoder:
+        return TextEncoder(self.path)
+
+    def __call__(self, text: str) -> int:
+        try:
+            return len(self.model.encode_to_numpy(text, allowed_special="all"))
+        except ValueError:  # white space too long for the split pattern's stack
+            return len(self.whole(text)) // 4
+
+
 class PieceEncoder:
     """Ids of single words under a sentencepiece model."""
 

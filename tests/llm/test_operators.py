@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from kpilens.llm import language, minhash, mixing, packing, quality, secrets, simhash, substrings, tokenfiles, toxicity
 from kpilens.llm.components import components
-from kpilens.llm.tokens import tokenizer_file
+from kpilens.llm.tokens import TokenCounter, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -162,10 +162,19 @@ def test_packing_keeps_every_token(docs, texts):
     for r in rows:
         total[r["doc_id"]] = total.get(r["doc_id"], 0) + r["length"]
         assert r["length"] <= r["padded_length"]
-    assert total == {i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in texts.items()}
+        assert r["length"] <= packing.CONTEXT
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    assert total == {i: len(tokenizer.encode(t or "", add_special_tokens=False).ids) for i, t in texts.items()}
     assert len({(r["padded_length"], r["batch"], r["slot"]) for r in rows}) == len(rows)
 
 
+def test_token_counts_of_unusual_texts():
+    files = [tokenizer_file(f"byte_bpe_50k.{kind}") for kind in ("json", "tiktoken")]
+    counter, tokenizer = TokenCounter(*files), Tokenizer.from_file(files[0])
+    for text in ("x" * 50_000, "a<|endoftext|>b", " \n\t  a\r\n\n b  ", "it's 東京 😀\x85 12ab!?", " " * 1_000_001 + "a"):
+        assert counter(text) == len(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def test_fingerprints_and_radius(spark, docs, texts):
     got = {r["doc_id"]: r for r in simhash.fingerprint_documents(docs).collect()}
     assert set(got) == set(texts)
