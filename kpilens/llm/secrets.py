@@ -36,9 +36,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]+", 0, 24),
 )
+#: What follows the first line of a private key: all up to its END line or, without one, headers and base64 up to the
+#: last line of it.  Less than 20 characters of base64 count only if they fill a line; line ends may be escaped.
+#: Possessive repeats keep long keys off the stack.
+_KEY_BODY = (
+    r"""(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}END [A-Z ]{0,20}PRIVATE KEY-----"""
+    r"""|(?:(?:[\x20\t\r\n"'>#*|,-]|\\[nrt])*+(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=]{20,}+)"""
+    r"""|(?:\r?\n|(?:\\r)?\\n)[\x20\t"'>#*|-]*+[A-Za-z0-9+/=]++(?=[\x20\t"',;]*+(?:[\r\n\\]|\Z)))*+)"""
+)
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----" + _KEY_BODY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
     Rule("forge_token", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),

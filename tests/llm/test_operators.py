@@ -135,6 +135,22 @@ def test_secrets_match_a_plain_search(spark):
     assert {r[0]: r[1] for r in found.select("doc_id", spans).collect()} == want
 
 
+def test_redaction_leaves_nothing_of_a_private_key(spark):
+    rng = random.Random(8)
+    # random characters, made up for the test
+    lines = ["".join(rng.choices("abcXYZ0189+/", k=64)) for _ in range(20_000)] + ["Qx7="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]
+    few = lines[-9:]
+    keys = [
+        "\n".join([begin, *lines, end]), "\n".join([begin, *lines]), "\r\n".join([begin, *headers, *few, end]), "\n".join([begin, *headers, *few]),
+        "\\n".join([begin, *few, end]), "\\n".join([begin, *few]), "\n".join(f"-  {x}" for x in [begin, *few, end])[3:], " ".join([begin, *few[:-1]]), begin,
+    ]
+    rows = [(i, f"see {key}\nand more - text") for i, key in enumerate(keys)]
+    got = {r[0]: r[1] for r in secrets.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: "see [secret]\nand more - text" for i in range(len(keys))}
+
+
 def test_mix_meets_budgets(docs):
     sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     rows = mixing.mix_plan(sizes).collect()
