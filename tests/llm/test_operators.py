@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -197,10 +198,29 @@ def test_fingerprints_and_radius(spark, docs, texts):
     assert got[20]["fingerprint"] == got[21]["fingerprint"] == got[31]["fingerprint"]
     values = [f"{int(got[20]['fingerprint'], 16) ^ flip:032x}" for flip in (0, 1, 0b111 << 60, 0b1111 << 90)]
     table = spark.createDataFrame([(v,) for v in values], "fingerprint string")
-    near = simhash.within_radius(table.limit(1), table)
+    near = simhash.within_radius(table.limit(1), table, 3)
     assert {r["match"] for r in near.collect()} == set(values[:3])
 
 
+def test_radius_search_matches_all_pairs(spark):
+    rng = random.Random(9)
+    values = {rng.getrandbits(128) for _ in range(40)}
+    values |= {v ^ sum(1 << b for b in rng.sample(range(128), rng.randint(1, 18))) for v in list(values) for _ in range(8)}
+    table = spark.createDataFrame([(f"{v:032x}",) for v in values], "fingerprint string")
+    for radius in (3, simhash.RADIUS):
+        got = [tuple(r) for r in simhash.within_radius(table, table, radius).collect()]
+        want = {(f"{a:032x}", f"{b:032x}") for a in values for b in values if (a ^ b).bit_count() <= radius}
+        assert len(got) == len(want) and set(got) == want
+
+
+def test_a_changed_word_stays_within_the_radius():
+    rng = random.Random(10)
+    texts = [_words(rng, 300).split() for _ in range(100)]
+    changed = [[*t[:150], "changed", *t[151:]] for t in texts]
+    prints = [simhash.fingerprints(pa.array(map(" ".join, x), pa.large_string())) for x in (texts, changed)]
+    assert (np.unpackbits(prints[0] ^ prints[1], axis=1).sum(1) <= simhash.RADIUS).mean() >= 0.95
+
+
 def test_languages_and_spans(spark):
     rng = random.Random(6)
     lists = {"aa": [_words(rng, 1) for _ in range(60)], "bb": [_words(rng, 1) + "ö" for _ in range(60)]}
