@@ -22,12 +22,12 @@ from kpilens.llm.tokens import PieceEncoder, tokenizer_file
 
 #: Quartile distances outside the quartiles that a document may lie.
 BAND = 6.0
-#: Documents with fewer words are too short to judge by their tokens.
-SHORTEST_JUDGED = 50
+#: Documents with fewer tokens vary too much by chance to set bands.
+SETTLED_TOKENS = 100
 WINDOW = 5
 
 _MEASURES = ("chars_per_token", "byte_share", "token_entropy")
-_FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, chars_per_token double, byte_share double, token_entropy double"
+_FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, chars_per_token double, byte_share double, token_entropy double"
 _WORD = re.compile(WORD)
 _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = 1
@@ -73,9 +73,10 @@ def measure(docs: DataFrame, model: str, keep: list[str]) -> DataFrame:
                 np.add.at(inside, words.end, -1)
                 chars = _per_text((np.cumsum(inside)[:-1] > 0) & ((data & 0xC0) != 0x80), offsets)
                 texts = [t or "" for t in part.column(0).to_pylist()]
-                shape = np.zeros((3, len(texts)))
+                shape, tokens = np.zeros((3, len(texts))), np.zeros(len(texts), np.int64)
                 for i, text in enumerate(texts):
                     ids = encoder(_WORD.findall(text))
+                    tokens[i] = len(ids)
                     if len(ids):
                         counts = np.bincount(ids)
                         counts = counts[counts > 0] / len(ids)
@@ -83,7 +84,7 @@ def measure(docs: DataFrame, model: str, keep: list[str]) -> DataFrame:
                         shape[:, i] = chars[i] / len(ids), encoder.is_byte[ids].mean(), spread
                 repeats = [_repeated_words(windows[a:b]) for a, b in zip(at[:-1], at[1:])]
                 yield pa.record_batch(
-                    [*part.columns[1:], words.count, chars, _per_text(_SYMBOL[data], offsets), pa.array(map(_repeated_lines, texts), pa.int64()), pa.array(repeats, pa.int64()), *shape],
+                    [*part.columns[1:], words.count, chars, _per_text(_SYMBOL[data], offsets), pa.array(map(_repeated_lines, texts), pa.int64()), pa.array(repeats, pa.int64()), tokens, *shape],
                     names,
                 )
 
@@ -98,24 +99,28 @@ def judge(measured: DataFrame, group: str, band: float = BAND) -> DataFrame:
     Fails at the base are fewer than 10 words, or over a fifth of the words in
     repeated windows.  The others are kept if every token measure lies within
     ``band`` quartile distances of its group's quartiles.  The byte share may
-    always reach a tenth, and short documents are not judged by their tokens.
-    Null is a group of its own.
+    always reach a tenth.  For documents with fewer tokens than the group's median
+    the bands widen as the chance spread of a mean does, and variety has no upper
+    limit, since short texts hardly repeat a token.  Null is a group of its own.
     """
-    long_enough = F.col("n_words") >= SHORTEST_JUDGED
-    quartiles = [F.percentile_approx(F.when(long_enough, F.col(m)), [0.25, 0.75], 1000).alias(f"_{m}") for m in _MEASURES]
+    settled = F.col("n_tokens") >= SETTLED_TOKENS
+    wider = F.sqrt(F.greatest(F.lit(1.0), F.col("_median_tokens") / F.greatest(F.col("n_tokens"), F.lit(1))))
+    quartiles = [F.percentile_approx(F.when(settled, F.col(m)), [0.25, 0.75], 1000).alias(f"_{m}") for m in _MEASURES]
+    quartiles.append(F.percentile_approx(F.when(settled, F.col("n_tokens")), 0.5, 1000).alias("_median_tokens"))
     bands = measured.groupBy(F.col(group).alias("_group")).agg(*quartiles)
     fits = F.lit(True)
     for m in _MEASURES:
         low, high = F.get(f"_{m}", F.lit(0)), F.get(f"_{m}", F.lit(1))
         # close quartiles, as in small groups, still leave a tenth of the value on both sides
-        room = band * F.greatest(high - low, 0.1 * high / band)
+        room = wider * band * F.greatest(high - low, 0.1 * high / band)
         top = F.greatest(high + room, F.lit(0.1)) if m == "byte_share" else high + room
-        fits &= F.coalesce((F.col(m) <= top) & (F.lit(m == "byte_share") | (F.col(m) >= low - room)), F.lit(True))
+        below = (F.col(m) <= top) | (F.lit(m == "token_entropy") & (wider > 1))
+        fits &= F.coalesce(below & (F.lit(m == "byte_share") | (F.col(m) >= low - room)), F.lit(True))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (
         measured.join(bands, F.col(group).eqNullSafe(F.col("_group")))
-        .withColumns({"base_failed": failed, "kept": ~failed & (~long_enough | fits)})
-        .drop("_group", *(f"_{m}" for m in _MEASURES))
+        .withColumns({"base_failed": failed, "kept": ~failed & fits})
+        .drop("_group", "_median_tokens", *(f"_{m}" for m in _MEASURES))
     )
 
 

@@ -245,6 +245,15 @@ def test_quality_measures(docs, texts):
     assert all(r["base_failed"] and not r["kept"] for r in rows if r["n_words"] < 10)
 
 
+def test_few_words_of_many_tokens_are_judged(spark):
+    rng = random.Random(11)
+    common = "the of and to in is that it was for on are with as his they at be this from have or by one had not but what all were when we there can".split()
+    rows = [(i, " ".join(rng.choices(common, k=200)), "en") for i in range(40)]
+    rows += [(40, " ".join(rng.sample(common, 15)), "en"), (41, "\n".join("".join(rng.choices("abcXYZ0189+/", k=64)) for _ in range(25)), "en")]
+    measured = quality.measure(spark.createDataFrame(rows, "doc_id long, text string, lang string"), tokenizer_file("piece_bpe_32k.model"), ["doc_id", "lang"])
+    assert {r["doc_id"] for r in quality.judge(measured, "lang").collect() if not r["kept"]} == {41}
+
+
 def test_empty_tables(nothing):
     assert minhash.near_duplicates(nothing).count() == 0
     assert substrings.removed_repeats(nothing).count() == 0
