@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 from kpilens.llm.tables import documents, stored
 from kpilens.llm.textkernel import slices
-from kpilens.llm.tokens import TextEncoder, tokenizer_file
+from kpilens.llm.tokens import TokenCounter, tokenizer_file
 
 #: A block ends with this many documents or, at a document's end, with this many entries of its bitmaps.
 BLOCK_DOCUMENTS = 1 << 16
@@ -53,28 +54,45 @@ _DOCUMENT = ["block", "place", "doc_id", "n_a", "n_b", "n_groups", "n_links", "g
 
 
 class Words(dict):
-    """Numbers words in order of appearance and aligns each one when it is first seen."""
+    """Numbers words in order of appearance and keeps how the two tokenizers cut each of them."""
 
-    def __init__(self, byte_level: str, pieces: str):
+    def __init__(self, byte_level: str, ranks: str, pieces: str):
         super().__init__()
-        self.first = TextEncoder(byte_level)
-        if not self.first.by_word:
-            raise ValueError(f"{byte_level} is no plain byte-level BPE")
-        tokenizer = self.first.tokenizer
-        self.first_size = {i: len(tokenizer.id_to_token(i)) for i in range(tokenizer.get_vocab_size())}  # one letter per byte
+        self.first = TokenCounter(byte_level, ranks).model
+        self.first_size = np.array([len(self.first.decode_single_token_bytes(i)) for i in range(self.first.n_vocab)])
         model = sentencepiece_model_pb2.ModelProto()
         with open(pieces, "rb") as file:
             model.ParseFromString(file.read())
         model.normalizer_spec.add_dummy_prefix = False  # texts come with their space
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
         self.second_bytes = [self._bytes(i) for i in range(self.second.get_piece_size())]
-        self.whole = any(_BORDER.search(self.second.id_to_piece(i).replace("▁", " ")) for i in range(len(self.second_bytes)) if not self.second.is_control(i) and not self.second.is_unknown(i))
-        self.known: list[tuple[str, int, int, int, np.ndarray] | None] = []
+        self.second_size = np.array([len(piece) for piece in self.second_bytes])
+        special = (self.second.is_byte, self.second.is_control, self.second.is_unknown)
+        plain = [piece for i, piece in enumerate(self.second_bytes) if not any(test(i) for test in special)]
+        self.whole = any(_BORDER.search(piece.decode()) for piece in plain)  # then texts are aligned in one piece
+        self.decimal = np.array([str(i) for i in range(max(self.first.n_vocab, len(self.second_bytes)))], object)
+        self.forget()
 
     def _bytes(self, number: int) -> bytes:
         piece = self.second.id_to_piece(number)
         return bytes([int(piece[3:5], 16)]) if self.second.is_byte(number) else piece.replace("▁", " ").encode()
 
+    def forget(self) -> None:
+        """Starts over without any word."""
+        self.clear()
+        self.new: list[str] = []
+        #: for each word: its groups as text, each followed by a semicolon, and whether both tokenizers spell it
+        self.groups: list[str] = []
+        self.spelt = np.zeros(0, bool)
+        #: for each word: numbers of tokens, groups and links; and the linked pairs of all words in a row
+        self.sizes = np.zeros((0, 4), np.int64)
+        self.pairs = np.zeros(0, np.int64)
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self.groups) + len(self.new)
+        self.new.append(word)
+        return number
+
     def cut(self, text: str) -> Iterator[list[int]]:
         """Numbers of the words of ``text``, one stretch at a time."""
         at = 0
@@ -85,27 +103,39 @@ class Words(dict):
             yield [self[word] for word in ([part] if self.whole else _WORD.findall(part))]
             at = end
 
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self.known)
-        self.known.append(self.align(word))
-        return number
-
-    def align(self, word: str) -> tuple[str, int, int, int, np.ndarray] | None:
-        """Groups as text, numbers of tokens and groups, and linked pairs; None if the tokens don't spell ``word``."""
-        first = np.frombuffer(self.first.cache.encode(word), "<u4").tolist()
-        second = self.second.encode(word, num_threads=1)
-        if b"".join(self.second_bytes[i] for i in second) != word.encode():
-            return None
-        ends = [list(accumulate(sizes)) for sizes in ((self.first_size[i] for i in first), (len(self.second_bytes[i]) for i in second))]
-        groups, links, i, j, from_i, from_j = [], [], 0, 0, 0, 0
-        while i < len(first):
-            links.append(first[i] << 32 | second[j])
-            end_i, end_j = ends[0][i], ends[1][j]
-            i, j = i + (end_i <= end_j), j + (end_j <= end_i)
-            if end_i == end_j:
-                groups.append(f"{','.join(map(str, first[from_i:i]))}|{','.join(map(str, second[from_j:j]))}")
-                from_i, from_j = i, j
-        return ";".join(groups), len(first), len(second), len(groups), np.array(links, np.int64)
+    def align_new(self) -> None:
+        """Aligns the words met since the last call, all of them at once."""
+        words, self.new = self.new, []
+        if not words:
+            return
+        tokens = [*map(self.first.encode_ordinary, words)], self.second.encode(words, num_threads=1)
+        spelt = np.array([b"".join([self.second_bytes[i] for i in ids]) == word.encode() for word, ids in zip(words, tokens[1])])
+        first, second = ([ids if good else [] for ids, good in zip(side, spelt)] for side in tokens)
+        n_first, n_second = (np.array([len(ids) for ids in side]) for side in (first, second))
+        first, second = (np.fromiter(chain.from_iterable(side), np.int64) for side in (first, second))
+        # both sides spell the same bytes, so their ends are places in one string of all words
+        end_first, end_second = np.cumsum(self.first_size[first]), np.cumsum(self.second_size[second])
+        word_end = np.concatenate([[0], end_first])[np.cumsum(n_first)]
+        ends, common = np.union1d(end_first, end_second), np.intersect1d(end_first, end_second)
+        # between two neighbouring ends lies one token of each side: a link
+        pairs = first[np.searchsorted(end_first, ends)] << 32 | second[np.searchsorted(end_second, ends)]
+        n_groups, n_links = (np.diff(np.searchsorted(at, word_end, "right"), prepend=0) for at in (common, ends))
+
+        group = np.concatenate([np.searchsorted(common, end_first) * 2, np.searchsorted(common, end_second) * 2 + 1])
+        closes = np.concatenate([np.isin(end_first, common) * 1, np.isin(end_second, common) * 2])
+        text = self.decimal[np.concatenate([first, second])] + np.array([",", "|", ";"], object)[closes]
+        text = text[np.argsort(group, kind="stable")].tolist()
+        at = np.concatenate([[0], np.cumsum(n_first + n_second)]).tolist()
+        self.groups += ["".join(text[x:y]) for x, y in zip(at, at[1:])]
+        self.spelt = np.concatenate([self.spelt, spelt])
+        self.sizes = np.concatenate([self.sizes, np.stack([n_first, n_second, n_groups, n_links], 1)])
+        self.pairs = np.concatenate([self.pairs, pairs])
+
+
+@lru_cache(1)
+def _words(byte_level: str, ranks: str, pieces: str) -> Words:
+    """One memory of words for all tasks of a Python worker."""
+    return Words(byte_level, ranks, pieces)
 
 
 def pack_places(places: np.ndarray, size: int) -> bytes:
@@ -161,11 +191,11 @@ def _filled(columns: dict, n: int) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in _SCHEMA], schema=_SCHEMA)
 
 
-def aligned_blocks(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
+def aligned_blocks(docs: DataFrame, byte_level: str, ranks: str, pieces: str) -> DataFrame:
     """A row for every document, and for every block of documents a row for every pair linked in it."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words(byte_level, pieces)
+        words = _words(byte_level, ranks, pieces)
         block, used, entries, size = TaskContext.get().partitionId() << 32, 0, [], 0
         for batch in batches:
             for first, last in slices(batch.column(1)):
@@ -184,8 +214,7 @@ def aligned_blocks(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
                         size += found.shape[1]
                     used += len(rows)
                     if len(words) > MOST_WORDS:
-                        words.clear()
-                        words.known.clear()
+                        words.forget()
         if entries:
             yield from _block_rows(block, used, entries)
 
@@ -194,18 +223,21 @@ def aligned_blocks(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
 def _align_rows(words: Words, rows: pa.RecordBatch) -> tuple[dict, np.ndarray]:
     """Columns of the documents in ``rows``, and their entries: pair, row number and times linked."""
+    cut = [[*words.cut(f" {text}")] if text else [] for text in rows.column(1).to_pylist()]
+    words.align_new()
     digests, used, times, docs = [], [], [], []
-    for number, text in enumerate(rows.column(1).to_pylist()):
-        digest, whole, own = sha256(), bool(text), []
-        for stretch in words.cut(f" {text}") if text else ():
-            known = [words.known[i] for i in stretch]
-            if None in known:
-                whole = False
-                break
-            digest.update((";" if own else "").encode() + ";".join([k[0] for k in known]).encode())
-            own.append(np.unique(stretch, return_counts=True))
-        digests.append(digest.hexdigest() if whole else "")
-        for numbers, counts in own if whole else ():
+    for number, stretches in enumerate(cut):
+        counted = [np.unique(stretch, return_counts=True) for stretch in stretches]
+        if not stretches or not all(words.spelt[numbers].all() for numbers, _ in counted):
+            digests.append("")
+            continue
+        digest, before = sha256(), ""
+        for stretch in stretches:
+            groups = before + "".join([words.groups[i] for i in stretch])
+            digest.update(groups[:-1].encode())
+            before = ";"
+        digests.append(digest.hexdigest())
+        for numbers, counts in counted:
             used.append(numbers)
             times.append(counts)
             docs.append(np.full(len(numbers), number))
@@ -213,14 +245,12 @@ def _align_rows(words: Words, rows: pa.RecordBatch) -> tuple[dict, np.ndarray]:
     if not used:
         return columns | {c: np.zeros(len(rows), np.int64) for c in ("n_a", "n_b", "n_groups", "n_links")}, np.zeros((3, 0), np.int64)
     used, times, docs = map(np.concatenate, (used, times, docs))
-    seen, at = np.unique(used, return_inverse=True)
-    sizes = np.array([[*words.known[i][1:4], len(words.known[i][4])] for i in seen])
-    for column, values in zip(("n_a", "n_b", "n_groups", "n_links"), sizes.T):
-        columns[column] = np.bincount(docs, times * values[at], len(rows)).astype(np.int64)
-    pairs, length = np.concatenate([words.known[i][4] for i in seen]), sizes[:, 3]
-    start, n = (np.cumsum(length) - length)[at], length[at]
+    for column, values in zip(("n_a", "n_b", "n_groups", "n_links"), words.sizes.T):
+        columns[column] = np.bincount(docs, times * values[used], len(rows)).astype(np.int64)
+    n = words.sizes[used, 3]
+    start = (np.cumsum(words.sizes[:, 3]) - words.sizes[:, 3])[used]
     place = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
-    return columns, np.array([pairs[place], np.repeat(docs, n), np.repeat(times, n)])
+    return columns, np.array([words.pairs[place], np.repeat(docs, n), np.repeat(times, n)])
 
 
 def pair_counts(blocks: DataFrame) -> DataFrame:
@@ -254,11 +284,11 @@ def _return_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield closed()
 
 
-def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
+def align_tokenizers(docs: DataFrame, byte_level: str, ranks: str, pieces: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document.
 
-    ``byte_level`` is the file of a byte-level BPE, ``pieces`` a sentencepiece model with
-    byte fallback; both read a space before the text.  Returns ``doc_id``, the tokens
+    ``byte_level`` is the file of a byte-level BPE and ``ranks`` its rank file, ``pieces`` a
+    sentencepiece model with byte fallback; both read a space before the text.  Returns ``doc_id``, the tokens
     ``n_a`` and ``n_b``, the groups between common ends, the links (pairs of tokens that
     share a byte), ``n_best``, the links whose pair is linked in as many documents as any
     pair of its first id, ``count_sum``, the links' document counts added up, and a digest
@@ -268,9 +298,10 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
     have no tokens: their numbers are 0 and their digest is empty.  Every row counts as a
     document of its own, whether or not its id is null or repeated.
     """
-    blocks = stored(aligned_blocks(docs, byte_level, pieces), "aligned-blocks")
+    blocks = stored(aligned_blocks(docs, byte_level, ranks, pieces), "aligned-blocks")
     counts = pair_counts(blocks).select("a", "b", F.col("documents").alias("count"), "best")
-    bitmaps = blocks.where("a is not null").select("a", "b", "block", "documents", "bitmap", "planes").join(counts, ["a", "b"])
+    bitmaps = blocks.where("a is not null").select("a", "b", "block", "documents", "bitmap", "planes")
+    bitmaps = bitmaps.join(counts.hint("merge"), ["a", "b"])  # the counts grow with the corpus
     ordered = bitmaps.select("block", "documents", "bitmap", "planes", "count", "best").repartition("block").sortWithinPartitions("block")
     scores = ordered.mapInArrow(_return_scores, "at_block long, at_place int, count_sum long, n_best long")
     same = (F.col("block") == F.col("at_block")) & (F.col("place") == F.col("at_place"))
@@ -280,4 +311,5 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
 
 def align_documents(spark: SparkSession, root: str) -> DataFrame:
     """Alignment of a 50k byte-level vocabulary with a 32k piece vocabulary over the stored documents."""
-    return align_tokenizers(documents(spark, root), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    files = map(tokenizer_file, ("byte_bpe_50k.json", "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return align_tokenizers(documents(spark, root), *files)
