@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -109,11 +110,17 @@ class Code:
         return out
 
 
+@lru_cache(1)
+def _encoder(path: str) -> TextEncoder:
+    """One memory of words for all tasks of a Python worker."""
+    return TextEncoder(path)
+
+
 def tokenize(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     """``doc_id`` and ``ids``: the text's token ids and ``end_id``, as little-endian unsigned 32-bit integers."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(path), np.array([end_id], "<u4").tobytes()
+        encoder, end = _encoder(path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for first in range(0, len(batch), 1000):
                 part = batch.slice(first, 1000)
