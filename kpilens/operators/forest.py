@@ -1,66 +1,327 @@
-"""Random forest regression per key with Spark ML.
-
-Spark ML fits one model per call, so keys are fitted as concurrent Spark
-jobs from a small thread pool; each fit is itself distributed over the key's
-rows.  Spark bins each feature into ``bins`` candidate thresholds: a fine
-grid keeps splits close to exact thresholds, which matters for spiky KPIs a
-coarse grid cannot isolate cleanly.  Split statistics per task are capped at
-32 MB, so many nodes are split in more, smaller passes.
+"""Random forests of many keys at once, grown level by level from split histograms.
+
+Rows are packed into blocks of one key.  For every tree and open node, a block
+counts its rows and sums their targets per feature and bin; added up over the
+key's blocks, these histograms give the best split of every node on the level.
+A key that fits into one block needs no exchange, so its trees are grown to the
+end where the block lies; for larger keys only histograms travel, one level at a
+time, and no task ever holds the key.  Both ways choose the same splits.
+
+A row enters a tree as often as a hash of the row and the tree says (Poisson with
+mean 1, the bootstrap of a large table), so a forest depends neither on the order
+nor on the packing of its rows.
+
+A forest is a plain table with one row per node, which any scorer can read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kpilens.functions.columns import col, nan_to_null
+from kpilens.session import scratch_dir
+
+BLOCK_ROWS = 1 << 16
+#: Trees grown in one go: enough to share the cost of reading a block, few enough to spread a key over tasks.
+TREES_AT_ONCE = 10
+
+_SEED_STEP = 0x9E3779B97F4A7C15
+#: Poisson(1): chance of at most 0, 1, 2, ... draws.
+_DRAWS = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
+
+NODES = "tree int, node int, feature int, threshold double, value double, gain double, rows double"
+
+
+def _weights(ids: np.ndarray, trees: np.ndarray, seed: int) -> np.ndarray:
+    """How often each tree draws each row."""
+    h = ids.view(np.uint64)[None, :] ^ (trees.astype(np.uint64)[:, None] + np.uint64(seed * 1_000_003 + 1)) * np.uint64(_SEED_STEP)
+    for shift, factor in ((33, 0xFF51AFD7ED558CCD), (29, 0xC4CEB9FE1A85EC53), (32, 1)):
+        h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
+    return np.searchsorted(_DRAWS, (h >> np.uint64(11)) / 2**53, "right").astype(float)
+
+
+def _histograms(bins: np.ndarray, y: np.ndarray, weights: np.ndarray, node: np.ndarray, width: int, size: int) -> np.ndarray:
+    """Rows and target sums per node, feature and bin of one tree; ``node`` is -1 where a row has reached its leaf."""
+    open_ = np.flatnonzero((node >= 0) & (weights > 0))
+    w, at = weights[open_], node[open_] * size
+    out = np.empty((2, width, bins.shape[1], size))
+    for f in range(bins.shape[1]):
+        place = at + bins[open_, f]
+        out[0, :, f] = np.bincount(place, w, width * size).reshape(width, size)
+        out[1, :, f] = np.bincount(place, w * y[open_], width * size).reshape(width, size)
+    return out
+
+
+def _best_splits(histograms: np.ndarray, min_rows: int) -> np.ndarray:
+    """Per node: feature (-1 for a leaf), last bin on the left, gain, mean and rows of the node, means of both sides.
+
+    The gain is the drop in squared error.  Both sides are summed from their own
+    end, so that one huge target spoils no sum it doesn't belong to.
+    """
+    rows, sums = histograms
+    width, features, size = rows.shape
+    left, right = (np.cumsum(part, 2)[:, :, :-1] for part in (rows, rows[:, :, ::-1]))
+    left_sum, right_sum = (np.cumsum(part, 2)[:, :, :-1] for part in (sums, sums[:, :, ::-1]))
+    right, right_sum = right[:, :, ::-1], right_sum[:, :, ::-1]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        low, high = left_sum / left, right_sum / right
+        drop = left * right / (left + right) * (low - high) ** 2
+        # differences within the rounding of the means are none
+        real = (left >= min_rows) & (right >= min_rows) & (np.abs(low - high) > 1e-12 * (np.abs(low) + np.abs(high)))
+        gain = np.where(real, drop, 0.0).reshape(width, -1)
+        total = rows[:, 0].sum(1)
+        mean = np.where(total > 0, sums[:, 0].sum(1) / total, 0.0)
+    best = gain.argmax(1) if gain.shape[1] else np.zeros(width, np.int64)
+    pick = np.arange(width)
+    top = gain[pick, best] if gain.shape[1] else np.zeros(width)
+    feature, cut = np.divmod(best, max(size - 1, 1))
+    sides = [side.reshape(width, -1)[pick, best] if gain.shape[1] else mean for side in (low, high)]
+    return np.array([np.where(top > 0, feature, -1), cut, top, mean, total, *sides])
 
-def forest_importances(
+
+def _descend(node: np.ndarray, bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """Each row's node on the next level, -1 once it has reached a leaf."""
+    feature, cut = splits[0].astype(np.int64), splits[1].astype(np.int64)
+    at = np.maximum(node, 0)
+    right = bins[np.arange(len(bins)), np.maximum(feature[at], 0)] > cut[at]
+    return np.where((node >= 0) & (feature[at] >= 0), 2 * node + right, -1)
+
+
+def _node_rows(levels: list[np.ndarray], cuts: list[np.ndarray]) -> list[tuple]:
+    """Nodes of one tree, numbered 1 for the root and 2k, 2k + 1 for the children of k; the last splits end in leaves."""
+    out, reached = [], {1}
+    for level, splits in enumerate(levels):
+        for i in range(splits.shape[1]):
+            number = (1 << level) + i
+            if number not in reached:
+                continue
+            feature, cut, gain, mean, total, low, high = splits[:, i]
+            if feature < 0:
+                out.append((number, None, None, mean, 0.0, total))
+                continue
+            out.append((number, int(feature), float(cuts[int(feature)][int(cut)]), mean, gain, total))
+            if level + 1 < len(levels):
+                reached |= {2 * number, 2 * number + 1}
+            else:
+                out += [(2 * number, None, None, low, 0.0, None), (2 * number + 1, None, None, high, 0.0, None)]
+    return out
+
+
+def _table(tree: int, rows: list[tuple]) -> pa.RecordBatch:
+    number, feature, threshold, value, gain, total = zip(*rows)
+    types = [pa.int32(), pa.int32(), pa.int32(), *[pa.float64()] * 4]
+    values = [[tree] * len(rows), number, feature, threshold, value, gain, total]
+    return pa.record_batch([pa.array(v, t) for v, t in zip(values, types)], [c.split()[0] for c in NODES.split(", ")])
+
+
+class _Block:
+    """One packed row: its targets, row hashes and binned features."""
+
+    def __init__(self, rows: pa.StructArray, cuts: pa.ListArray):
+        self.ids, self.y = rows.field("id").to_numpy(), rows.field("y").to_numpy()
+        x = rows.field("x").flatten().to_numpy().reshape(len(self.y), -1)
+        self.cuts = [np.unique(cuts[f].as_py()) for f in range(x.shape[1])]
+        self.bins = np.stack([np.searchsorted(c, v) for c, v in zip(self.cuts, x.T)], 1) if x.shape[1] else np.zeros(x.shape, np.int64)
+        # values above the last cut share the last bin's right neighbour
+        self.size = 1 + max((len(c) for c in self.cuts), default=0)
+
+
+def _with_key(batch: pa.RecordBatch, i: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.record_batch([pa.repeat(batch.column(0)[i], len(rows)), *rows.columns], [batch.schema.names[0], *rows.schema.names])
+
+
+def fit_forests(
     train: DataFrame,
     features: Sequence[str],
     label: str,
     key: str,
+    row_id: Sequence[str],
     trees: int = 100,
     depth: int = 7,
     min_rows: int = 3,
+    bins: int = 256,
     seed: int = 7,
-    bins: int = 1024,
-    parallel: int = 4,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Rows ``(key, feature, importance)``: impurity importances summing to 1 per key (0 for a constant label).
+    """A forest for every value of ``key``: its nodes as rows ``(key, tree, node, feature, threshold, value, gain, rows)``.
 
-    ``train`` should be a persisted table (it is filtered once per key).
-    Each forest bootstraps its rows and tries every feature at each split.
+    ``row_id`` names the columns that tell a key's rows apart.  Every feature is tried
+    at each split, at ``bins`` thresholds spread evenly over the key's rows.  Features
+    and target must not be null.
     """
     spark = train.sparkSession
-    assembled = VectorAssembler(inputCols=list(features), outputCol="__features", handleInvalid="keep").transform(
-        train.select(key, *features, label)
+    scratch_dir(spark)
+    x = F.array(*[col(f).cast("double") for f in features]) if features else F.expr("cast(array() as array<double>)")
+    shares = F.array(*[F.lit(i / bins) for i in range(1, bins)])
+    thresholds = F.array(*[F.percentile_approx(col(f).cast("double"), shares, F.lit(20 * bins)) for f in features])
+    y = col(label).cast("double")
+    spread = train.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"), thresholds.alias("_cuts"), F.min(y).alias("_least"), F.max(y).alias("_most"))
+    spread = spread.checkpoint()
+    packed = F.struct(F.xxhash64(*row_id).alias("id"), x.alias("x"), y.alias("y"))
+    blocks = (
+        train.select(key, packed.alias("_row"))
+        .join(spread.select(key, "_blocks"), key)
+        .groupBy(key, "_blocks", F.pmod(F.col("_row.id"), F.col("_blocks")).alias("_block"))
+        .agg(F.collect_list("_row").alias("_rows"))
+        .join(spread.select(key, "_cuts"), key)
+        .checkpoint()
     )
-    keys = [r[0] for r in train.select(key).distinct().collect()]
-
-    def fit(k):
-        part = assembled.filter(F.col(key) == k)
-        model = RandomForestRegressor(
-            featuresCol="__features",
-            labelCol=label,
-            numTrees=trees,
-            maxDepth=depth,
-            minInstancesPerNode=min_rows,
-            featureSubsetStrategy="all",
-            subsamplingRate=1.0,
-            bootstrap=True,
-            seed=seed,
-            maxBins=bins,
-            maxMemoryInMB=32,
-        ).fit(part)
-        return [(k, f, float(v)) for f, v in zip(features, model.featureImportances.toArray())]
-
-    rows = []
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(keys)))) as pool:
-        for part in pool.map(fit, keys):
-            rows += part
-    return spark.createDataFrame(rows, f"`{key}` string, feature string, importance double")
+    columns = [key, "_rows", "_cuts"]
+    schema = f"`{key}` {train.schema[key].dataType.simpleString()}, {NODES}"
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                block, first = _Block(batch.column(1)[i].values, batch.column(2)[i].values), batch.column(3)[i].as_py()
+                numbers = np.arange(first, min(first + TREES_AT_ONCE, trees))
+                for tree, weights in zip(numbers, _weights(block.ids, numbers, seed)):
+                    node, levels = np.zeros(len(block.y), np.int64), []
+                    for level in range(depth):
+                        splits = _best_splits(_histograms(block.bins, block.y, weights, node, 1 << level, block.size), min_rows)
+                        levels.append(splits)
+                        node = _descend(node, block.bins, splits)
+                    yield _with_key(batch, i, _table(tree, _node_rows(levels, block.cuts)))
+
+    starts = F.explode(F.sequence(F.lit(0), F.lit(trees - 1), F.lit(TREES_AT_ONCE)))
+    alone = blocks.where("_blocks = 1").select(*columns, starts.alias("_first"))
+    alone = alone.repartition(spark.sparkContext.defaultParallelism * 4)  # few rows of much work each
+    forests = alone.mapInArrow(grow, schema)
+    large = blocks.where("_blocks > 1").select(*columns)
+    if not large.isEmpty():
+        forests = forests.unionByName(_grow_by_levels(large, key, schema, trees, depth, min_rows, seed))
+    # a mean may leave the range of its targets by a rounding error
+    bounded = F.greatest(F.least("value", "_most"), F.col("_least"))
+    return forests.join(spread.select(key, "_least", "_most"), key).withColumn("value", bounded).drop("_least", "_most").checkpoint()
+
+
+def _grow_by_levels(blocks: DataFrame, key: str, schema: str, trees: int, depth: int, min_rows: int, seed: int) -> DataFrame:
+    """Forests of keys with several blocks: each level adds up the blocks' histograms and splits every node once."""
+    keyed = schema.split(", ")[0]
+    starts = F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
+    levels = blocks.select(key, "_cuts").dropDuplicates([key]).select(key, starts.alias("tree"), F.expr("cast(array() as array<binary>)").alias("levels"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                block = _Block(batch.column(1)[i].values, batch.column(2)[i].values)
+                for state in batch.column(3)[i].as_py():
+                    node = np.zeros(len(block.y), np.int64)
+                    for splits in state["levels"]:
+                        node = _descend(node, block.bins, np.frombuffer(splits).reshape(7, -1))
+                    weights = _weights(block.ids, np.array([state["tree"]]), seed)[0]
+                    found = _histograms(block.bins, block.y, weights, node, 1 << len(state["levels"]), block.size)
+                    yield _with_key(batch, i, pa.record_batch([pa.array([state["tree"]], pa.int32()), pa.array([found.tobytes()], pa.binary())], ["tree", "part"]))
+
+    def split(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in parts:
+            for part in batch.column(2):
+                own = np.frombuffer(part.as_buffer())
+                total = own.copy() if total is None else total + own
+        width = 1 << int(batch.column(3)[0].as_py())
+        splits = _best_splits(total.reshape(2, width, n_features, -1), min_rows)
+        yield _with_key(batch, 0, pa.record_batch([pa.array([batch.column(1)[0].as_py()], pa.int32()), pa.array([splits.tobytes()], pa.binary())], ["tree", "splits"]))
+
+    n_features = len(blocks.select("_cuts").first()[0])
+    for level in range(depth):
+        states = levels.withColumn("_part", F.expr(f"tree div {TREES_AT_ONCE}")).groupBy(key, "_part").agg(F.collect_list(F.struct("tree", "levels")).alias("_states"))
+        parts = blocks.join(states, key).select(key, "_rows", "_cuts", "_states").mapInArrow(count, f"{keyed}, tree int, part binary")
+        chosen = parts.withColumn("level", F.lit(level)).groupBy(key, "tree").applyInArrow(split, f"{keyed}, tree int, splits binary")
+        levels = levels.join(chosen, [key, "tree"]).select(key, "tree", F.concat("levels", F.array("splits")).alias("levels")).checkpoint()
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                cuts = [np.unique(c) for c in batch.column(3)[i].as_py()]
+                found = [np.frombuffer(s).reshape(7, -1) for s in batch.column(2)[i].as_py()]
+                yield _with_key(batch, i, _table(batch.column(1)[i].as_py(), _node_rows(found, cuts)))
+
+    return levels.join(blocks.select(key, "_cuts").dropDuplicates([key]), key).mapInArrow(finish, schema)
+
+
+def importances(forests: DataFrame, features: Sequence[str], key: str) -> DataFrame:
+    """Rows ``(key, feature, importance)``: the features' shares of the drop in squared error, averaged over trees.
+
+    They sum to 1 per key, or are all 0 where no tree has a split.
+    """
+    own = forests.where("feature is not null").groupBy(key, "tree", "feature").agg(F.sum("gain").alias("gain"))
+    share = F.col("gain") / F.sum("gain").over(Window.partitionBy(key, "tree"))
+    shares = own.select(key, "feature", share.alias("share")).groupBy(key, "feature").agg(F.sum("share").alias("share"))
+    names = F.posexplode(F.array(*map(F.lit, features))).alias("feature", "name")
+    everything = forests.select(key).distinct().select(key, names)
+    filled = everything.join(shares, [key, "feature"], "left").withColumn("share", F.coalesce("share", F.lit(0.0)))
+    total = F.sum("share").over(Window.partitionBy(key))
+    return filled.select(key, F.col("name").alias("feature"), F.when(total > 0, F.col("share") / total).otherwise(F.lit(0.0)).alias("importance"))
+
+
+class ForestModel:
+    """One fitted forest, saved as its table of nodes.
+
+    A forest has at most ``trees * 2^(depth + 1)`` nodes, whatever it was trained on,
+    so it travels with the scoring tasks and rows are scored where they lie.
+    """
+
+    def __init__(self, features: Sequence[str], nodes: pa.Table):
+        self.features = list(features)
+        tree, node = nodes["tree"].to_numpy(), nodes["node"].to_numpy()
+        shape = int(tree.max()) + 1, int(node.max()) + 1
+        self.feature, self.threshold, self.value = np.full(shape, -1), np.zeros(shape), np.zeros(shape)
+        self.feature[tree, node] = nodes["feature"].fill_null(-1).to_numpy()
+        self.threshold[tree, node] = nodes["threshold"].fill_null(0.0).to_numpy()
+        self.value[tree, node] = nodes["value"].to_numpy()
+        leaves = self.value[tree, node][nodes["feature"].is_null().to_numpy()]
+        self.range = leaves.min(), leaves.max()
+
+    @staticmethod
+    def save(forest: DataFrame, features: Sequence[str], path: str) -> None:
+        """Writes the nodes of one forest with the names of its features."""
+        names = F.array(*map(F.lit, features))
+        forest.withColumn("feature_name", F.get(names, F.col("feature"))).withColumn("features", names).coalesce(1).write.mode("overwrite").parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ForestModel":
+        return cls.of(spark.read.parquet(path))
+
+    @classmethod
+    def of(cls, forest: DataFrame, features: Sequence[str] | None = None) -> "ForestModel":
+        features = features or forest.select("features").first()[0]
+        return cls(features, forest.select("tree", "node", "feature", "threshold", "value").toArrow())
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """Mean of the leaves that each row of ``x`` reaches."""
+        tree, out = np.arange(len(self.feature))[:, None], np.empty(len(x))
+        for first in range(0, len(x), 4096):
+            part = x[first : first + 4096]
+            node = np.ones((len(tree), len(part)), np.int64)
+            while (inner := self.feature[tree, node] >= 0).any():
+                right = part[np.arange(len(part)), np.maximum(self.feature[tree, node], 0)] > self.threshold[tree, node]
+                node = np.where(inner, 2 * node + right, node)
+            out[first : first + 4096] = self.value[tree, node].mean(0)
+        return np.clip(out, *self.range)
+
+    def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+        """``df`` with the forest's prediction; missing features count as 0."""
+        return predict_by_key(df, {None: self}, F.lit(None), out)
+
+
+def predict_by_key(df: DataFrame, models: dict[object, ForestModel], key: Column, out: str = "prediction") -> DataFrame:
+    """``df`` with the prediction of the model that ``key`` names, null where there is none.  All models have the same features."""
+    features = next(iter(models.values())).features
+    x = F.array(*[F.coalesce(nan_to_null(col(f)), F.lit(0.0)) for f in features])
+    target = df.withColumn(out, F.lit(None).cast("double")).schema
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, rows = batch.column(batch.num_columns - 2).to_pylist(), batch.column(batch.num_columns - 1)
+            rows, found = rows.flatten().to_numpy().reshape(len(batch), len(features)), np.full(len(batch), np.nan)
+            for k in set(keys) & set(models):
+                own = np.array([other == k for other in keys])
+                found[own] = models[k].predict(rows[own])
+            yield pa.record_batch([*batch.columns[:-2], pa.array(found, from_pandas=True)], [*batch.schema.names[:-2], out])
+
+    return df.select("*", key.alias("_model"), x.alias("_x")).mapInArrow(score, target)

@@ -236,6 +236,21 @@ def union_experiments(frame: DataFrame, requested: Sequence[str], key: str = "ex
     return frame.join(F.broadcast(req), key).select("request_order", *frame.columns)
 
 
+def stacked_positions(stacked: DataFrame) -> DataFrame:
+    """Add ``position`` and ``n`` over all rows of stacked experiments: by request order, then by time."""
+    pos = time_positions(stacked, ("request_order",))
+    # one row per requested experiment: running offsets over this tiny table
+    counts = pos.groupBy("request_order").agg(F.max("n").alias("_rows"))
+    everything = Window.orderBy("request_order")
+    offsets = counts.select(
+        "request_order",
+        F.coalesce(F.sum("_rows").over(everything.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.sum("_rows").over(everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
+    )
+    placed = pos.join(offsets, "request_order").withColumn("position", F.col("_offset") + F.col("position"))
+    return placed.withColumn("n", F.col("_total")).drop("_offset", "_total")
+
+
 __all__ = [
     "align_experiments",
     "bucket_mean",
@@ -245,6 +260,7 @@ __all__ = [
     "limit_offset",
     "match_experiment",
     "rebase_time",
+    "stacked_positions",
     "synchronize_filter",
     "synchronize_merge",
     "tail_split",

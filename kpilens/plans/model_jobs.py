@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from kpilens.operators import forest as fr
 from kpilens.operators import regression as rg
@@ -80,12 +79,11 @@ def nu_svr(spark: SparkSession, root: str) -> DataFrame:
     return _svr(spark, root, c=1.0, nu=0.1)
 
 
-def random_forest(spark: SparkSession, root: str, trees: int = 100, depth: int = 7, min_rows: int = 3, seed: int = 7, bins: int = 1024) -> DataFrame:
+def random_forest(spark: SparkSession, root: str, trees: int = 100, depth: int = 7, min_rows: int = 3, seed: int = 7) -> DataFrame:
     """Random forest importances of each experiment's throughput model, trained on the time-ordered head."""
     train = training_split(spark, root).filter(~F.col("is_test"))
-    path = output_dir(spark, root, "forest_training_rows")
-    train.select(*KEYS, *FEATURES, TARGET).write.mode("overwrite").parquet(path)
-    return fr.forest_importances(spark.read.parquet(path), FEATURES, TARGET, KEYS[0], trees, depth, min_rows, seed, bins)
+    forests = fr.fit_forests(train, FEATURES, TARGET, KEYS[0], ["time"], trees, depth, min_rows, seed=seed)
+    return fr.importances(forests, FEATURES, KEYS[0])
 
 
 def rbf_svr(spark: SparkSession, root: str, nu: float | None = None, components: int = 100, seed: int = 0) -> DataFrame:
@@ -194,21 +192,12 @@ def train_and_save_model(spark: SparkSession, root: str, experiments=("520", "52
     stacked = ts.union_experiments(frame, list(experiments))
     filled = stacked.select("request_order", "experiment_id", "time", *FEATURES, TARGET)
     filled = zero_fill(filled, [*FEATURES, TARGET])
-    pos = ts.time_positions(filled, ("request_order",))
-    # one row per requested experiment: running offsets over this tiny table
-    counts = pos.groupBy("request_order").agg(F.max("n").alias("_rows"))
-    everything = Window.orderBy("request_order")
-    offsets = counts.select(
-        "request_order",
-        F.coalesce(F.sum("_rows").over(everything.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        F.sum("_rows").over(everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
-    )
-    ranked = pos.join(offsets, "request_order").withColumn("_global", F.col("_offset") + F.col("position"))
-    total_rows = offsets.agg(F.max("_total")).first()[0] or 0
+    ranked = ts.stacked_positions(filled)
+    total_rows = ranked.agg(F.max("n")).first()[0] or 0
     if round(TEST_SHARE * total_rows) < 1:
         raise ValueError(f"{total_rows} rows leave an empty test set")
-    k = F.bround(F.col("_total") * F.lit(TEST_SHARE))
-    data = ranked.withColumn("is_test", F.col("_global") > F.col("_total") - k).withColumn("pool", F.lit("pooled"))
+    k = F.bround(F.col("n") * F.lit(TEST_SHARE))
+    data = ranked.withColumn("is_test", F.col("position") > F.col("n") - k).withColumn("pool", F.lit("pooled"))
     coefs = rg.fit_ols(data.filter(~F.col("is_test")), FEATURES, TARGET, ("pool",))
     rows = [(r.feature, r.value) for r in coefs.collect()]
     model = rg.LinearModel.from_rows(rows)

@@ -198,7 +198,7 @@ def test_linear_model_round_trip(spark, workdir):
 
 
 def test_forest_finds_the_planted_feature(spark):
-    from kpilens.operators.forest import forest_importances
+    from kpilens.operators.forest import fit_forests, importances
 
     rng = np.random.default_rng(13)
     n = 300
@@ -208,7 +208,8 @@ def test_forest_finds_the_planted_feature(spark):
         y = np.full(n, 1.5) if const else 10 * np.sign(x[:, 1]) + 0.1 * rng.normal(size=n)
         rows += [(key, *map(float, r), float(t)) for r, t in zip(x, y)]
     df = spark.createDataFrame(rows, "experiment_id string, a double, b double, c double, y double")
-    out = forest_importances(df, ["a", "b", "c"], "y", "experiment_id", trees=20, bins=64)
+    forests = fit_forests(df, ["a", "b", "c"], "y", "experiment_id", ["a", "b", "c"], trees=20, bins=64)
+    out = importances(forests, ["a", "b", "c"], "experiment_id")
     imp = {(r["experiment_id"], r["feature"]): r["importance"] for r in out.collect()}
     assert imp[("signal", "b")] > 0.9
     assert sum(v for (k, _), v in imp.items() if k == "signal") == pytest.approx(1.0)
