@@ -13,8 +13,9 @@ merely share a passage leave their buckets before any pair is formed.
 
 Groups of near copies never turn into all their pairs.  Each bucket first
 compares its members with one hub; only members that are still in different
-components after that are compared further, at the end pair by pair, so no link
-that joins two components is lost.
+components after that are compared further.  Where hubs settle little more, members
+meet again only if they share a shingle that the hub lacks.  What is left at the end
+is compared pair by pair, so no link that joins two components is lost.
 """
 
 from __future__ import annotations
@@ -66,7 +67,8 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
                 keys = least.reshape(BANDS, BAND_ROWS, -1).astype(np.uint64)
                 keys = mixed((keys * _ROW_TIMES[None, :, None]).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)[:, None])
                 bands = pa.ListArray.from_arrays(np.arange(0, BANDS * len(ids) + 1, BANDS, dtype=np.int32), keys.T.ravel().view(np.int64))
-                sketch = np.ascontiguousarray((least >> np.uint32(24)).astype(np.uint8).T)
+                # minima of large sets are small numbers, so a byte of a mixed value tells more than their first one
+                sketch = np.ascontiguousarray((least * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8).T)
                 yield pa.record_batch(
                     [ids, *map(pa.array, digest), bands, pa.array([row.tobytes() for row in sketch], pa.binary())],
                     ["doc_id", "n_shingles", "set1", "set2", "bands", "sketch"],
@@ -93,12 +95,8 @@ def least_matches(threshold: float, miss: float, batch: int = BATCH, total: int
     return out
 
 
-def partner_bounds(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """For each text ``n``, the size of its set, and ``reach``, the largest set it can share ``percent`` of the union with.
-
-    Two sets of ``n`` and ``m`` shingles need ``percent / (100 + percent) * (n + m)``
-    in common, and have at most those of ``n`` that any other text has as well.
-    """
+def shingle_rows(texts: DataFrame, shingle: int) -> DataFrame:
+    """A row ``(doc_id, hash)`` for every distinct shingle of every text."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +106,16 @@ def partner_bounds(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
                 ids = np.repeat(batch.column(0).slice(first, last - first).to_numpy(), [len(own) for own in sets])
                 yield pa.record_batch([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))], ["doc_id", "hash"])
 
-    hashes = texts.select("doc_id", "text").mapInArrow(spread, "doc_id long, hash long")
+    return texts.select("doc_id", "text").mapInArrow(spread, "doc_id long, hash long")
+
+
+def partner_bounds(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """For each text ``n``, the size of its set, and ``reach``, the largest set it can share ``percent`` of the union with.
+
+    Two sets of ``n`` and ``m`` shingles need ``percent / (100 + percent) * (n + m)``
+    in common, and have at most those of ``n`` that any other text has as well.
+    """
+    hashes = shingle_rows(texts, shingle)
     held = hashes.groupBy("hash").agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id"))
     sizes = hashes.groupBy("doc_id").agg(F.count("*").alias("n"))
     alone = held.where("texts = 1").groupBy("doc_id").agg(F.count("*").alias("alone"))
@@ -116,6 +123,37 @@ def partner_bounds(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     return sizes.join(alone, "doc_id", "left").select("doc_id", "n", reach.alias("reach"))
 
 
+def _refined(labelled: DataFrame, texts: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links to each bucket's hub, and finer buckets for what the hub leaves open.
+
+    The hub comes from the bucket's largest component.  If ``x`` has no link to the
+    hub, then neither has it one to any ``b`` with which it shares no shingle beyond
+    the hub's, because ``x`` would then have at least as much in common with the hub.
+    So members of a group of near copies only meet again where they share a change.
+    The few ``b`` that are so much smaller than the hub that this doesn't hold get
+    buckets of their own.
+    """
+    parts = labelled.groupBy("key", "component").agg(F.count("*").alias("rows"))
+    order = F.struct(-F.col("rows"), F.col("n") - F.col("reach"), "doc_id")
+    hubs = labelled.join(parts, ["key", "component"]).groupBy("key").agg(F.min(order).alias("hub"))
+    groups = labelled.join(hubs, "key").select(F.col("hub.doc_id").alias("hub"), "doc_id", "n", "reach").distinct()
+    groups = stored(groups, "hub-groups")
+    hashes = shingle_rows(texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"), shingle)
+    rows = stored(groups.join(hashes, "doc_id").select("hub", "doc_id", "hash"), "group-shingles")
+    held = rows.groupBy("hub", "hash").agg(F.count("*").alias("texts"), F.max(F.col("doc_id") == F.col("hub")).alias("inside"))
+    rows = rows.join(held.where("texts > 1"), ["hub", "hash"])
+    common = rows.where("inside").groupBy("hub", "doc_id").agg(F.count("*").alias("common"))
+    sizes = groups.where("doc_id = hub").select("hub", F.col("n").alias("hub_n"))
+    near = stored(groups.join(common, ["hub", "doc_id"]).join(sizes, "hub").where("doc_id <> hub"), "hub-overlaps")
+    links = near.where(f"{100 + percent} * common >= {percent} * (n + hub_n)").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
+
+    finer = rows.where("not inside").select(F.xxhash64("hub", "hash").alias("key"), "hub", "doc_id")
+    apart = near.where(f"{100 + percent} * common < {percent} * (n + hub_n)").select("hub", F.col("doc_id").alias("x"), F.expr(f"{100 + percent} * common div {percent} - n").alias("most"))
+    small = near.select("hub", "doc_id", "n").join(apart, "hub").where("n <= most and doc_id <> x")
+    small = small.select(F.xxhash64("hub", "x", F.lit("small")).alias("key"), "hub", F.explode(F.array("doc_id", "x")).alias("doc_id"))
+    return links, finer.union(small).join(groups, ["hub", "doc_id"]).select("key", "doc_id", "n", "reach").distinct()
+
+
 def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, shingle: int, percent: int, miss: float) -> DataFrame:
     """The pairs ``(a, b)`` whose sets share at least ``percent`` of their union."""
     cuts = least_matches(percent / 100, miss)
@@ -201,28 +239,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
         left = open_keys.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
         if not left:
             break
-        # hubs pay while they at least halve what is left; few pairs are compared at once
-        last = left <= 4 * rows or 2 * left > before
-        before = left
         labelled = labelled.join(open_keys.select("key"), "key", "left_semi")
-        if last:
-            other = labelled.toDF("key", "b", "n_b", "reach_b", "component_b")
-            apart = "a < b and component <> component_b and n <= reach_b and n_b <= reach"
-            pairs = labelled.withColumnRenamed("doc_id", "a").join(other, "key").where(apart)
-        else:
-            # the first hub is the member with the fewest shingles of its own, near the middle of its group
-            order = F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("n") - F.col("reach")
-            hubs = labelled.groupBy("key").agg(F.min(F.struct(order.alias("order"), "doc_id", "component", "n", "reach")).alias("hub"))
-            pairs = labelled.join(hubs, "key").where("component <> hub.component and n <= hub.reach and hub.n <= reach")
-            pairs = pairs.select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
-        pairs = stored(pairs.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
-        new = stored(_verified(pairs, sketches, texts, shingle, percent, miss), "links")
+        last = left <= 4 * rows  # few enough to compare all at once
+        if last or 2 * left <= before:
+            if last:
+                other = labelled.toDF("key", "b", "n_b", "reach_b", "component_b")
+                apart = "a < b and component <> component_b and n <= reach_b and n_b <= reach"
+                pairs = labelled.withColumnRenamed("doc_id", "a").join(other, "key").where(apart)
+            else:
+                # the first hub is the member with the fewest shingles of its own, near the middle of its group
+                order = F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("n") - F.col("reach")
+                hubs = labelled.groupBy("key").agg(F.min(F.struct(order.alias("order"), "doc_id", "component", "n", "reach")).alias("hub"))
+                pairs = labelled.join(hubs, "key").where("component <> hub.component and n <= hub.reach and hub.n <= reach")
+                pairs = pairs.select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
+            pairs = stored(pairs.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
+            new, tried, before = _verified(pairs, sketches, texts, shingle, percent, miss), tried.union(pairs), left
+        else:  # hubs no longer halve what is left
+            new, buckets = _refined(labelled, texts, shingle, percent)
+            buckets, before = stored(buckets, "finer-buckets"), float("inf")
+        new = stored(new, "links")
         if not new.isEmpty():
             links = links.union(new)
             found = stored(components(links), "components")
         if last:
             break
-        tried, turn = tried.union(pairs), turn + 1
+        turn += 1
 
     joined = members.join(found, F.col("class_id") == F.col("node"), "left")
     component = F.coalesce("component", "class_id", "doc_id")
