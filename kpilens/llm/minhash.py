@@ -12,10 +12,9 @@ bounds the size of every partner a document can still have, so documents that
 merely share a passage leave their buckets before any pair is formed.
 
 Groups of near copies never turn into all their pairs.  Each bucket first
-compares its members with one hub; only members that are still in different
-components after that are compared further.  Where hubs settle little more, members
-meet again only if they share a shingle that the hub lacks.  What is left at the end
-is compared pair by pair, so no link that joins two components is lost.
+compares its members with one hub; members that are still in different components
+after that meet again only if they share a shingle that a hub lacks.  What is left at
+the end is compared pair by pair, so no link that joins two components is lost.
 """
 
 from __future__ import annotations
@@ -95,27 +94,21 @@ def least_matches(threshold: float, miss: float, batch: int = BATCH, total: int
     return out
 
 
-def shingle_rows(texts: DataFrame, shingle: int) -> DataFrame:
-    """A row ``(doc_id, hash)`` for every distinct shingle of every text."""
+def partner_bounds(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """For each text ``n``, the size of its set, and ``reach``, the largest set it can share ``percent`` of the union with.
+
+    Two sets of ``n`` and ``m`` shingles need ``percent / (100 + percent) * (n + m)``
+    in common, and have at most those of ``n`` that any other text has as well.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in slices(batch.column(1)):
-                hashes, at = Words(*text_bytes(batch.column(1).slice(first, last - first)), fold_case=True).shingles(shingle)
-                sets = [distinct(hashes[x:y]) for x, y in zip(at[:-1], at[1:])]
+                sets = [*_sets(batch.column(1).slice(first, last - first), shingle)]
                 ids = np.repeat(batch.column(0).slice(first, last - first).to_numpy(), [len(own) for own in sets])
                 yield pa.record_batch([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))], ["doc_id", "hash"])
 
-    return texts.select("doc_id", "text").mapInArrow(spread, "doc_id long, hash long")
-
-
-def partner_bounds(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """For each text ``n``, the size of its set, and ``reach``, the largest set it can share ``percent`` of the union with.
-
-    Two sets of ``n`` and ``m`` shingles need ``percent / (100 + percent) * (n + m)``
-    in common, and have at most those of ``n`` that any other text has as well.
-    """
-    hashes = shingle_rows(texts, shingle)
+    hashes = texts.select("doc_id", "text").mapInArrow(spread, "doc_id long, hash long")
     held = hashes.groupBy("hash").agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id"))
     sizes = hashes.groupBy("doc_id").agg(F.count("*").alias("n"))
     alone = held.where("texts = 1").groupBy("doc_id").agg(F.count("*").alias("alone"))
@@ -123,35 +116,60 @@ def partner_bounds(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     return sizes.join(alone, "doc_id", "left").select("doc_id", "n", reach.alias("reach"))
 
 
+def _beside(rows: DataFrame, table: DataFrame, sides: tuple[str, str] = ("a", "b")) -> DataFrame:
+    """Adds the other columns of ``table`` for both ids of a pair, where the table has them."""
+    more = [c for c in table.columns if c != "doc_id"]
+    for side in sides:
+        rows = rows.join(table.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in more)), side)
+    return rows
+
+
+def _sets(column: pa.Array, shingle: int) -> Iterator[np.ndarray]:
+    """The shingle set of every text."""
+    for first, last in slices(column):
+        hashes, at = Words(*text_bytes(column.slice(first, last - first)), fold_case=True).shingles(shingle)
+        yield from (distinct(hashes[x:y]) for x, y in zip(at[:-1], at[1:]))
+
+
 def _refined(labelled: DataFrame, texts: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Links to each bucket's hub, and finer buckets for what the hub leaves open.
+    """Links of each bucket's members to one hub, and finer buckets for what the hub leaves open.
 
-    The hub comes from the bucket's largest component.  If ``x`` has no link to the
-    hub, then neither has it one to any ``b`` with which it shares no shingle beyond
+    The hub is the middle of the bucket's largest component.  If ``x`` has no link to
+    the hub, then neither has it one to any ``b`` with which it shares no shingle beyond
     the hub's, because ``x`` would then have at least as much in common with the hub.
     So members of a group of near copies only meet again where they share a change.
     The few ``b`` that are so much smaller than the hub that this doesn't hold get
     buckets of their own.
     """
+    middle = labelled.groupBy("component").agg(F.min(F.struct(F.col("n") - F.col("reach"), "doc_id")).alias("middle"))
     parts = labelled.groupBy("key", "component").agg(F.count("*").alias("rows"))
-    order = F.struct(-F.col("rows"), F.col("n") - F.col("reach"), "doc_id")
-    hubs = labelled.join(parts, ["key", "component"]).groupBy("key").agg(F.min(order).alias("hub"))
-    groups = labelled.join(hubs, "key").select(F.col("hub.doc_id").alias("hub"), "doc_id", "n", "reach").distinct()
-    groups = stored(groups, "hub-groups")
-    hashes = shingle_rows(texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"), shingle)
-    rows = stored(groups.join(hashes, "doc_id").select("hub", "doc_id", "hash"), "group-shingles")
-    held = rows.groupBy("hub", "hash").agg(F.count("*").alias("texts"), F.max(F.col("doc_id") == F.col("hub")).alias("inside"))
-    rows = rows.join(held.where("texts > 1"), ["hub", "hash"])
-    common = rows.where("inside").groupBy("hub", "doc_id").agg(F.count("*").alias("common"))
-    sizes = groups.where("doc_id = hub").select("hub", F.col("n").alias("hub_n"))
-    near = stored(groups.join(common, ["hub", "doc_id"]).join(sizes, "hub").where("doc_id <> hub"), "hub-overlaps")
-    links = near.where(f"{100 + percent} * common >= {percent} * (n + hub_n)").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
-
-    finer = rows.where("not inside").select(F.xxhash64("hub", "hash").alias("key"), "hub", "doc_id")
-    apart = near.where(f"{100 + percent} * common < {percent} * (n + hub_n)").select("hub", F.col("doc_id").alias("x"), F.expr(f"{100 + percent} * common div {percent} - n").alias("most"))
-    small = near.select("hub", "doc_id", "n").join(apart, "hub").where("n <= most and doc_id <> x")
-    small = small.select(F.xxhash64("hub", "x", F.lit("small")).alias("key"), "hub", F.explode(F.array("doc_id", "x")).alias("doc_id"))
-    return links, finer.union(small).join(groups, ["hub", "doc_id"]).select("key", "doc_id", "n", "reach").distinct()
+    largest = parts.groupBy("key").agg(F.min(F.struct(-F.col("rows"), "component")).alias("largest"))
+    hubs = largest.join(middle, F.col("largest.component") == F.col("component")).select("key", F.col("middle.doc_id").alias("hub"))
+    groups = labelled.join(hubs, "key").select("hub", "doc_id", "n", "reach").distinct()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            common, size, beyond = [], [], []
+            for own, hub in zip(_sets(batch.column(4), shingle), _sets(batch.column(5), shingle)):
+                inside = np.isin(own, hub, assume_unique=True)
+                common.append(int(inside.sum()))
+                size.append(len(hub))
+                beyond.append(own[~inside].view(np.int64))
+            yield pa.record_batch([*batch.columns[:4], pa.array(common, pa.int64()), pa.array(size, pa.int64()), pa.array(beyond, pa.list_(pa.int64()))], ["hub", "doc_id", "n", "reach", "common", "hub_n", "beyond"])
+
+    paired = _beside(groups.withColumn("own", F.col("doc_id")), texts, ("own", "hub")).select("hub", "doc_id", "n", "reach", "text_own", "text_hub")
+    near = stored(paired.mapInArrow(compare, "hub long, doc_id long, n long, reach long, common long, hub_n long, beyond array<long>"), "hub-overlaps")
+    linked = F.expr(f"{100 + percent} * common >= {percent} * (n + hub_n)")
+    links = near.where(linked & (F.col("doc_id") != F.col("hub"))).select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
+
+    member = ["doc_id", "n", "reach"]
+    finer = near.select("hub", *member, F.explode("beyond").alias("hash")).select(F.xxhash64("hub", "hash").alias("key"), *member)
+    shared = finer.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key")
+    apart = near.where(~linked).select("hub", *(F.col(c).alias(f"{c}_x") for c in member), F.expr(f"{100 + percent} * common div {percent} - n").alias("most"))
+    small = near.select("hub", *member).join(apart.where("most > 0"), "hub").where("n <= most and doc_id <> doc_id_x")
+    both = F.explode(F.array(F.struct(*member), F.struct(*(F.col(f"{c}_x").alias(c) for c in member)))).alias("member")
+    small = small.select(F.xxhash64("hub", "doc_id_x", F.lit("small")).alias("key"), both).select("key", "member.*")
+    return links, finer.join(shared, "key").union(small).distinct()
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, shingle: int, percent: int, miss: float) -> DataFrame:
@@ -171,30 +189,18 @@ def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, shingle:
             yield batch.select(["a", "b"]).take(pa.array(alive))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def sets(column: pa.Array) -> Iterator[np.ndarray]:
-            for first, last in slices(column):
-                hashes, at = Words(*text_bytes(column.slice(first, last - first)), fold_case=True).shingles(shingle)
-                yield from (distinct(hashes[x:y]) for x, y in zip(at[:-1], at[1:]))
-
         for batch in batches:
             keep = []
-            for own, other in zip(sets(batch.column(2)), sets(batch.column(3))):
+            for own, other in zip(_sets(batch.column(2), shingle), _sets(batch.column(3), shingle)):
                 both = len(own) + len(other) - len(distinct(np.concatenate([own, other])))
                 keep.append(100 * both >= percent * (len(own) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def both(rows: DataFrame, table: DataFrame, value: str) -> DataFrame:
-        """Adds ``value`` and ``n`` of both sides, where the table has them."""
-        more = [c for c in table.columns if c != "doc_id"]
-        for side in ("a", "b"):
-            rows = rows.join(table.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in more)), side)
-        return rows
-
-    sized = both(pairs, sketches, "sketch").where(
+    sized = _beside(pairs, sketches).where(
         f"100 * least(n_shingles_a, n_shingles_b) >= {percent} * greatest(n_shingles_a, n_shingles_b)"
     )
     likely = sized.select("a", "b", "sketch_a", "sketch_b").mapInArrow(prune, "a long, b long")
-    return both(likely, texts, "text").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
+    return _beside(likely, texts).select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss: float = MISS_PROBABILITY) -> DataFrame:
@@ -228,7 +234,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     spark = docs.sparkSession
     links = tried = spark.createDataFrame([], "a long, b long")
     found = spark.createDataFrame([], "node long, component long")
-    rows, turn, before = buckets.count(), 0, float("inf")
+    rows, first, before = buckets.count(), True, float("inf")
     while True:
         labelled = buckets.join(found, F.col("doc_id") == F.col("node"), "left").select(
             "key", "doc_id", "n", "reach", F.coalesce("component", "doc_id").alias("component")
@@ -240,30 +246,28 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
         if not left:
             break
         labelled = labelled.join(open_keys.select("key"), "key", "left_semi")
-        last = left <= 4 * rows  # few enough to compare all at once
-        if last or 2 * left <= before:
+        last = left <= 4 * rows or 2 * left > before  # few enough to compare all at once, or hardly fewer by another round
+        if first or last:
             if last:
                 other = labelled.toDF("key", "b", "n_b", "reach_b", "component_b")
                 apart = "a < b and component <> component_b and n <= reach_b and n_b <= reach"
                 pairs = labelled.withColumnRenamed("doc_id", "a").join(other, "key").where(apart)
             else:
-                # the first hub is the member with the fewest shingles of its own, near the middle of its group
-                order = F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("n") - F.col("reach")
-                hubs = labelled.groupBy("key").agg(F.min(F.struct(order.alias("order"), "doc_id", "component", "n", "reach")).alias("hub"))
+                # the hub is the member with the fewest shingles of its own, near the middle of its group
+                hubs = labelled.groupBy("key").agg(F.min(F.struct(F.col("n") - F.col("reach"), "doc_id", "component", "n", "reach")).alias("hub"))
                 pairs = labelled.join(hubs, "key").where("component <> hub.component and n <= hub.reach and hub.n <= reach")
                 pairs = pairs.select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
             pairs = stored(pairs.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
-            new, tried, before = _verified(pairs, sketches, texts, shingle, percent, miss), tried.union(pairs), left
-        else:  # hubs no longer halve what is left
+            new, tried, first = _verified(pairs, sketches, texts, shingle, percent, miss), pairs, False
+        else:
             new, buckets = _refined(labelled, texts, shingle, percent)
-            buckets, before = stored(buckets, "finer-buckets"), float("inf")
+            buckets, before = stored(buckets, "finer-buckets"), left
         new = stored(new, "links")
         if not new.isEmpty():
             links = links.union(new)
             found = stored(components(links), "components")
         if last:
             break
-        turn += 1
 
     joined = members.join(found, F.col("class_id") == F.col("node"), "left")
     component = F.coalesce("component", "class_id", "doc_id")

@@ -63,6 +63,29 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_large_group_of_copies_with_changes_of_their_own(spark):
+    rng = random.Random(9)
+    base = _words(rng, 150).split()
+    shared = [(rng.randrange(150), _words(rng, 1)) for _ in range(6)]
+    rows, sets = [], {}
+    for i in range(260):
+        words = list(base)
+        for at, word in rng.sample(shared, 3) + [(rng.randrange(150), f"own{i}{k}") for k in range(i % 5)]:
+            words[at] = word
+        words = words[: 150 - i % 7]
+        rows.append((i, " ".join(words)))
+        sets[i] = {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = {k: new if v == old else v for k, v in group.items()}
+    assert 1 < len(set(group.values())) < 200
+    got = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == group
+
+
 def test_partner_bounds_count_shingles_no_other_text_has(spark):
     rows = [(1, "a b c d"), (2, "A b c e"), (3, "v w x y"), (4, "p q r s t"), (5, "t s r q p")]
     got = minhash.partner_bounds(spark.createDataFrame(rows, "doc_id long, text string"), shingle=1, percent=80)
