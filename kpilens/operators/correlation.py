@@ -50,7 +50,7 @@ def _varies(n, ss, mean):
     return ss > n * F.pow(F.lit(CONSTANT_SPREAD) * F.abs(mean), 2)
 
 
-def _pearson_from_moments(n, sxx, syy, sxy, mx=None, my=None):
+def pearson_from_moments(n, sxx, syy, sxy, mx=None, my=None):
     mx = F.lit(0.0) if mx is None else mx
     my = F.lit(0.0) if my is None else my
     ok = (n >= 2) & (sxx > 0) & (syy > 0) & _varies(n, sxx, mx) & _varies(n, syy, my)
@@ -182,7 +182,7 @@ def pearson_long(long: DataFrame, keys: Sequence[str], x: str = "x", y: str = "y
         F.regr_avgx(yc, xc).alias("_mx"),
         F.regr_avgy(yc, xc).alias("_my"),
     )
-    r = _pearson_from_moments(F.col("_n"), F.col("_xx"), F.col("_yy"), F.col("_xy"), F.col("_mx"), F.col("_my"))
+    r = pearson_from_moments(F.col("_n"), F.col("_xx"), F.col("_yy"), F.col("_xy"), F.col("_mx"), F.col("_my"))
     return mom.select(*keys, r.alias("correlation"))
 
 

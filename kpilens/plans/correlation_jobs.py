@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpilens.operators import correlation as cr
+from kpilens.operators import lags
 from kpilens.operators import outliers as ol
 from kpilens.operators import timeseries as ts
-from kpilens.plans.frames import merged_frame
-from kpilens.sources.tables import ALL_FIELDS, FIELDS, RESOURCE, THROUGHPUT
+from kpilens.plans.frames import build_experiment_frames, merged_frame, reusable
+from kpilens.sources.tables import ALL_FIELDS, FIELDS, RESOURCE, TARGET, THROUGHPUT
 
 
 def correlate_fields(spark: SparkSession, root: str, method: str = "pearson") -> DataFrame:
@@ -44,6 +45,15 @@ def correlate_experiments(spark: SparkSession, root: str, a: str = "52", b: str
     return names.join(cr.correlate_paired(aligned, method), "field", "left").select("field", "correlation")
 
 
+def correlate_with_lag(spark: SparkSession, root: str, most: int = 30) -> DataFrame:
+    """Downlink throughput against every other field up to ``most`` seconds earlier and later, outlier buckets removed.
+
+    A peak away from lag 0 tells of a delayed effect or of agents whose clocks differ.
+    """
+    frame = reusable(build_experiment_frames(spark, root))
+    return lags.correlate_with_lag(frame, TARGET, [f for f in ALL_FIELDS if f != TARGET], most)
+
+
 def prune_correlations(spark: SparkSession, root: str) -> DataFrame:
     """The Pearson matrices without fields that have no defined correlation."""
     return cr.prune_correlations(correlate_pearson(spark, root))
