@@ -17,11 +17,11 @@ than two complete rows, or a constant side, has no correlation (null).
   Pearson to the ranks.
 * Kendall tau-b has no Spark built-in.  Each (key, pair) group is counted in
   an Arrow-batched pandas function with an O(n log^2 n) vectorised merge
-  count of discordant pairs.
-* The approximate Kendall cuts each side into quantile blocks and counts
-  concordant and discordant pairs of rows in different blocks from a grid of
-  cell counts.  The grid has at most ``blocks^2`` cells whatever the number of
-  rows, and its counting is a Spark aggregation.
+  count of discordant pairs.  A very long key is cut into value blocks first:
+  pairs of rows in different blocks are counted from a grid of cell counts,
+  the others block by block.
+* The approximate Kendall counts from the grid alone, which has at most
+  ``(2 * blocks)^2`` cells whatever the number of rows.
 """
 
 from __future__ import annotations
@@ -231,27 +231,24 @@ def _tie_pairs(values: np.ndarray) -> int:
     return int((counts * (counts - 1) // 2).sum())
 
 
-def kendall_tau_b(x: np.ndarray, y: np.ndarray) -> float:
-    """Kendall tau-b of two complete samples; NaN when undefined."""
-    n = len(x)
-    if n < 2:
-        return float("nan")
+def _untied_score(x: np.ndarray, y: np.ndarray) -> tuple[int, int, int]:
+    """Concordant less discordant pairs, where ties count as neither, and the pairs tied in x and in y."""
     order = np.lexsort((y, x))
     xs, ys = x[order], y[order]
-    n0 = n * (n - 1) // 2
-    n1 = _tie_pairs(xs)
-    n2 = _tie_pairs(ys)
-    joint = np.ones(n, dtype=bool)
+    joint = np.ones(len(xs), dtype=bool)
     joint[1:] = (xs[1:] != xs[:-1]) | (ys[1:] != ys[:-1])
-    run_ids = np.cumsum(joint)
-    _, jc = np.unique(run_ids, return_counts=True)
-    n3 = int((jc * (jc - 1) // 2).sum())
-    if n0 == n1 or n0 == n2:
+    n, tied_x, tied_y = len(xs), _tie_pairs(xs), _tie_pairs(ys)
+    untied = n * (n - 1) // 2 - tied_x - tied_y + _tie_pairs(np.cumsum(joint))
+    return untied - 2 * count_inversions(np.unique(ys, return_inverse=True)[1]), tied_x, tied_y
+
+
+def kendall_tau_b(x: np.ndarray, y: np.ndarray) -> float:
+    """Kendall tau-b of two complete samples; NaN when undefined."""
+    score, tied_x, tied_y = _untied_score(x, y)
+    pairs = len(x) * (len(x) - 1) // 2
+    if pairs in (tied_x, tied_y):
         return float("nan")
-    yr = np.unique(ys, return_inverse=True)[1]
-    disc = count_inversions(yr)
-    s = (n0 - n1 - n2 + n3) - 2 * disc
-    return float(s / np.sqrt(float(n0 - n1) * float(n0 - n2)))
+    return float(score / np.sqrt(float(pairs - tied_x) * float(pairs - tied_y)))
 
 
 def kendall_long(long: DataFrame, keys: Sequence[str], x: str = "x", y: str = "y") -> DataFrame:
@@ -269,12 +266,14 @@ def kendall_long(long: DataFrame, keys: Sequence[str], x: str = "x", y: str = "y
 
 
 def block_index(frame: DataFrame, fields: Sequence[str], keys: Sequence[str], blocks: int = 256, accuracy: int = 5000) -> DataFrame:
-    """Add ``__b_<field>``: the quantile block (0 .. blocks-1) of each value within its key.
+    """Add ``__b_<field>``: the value block (0 .. 2 * blocks - 2) of each value within its key, in value order.
 
     Boundaries come from one ``percentile_approx`` sketch per key and field
-    (bounded memory); equal values always share a block.  A value's block is
-    the number of boundaries below it, found by a two-level search: first
-    among every ``step``-th boundary, then within one run of ``step``.
+    (bounded memory); equal values always share a block.  Twice the number of
+    boundaries below a value gives its block, found by a two-level search:
+    first among every ``step``-th boundary, then within one run of ``step``.
+    A value so common that it fills several boundaries has the odd block after
+    that to itself, so rare values next to it are not lost in its block.
     """
     step = max(1, int(round(blocks**0.5)))
     probs = ", ".join(repr(i / blocks) for i in range(1, blocks))
@@ -287,23 +286,30 @@ def block_index(frame: DataFrame, fields: Sequence[str], keys: Sequence[str], bl
         *[F.expr(f"filter(__q{i}, (__bound, __k) -> (__k + 1) % {step} = 0) AS __c{i}") for i in range(len(fields))],
     )
     joined = frame.join(bounds, list(keys))
-    idx = []
+    below, idx = [], []
     for i, f in enumerate(fields):
         v = _sql_value(f)
         # the lambda variable must not shadow a field name
         coarse = f"size(filter(__c{i}, __bound -> __bound < {v}))"
         fine = f"size(filter(slice(__q{i}, {coarse} * {step} + 1, {step - 1}), __bound -> __bound < {v}))" if step > 1 else "0"
-        idx.append(F.expr(f"{coarse} * {step} + {fine} AS `__b_{f}`"))
-    return joined.select(*[col(c) for c in frame.columns], *idx)
-
-
-def approx_kendall_matrix_long(frame: DataFrame, fields: Sequence[str], keys: Sequence[str], blocks: int = 256) -> DataFrame:
-    """Approximate Kendall tau-b per (key, field pair) from grids of quantile-block counts.
-
-    Pairs of rows in different blocks on both sides are counted exactly from
-    the grid of cell counts; pairs sharing a block on one side only are left
-    out, which bounds the error by the share of such pairs (about 2 / blocks
-    of all pairs).  Tie corrections are exact.
+        below.append(F.expr(f"{coarse} * {step} + {fine} AS __n{i}"))
+        common = f"coalesce(get(__q{i}, __n{i}) = {v} AND get(__q{i}, __n{i} + 1) = {v}, false)"
+        idx.append(F.expr(f"2 * __n{i} + int({common}) AS `__b_{f}`"))
+    return joined.select("*", *below).select(*[col(c) for c in frame.columns], *idx)
+
+
+def blocked_kendall_matrix_long(
+    frame: DataFrame, fields: Sequence[str], keys: Sequence[str], blocks: int = 256, inside: bool = True
+) -> DataFrame:
+    """Kendall tau-b per (key, field pair), counted between and inside value blocks.
+
+    A pair of rows in different blocks on both sides is counted from the grid
+    of cell counts.  With ``inside``, pairs that share a block of x are counted
+    among the rows of that block, and those that share only a block of y among
+    the rows of that one, where the block of x stands for x.  The result is
+    then exact, and no task holds more than about ``2 / blocks`` of a key's
+    rows.  Without it such pairs are left out, at most about one in ``blocks``
+    untied pairs per side.  Tie corrections are exact either way.
     """
     blocked = block_index(frame, fields, keys, blocks)
     vals = [_sql_value(f) for f in fields]
@@ -323,28 +329,53 @@ def approx_kendall_matrix_long(frame: DataFrame, fields: Sequence[str], keys: Se
     )
     schema = T.StructType([*[long.schema[k] for k in gk], T.StructField("_s", T.DoubleType())])
 
-    def grid_s(pdf: pd.DataFrame) -> pd.DataFrame:
-        cell = pdf["bx"].to_numpy(dtype=np.int64) * blocks + pdf["by"].to_numpy(dtype=np.int64)
-        g = np.bincount(cell, weights=pdf["c"].to_numpy(dtype=float), minlength=blocks * blocks).reshape(blocks, blocks)
-        # cum[i, j] = rows with bx < i and by < j
-        cum = np.zeros((blocks + 1, blocks + 1))
-        cum[1:, 1:] = g.cumsum(0).cumsum(1)
-        conc = (g * cum[:-1, :-1]).sum()
-        rows_lt_x = cum[:-1, -1][:, None]
-        disc = (g * (rows_lt_x - cum[:-1, 1:])).sum()
-        row = {k: [pdf[k].iloc[0]] for k in gk}
-        row["_s"] = [conc - disc]
-        return pd.DataFrame(row)
+    def scored(pdf: pd.DataFrame, score: float) -> pd.DataFrame:
+        return pd.DataFrame({**{k: [pdf[k].iloc[0]] for k in gk}, "_s": [float(score)]})
 
-    s = cells.groupBy(*gk).applyInPandas(grid_s, schema)
+    def between(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows, i = np.unique(pdf["bx"].to_numpy(), return_inverse=True)
+        columns, j = np.unique(pdf["by"].to_numpy(), return_inverse=True)
+        g = np.zeros((len(rows), len(columns)))
+        g[i, j] = pdf["c"].to_numpy(dtype=float)
+        # cum[i, j] = rows in the first i blocks of x and the first j blocks of y
+        cum = np.zeros((len(rows) + 1, len(columns) + 1))
+        cum[1:, 1:] = g.cumsum(0).cumsum(1)
+        concordant = (g * cum[:-1, :-1]).sum()
+        discordant = (g * (cum[:-1, -1][:, None] - cum[:-1, 1:])).sum()
+        return scored(pdf, concordant - discordant)
+
+    def within(pdf: pd.DataFrame) -> pd.DataFrame:
+        return scored(pdf, _untied_score(pdf["u"].to_numpy(dtype=float), pdf["v"].to_numpy(dtype=float))[0])
+
+    s = cells.groupBy(*gk).applyInPandas(between, schema)
+    if inside:
+        sides = "inline(array(named_struct('side', 0, 'block', bx, 'u', x, 'v', y), named_struct('side', 1, 'block', by, 'u', double(bx), 'v', y)))"
+        # an odd block holds a single value, so all its pairs are tied
+        shared = long.select(*gk, F.expr(sides)).where("block % 2 = 0")
+        s = s.union(shared.groupBy(*gk, "side", "block").applyInPandas(within, schema)).groupBy(*gk).agg(F.sum("_s").alias("_s"))
     out = s.join(ties_x, gk).join(ties_y, gk)
     n0 = F.col("_n") * (F.col("_n") - 1) / 2
-    den = F.sqrt((n0 - F.col("_tx")) * (n0 - F.col("_ty")))
+    den = F.sqrt(n0 - F.col("_tx")) * F.sqrt(n0 - F.col("_ty"))
     ok = (F.col("_n") >= 2) & (n0 > F.col("_tx")) & (n0 > F.col("_ty"))
     tau = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(F.col("_s"), den)))
     return out.select(*gk, F.when(ok, tau).alias("correlation"))
 
 
+def kendall_matrix_long(frame: DataFrame, fields: Sequence[str], keys: Sequence[str], task_rows: int = 1 << 20) -> DataFrame:
+    """Exact Kendall tau-b per (key, field pair).
+
+    A key with up to ``task_rows`` rows is counted in one task per field pair,
+    a longer one between and inside value blocks.
+    """
+    gk = [*keys, "field_a", "field_b"]
+    sizes = frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+    if sizes.where(F.col("__rows") > task_rows).isEmpty():
+        return kendall_long(pair_long(frame, fields, keys), gk)
+    sized = frame.join(sizes, list(keys))
+    short, long = (sized.where(c).drop("__rows") for c in (F.col("__rows") <= task_rows, F.col("__rows") > task_rows))
+    return kendall_long(pair_long(short, fields, keys), gk).union(blocked_kendall_matrix_long(long, fields, keys))
+
+
 def correlate_long(long: DataFrame, keys: Sequence[str], method: str = "pearson") -> DataFrame:
     m = method.strip().lower()
     if m == "pearson":
@@ -371,7 +402,9 @@ def correlation_matrix(frame: DataFrame, fields: Sequence[str], method: str = "p
         grid = frame.select(*keys).distinct().select(*keys, F.expr(f"inline(array({names}))"))
         return grid.join(square, gk, "left")
     if m == "approx_kendall":
-        upper = approx_kendall_matrix_long(frame, fields, keys)
+        upper = blocked_kendall_matrix_long(frame, fields, keys, inside=False)
+    elif m == "kendall":
+        upper = kendall_matrix_long(frame, fields, keys)
     else:
         upper = correlate_long(pair_long(frame, fields, keys), gk, method)
     upper = upper.withColumn("correlation", diag_fix)

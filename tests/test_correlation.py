@@ -120,6 +120,36 @@ def test_approx_kendall_on_long_series(spark):
     assert got[("a", "b")] == got[("b", "a")]
 
 
+@pytest.mark.parametrize("share", [0.001, 0.003, 0.01])
+def test_approx_kendall_keeps_rare_values(spark, share):
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=8000)
+    rare = (x > np.quantile(x, share)).astype(float)  # almost always 1
+    tail = np.where(x < np.quantile(x, share), x, 0.0)
+    frame = spark.createDataFrame([("e", *map(float, r)) for r in zip(x, rare, tail)], "experiment_id string, a double, b double, c double")
+    got = {(r["field_a"], r["field_b"]): r["correlation"] for r in cr.correlation_matrix(frame, ["a", "b", "c"], "approx_kendall").collect()}
+    for pair, u, v in ((("a", "b"), x, rare), (("a", "c"), x, tail), (("b", "c"), rare, tail)):
+        assert abs(got[pair] - cr.kendall_tau_b(u, v)) <= 0.02
+
+
+def test_kendall_by_blocks_is_exact(spark):
+    rng = np.random.default_rng(13)
+    n = 1500
+    columns = {"a": rng.normal(size=n), "b": rng.integers(0, 3, n), "c": np.where(rng.random(n) < 0.7, 0.0, rng.normal(size=n))}
+    columns["d"] = columns["a"] + columns["c"]
+    rows = [("long", *(float(v[i]) if (i + k) % 9 else None for k, v in enumerate(columns.values()))) for i in range(n)]
+    rows += [("short", 1.0, 2.0, None, 4.0), ("short", 2.0, 1.0, None, 4.0)]
+    frame = spark.createDataFrame(rows, "experiment_id string, a double, b double, c double, d double")
+    whole, blocks = (
+        {tuple(r)[:3]: r["correlation"] for r in result.collect()}
+        for result in (
+            cr.kendall_matrix_long(frame, list(columns), ["experiment_id"]),
+            cr.kendall_matrix_long(frame, list(columns), ["experiment_id"], task_rows=100),
+        )
+    )
+    assert len(whole) == 10 + 6 and blocks == pytest.approx(whole, abs=1e-12)
+
+
 def test_prune_drops_fields_without_defined_pairs(spark):
     rng = np.random.default_rng(5)
     frame = _frame(spark, rng)
