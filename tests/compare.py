@@ -62,6 +62,8 @@ def _key(row, digits=6):
     for v in row:
         if v is None:
             out.append((0, ""))
+        elif isinstance(v, float) and 1e17 < v < 1e19:  # times in nanoseconds differ in late digits only
+            out.append((1, repr(v)))
         elif isinstance(v, float):
             out.append((1, f"{v:.{digits}g}"))
         else:

@@ -7,6 +7,7 @@ import pytest
 from kpilens.plans import (
     catalog_jobs,
     correlation_jobs,
+    diagnosis_jobs,
     export_jobs,
     frames,
     iteration_jobs,
@@ -52,6 +53,7 @@ JOBS = {
     "iteration_timeline": iteration_jobs.iteration_timeline,
     "syslog_errors_per_iteration": iteration_jobs.syslog_errors_per_iteration,
     "ping_loss_and_jitter": iteration_jobs.ping_loss_and_jitter,
+    "ping_outages": diagnosis_jobs.ping_outages,
     "filter_experiment": point_jobs.filter_experiment,
     "filter_experiment_regex": point_jobs.filter_experiment_regex,
     "select_fields": point_jobs.select_fields,
