@@ -94,22 +94,24 @@ def mix_documents(docs: DataFrame, weigh=tempered_weights, max_epochs: float = M
     """The mixed corpus: documents repeated for every epoch taken, the last one of a source cut to fit.
 
     Keeps the columns of ``docs``; ``n_chars`` follows the text where it is cut.
-    Documents without words stay once.
+    Documents without words stay once; rows that share an id are taken as often as the largest of them.
     """
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     plan = mix_plan(sizes, weigh, max_epochs).groupBy("doc_id").agg(
         F.max("size").alias("_size"), F.max("taken").alias("_taken")
     )
-    joined = docs.join(plan.withColumnRenamed("doc_id", "_doc"), F.col("doc_id").eqNullSafe(F.col("_doc")))
+    # the row stays whole in one column, so that no column of ``docs`` can clash with those of the plan
+    whole, text = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")), F.col("row.text")
+    joined = whole.join(plan, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
     copies = F.when(F.col("_size") > 0, F.ceil(F.col("_taken") / F.col("_size"))).otherwise(1).cast("int")
     rows = joined.withColumn("_copies", copies).where("_copies > 0")
     rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     part = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
-    rows = rows.withColumn("_text", F.when(part < F.col("_size"), first_words(F.col("text"), part)).otherwise(F.col("text")))
+    rows = rows.withColumn("_text", F.when(part < F.col("_size"), first_words(text, part)).otherwise(text))
     out = {"text": F.col("_text")}
     if "n_chars" in docs.columns:
-        out["n_chars"] = F.when(part < F.col("_size"), F.char_length("_text").cast("long")).otherwise(F.col("n_chars"))
-    return rows.select(*(out[c].alias(c) if c in out else F.col(c) for c in docs.columns))
+        out["n_chars"] = F.when(part < F.col("_size"), F.char_length("_text").cast("long")).otherwise(F.col("row.n_chars"))
+    return rows.select(*(out.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:

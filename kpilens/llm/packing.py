@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kpilens.llm.ordering import running_total
 from kpilens.llm.tables import documents, stored
+from kpilens.llm.textkernel import slices
 from kpilens.llm.tokens import TokenCounter, tokenizer_file
 
 CONTEXT = 2048
@@ -70,15 +71,22 @@ def pack(sizes: DataFrame, context: int = CONTEXT, buckets: int = BUCKETS, batch
     ).select(
         "doc_id", "piece", (F.col("piece") * context).alias("start"), F.least(F.lit(context), F.col("_n") - F.col("piece") * context).cast("int").alias("length")
     )
-    pieces = stored(pieces, "pieces")
+    return place_pieces(stored(pieces, "pieces"), "doc_id", buckets, batch_tokens, seed)
+
+
+def place_pieces(pieces: DataFrame, row: str, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS, seed: int = 29) -> DataFrame:
+    """``pieces`` with ``padded_length``, ``batch`` and ``slot``, in an order drawn from ``row`` and ``piece``.
+
+    ``pieces`` is a stored table with ``length``, in which ``row`` and ``piece`` name a piece.
+    """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     ends = bucket_lengths(counts, buckets) or [0]
     padded = F.element_at(F.filter(F.lit(ends), lambda e: e >= F.col("length")), 1)
-    keyed = pieces.withColumns({"padded_length": padded, "_key": F.xxhash64("doc_id", "piece", F.lit(seed)), "_one": F.lit(1)})
-    placed = running_total(keyed, ["padded_length"], ["_key", "doc_id", "piece"], "_one", "_place", "bucket-order")
+    keyed = pieces.withColumns({"padded_length": padded, "_key": F.xxhash64(row, "piece", F.lit(seed)), "_one": F.lit(1)})
+    placed = running_total(keyed, ["padded_length"], ["_key", row, "piece"], "_one", "_place", "bucket-order")
     rows = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.greatest(F.col("padded_length"), F.lit(1)))).cast("long")
     return placed.select(
-        "doc_id", "piece", "start", "length", "padded_length",
+        *pieces.columns, "padded_length",
         F.floor(F.col("_place") / rows).cast("long").alias("batch"), (F.col("_place") % rows).cast("int").alias("slot"),
     )
 
@@ -96,11 +104,39 @@ def token_counts(docs: DataFrame, folder: str | None = None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long")
 
 
+def token_pieces(docs: DataFrame, context: int = CONTEXT, folder: str | None = None) -> DataFrame:
+    """Token ids of every text, cut into pieces of at most ``context``.
+
+    ``row`` numbers the rows of ``docs``, so that pieces of repeated documents can be
+    told apart.  A text without tokens, or null, has one empty piece.
+    """
+    files = [tokenizer_file(f"byte_bpe_50k.{kind}", folder) for kind in ("json", "tiktoken")]
+    names = ["row", "doc_id", "piece", "start", "length", "tokens"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = TokenCounter(*files)
+        for batch in batches:
+            for first, last in slices(batch.column(2)):
+                part = batch.slice(first, last - first)
+                ids = [counter.ids(text or "") for text in part.column(2).to_pylist()]
+                sizes = np.array([len(i) for i in ids], np.int64)
+                pieces = np.maximum(-(-sizes // context), 1)
+                owner = np.repeat(np.arange(len(ids)), pieces)
+                piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                length = np.minimum(sizes[owner] - piece * context, context).astype(np.int32)
+                ends = pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32())
+                tokens = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids).astype(np.int32)))
+                yield pa.record_batch([part.column(0).take(owner), part.column(1).take(owner), piece, piece * context, length, tokens], names)
+
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    return numbered.mapInArrow(cut, f"row long, doc_id {dict(docs.dtypes)['doc_id']}, piece long, start long, length int, tokens array<int>")
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Batches for the tokens of every document of ``docs``."""
-    return pack(token_counts(docs))
+    """Batches with the token ids of every document of ``docs``, repeated ones in places of their own."""
+    return place_pieces(stored(token_pieces(docs), "pieces"), "row")
 
 
 def pack_length_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Length buckets and token-budget batches for all stored documents, a row per piece of a document."""
-    return pack_documents(documents(spark, root))
+    return pack(token_counts(documents(spark, root)))

@@ -85,7 +85,7 @@ class TextEncoder:
 
 
 class TokenCounter:
-    """Number of ids that ``TextEncoder`` gives a text, at about half its cost.
+    """The ids that ``TextEncoder`` gives a text, or their number, at about half its cost.
 
     ``ranks`` is the rank file of the byte-level BPE in the tokenizer file ``path``.
     """
@@ -101,11 +101,14 @@ class TokenCounter:
     def whole(self) -> TextEncoder:
         return TextEncoder(self.path)
 
-    def __call__(self, text: str) -> int:
+    def ids(self, text: str) -> np.ndarray:
         try:
-            return len(self.model.encode_to_numpy(text, allowed_special="all"))
+            return self.model.encode_to_numpy(text, allowed_special="all")
         except ValueError:  # white space too long for the split pattern's stack
-            return len(self.whole(text)) // 4
+            return np.frombuffer(self.whole(text), "<u4")
+
+    def __call__(self, text: str) -> int:
+        return len(self.ids(text))
 
 
 class PieceEncoder:
