@@ -24,8 +24,6 @@ UNKNOWN = "und"
 #: Documents learned from, at most, per language.
 SAMPLE_ROWS = 3000
 SWITCH_PENALTY = 12.0
-#: Words labelled in one go; a longer text is labelled in stretches of this size.
-STRETCH = 1024
 _WORD_SLOTS, _END_SLOTS = 1 << 16, 1 << 13
 
 #: Lower-case letters for A-Z, and a space for all other ASCII characters.
@@ -35,8 +33,8 @@ _LETTER[65:91] = _LETTER[97:123] = np.arange(97, 123)
 
 #: First bytes (in UTF-8) from which a new range of scripts starts: Latin, Greek, Cyrillic, Armenian and
 #: Hebrew, Arabic and its neighbours, Indic and South-East Asian, Georgian and others, symbols, East Asian, rare ones.
-_SCRIPT_STARTS = (0x00, 0xCD, 0xD0, 0xD4, 0xD8, 0xE0, 0xE1, 0xE2, 0xE3, 0xEE)
-_SCRIPT = np.searchsorted(_SCRIPT_STARTS, np.arange(256), "right") - 1
+SCRIPT_STARTS = (0x00, 0xCD, 0xD0, 0xD4, 0xD8, 0xE0, 0xE1, 0xE2, 0xE3, 0xEE)
+SCRIPT = np.searchsorted(SCRIPT_STARTS, np.arange(256), "right") - 1
 
 
 class _Scan:
@@ -52,7 +50,7 @@ class _Scan:
         for i in (1, 2, 3):
             end = end * 257 + np.where(words.end - i >= words.start, data[np.maximum(words.end - i, 0)], 0)
         self.end = end * 2654435761 % (1 << 32) % _END_SLOTS
-        self.script = _SCRIPT[data[words.start]]
+        self.script = SCRIPT[data[words.start]]
 
 
 @dataclass(frozen=True)
@@ -80,18 +78,14 @@ class LanguageModel:
         """Index of the language of every word."""
         score = self.word[scan.slot] + self.end[scan.end]
         score[~self.allowed[scan.script]] -= 50
-        first = np.cumsum(scan.count) - scan.count
-        parts = -(-scan.count // STRETCH)
-        part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        start = np.repeat(first, parts) + part * STRETCH
-        length = np.minimum(np.repeat(scan.count, parts) - part * STRETCH, STRETCH)
-        order = np.argsort(-length, kind="stable")
-        start, length = start[order], length[order]
+        # word by word through all texts at once, the longest text first
+        order = np.argsort(-scan.count, kind="stable")[: np.count_nonzero(scan.count)]
+        start, length = (np.cumsum(scan.count) - scan.count)[order], scan.count[order]
         steps = int(length.max(initial=0))
         active = [int(np.searchsorted(-length, -t, "left")) for t in range(steps + 1)]
-        source = np.zeros(len(score), np.int8)
+        source = np.zeros(len(score), np.int32)
         stays = np.ones(score.shape, bool)
-        last = np.zeros(len(start), np.int8)
+        last = np.zeros(len(start), np.int32)
         best = score[start]
         for t in range(1, steps + 1):
             n = active[t]
@@ -104,7 +98,7 @@ class LanguageModel:
             switched = best.max(1, keepdims=True) - SWITCH_PENALTY
             stays[at] = best >= switched
             best = np.maximum(best, switched) + score[at]
-        label = np.zeros(len(score), np.int8)
+        label = np.zeros(len(score), np.int32)
         state = last.copy()
         for t in range(steps - 1, -1, -1):
             n = active[t]
@@ -130,7 +124,7 @@ def learn_languages(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}
-        size = _WORD_SLOTS + _END_SLOTS + len(_SCRIPT_STARTS)
+        size = _WORD_SLOTS + _END_SLOTS + len(SCRIPT_STARTS)
         for batch in batches:
             for first, last in slices(batch.column(0)):
                 scan = _Scan(batch.column(0).slice(first, last - first))
@@ -145,7 +139,7 @@ def learn_languages(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
     counts: dict[str, np.ndarray] = {}
     for row in stored(sample, "language-sample").coalesce(8).mapInArrow(count, "lang string, counts binary").toLocalIterator():
         counts[row["lang"]] = counts.get(row["lang"], 0) + np.frombuffer(row["counts"], "<u4").astype(np.int64)
-    return LanguageModel.from_counts(counts or {UNKNOWN: np.zeros(_WORD_SLOTS + _END_SLOTS + len(_SCRIPT_STARTS))})
+    return LanguageModel.from_counts(counts or {UNKNOWN: np.zeros(_WORD_SLOTS + _END_SLOTS + len(SCRIPT_STARTS))})
 
 
 _FIELDS = "doc_id long, lang_pred string, score double, spans array<struct<lang:string,n_words:long>>"
@@ -159,8 +153,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)
+        size = (64 << 20) // max(8, len(model.languages))  # a word has a score per language
         for batch in batches:
-            for first, last in slices(batch.column(1), 8 << 20):
+            for first, last in slices(batch.column(1), size):
                 part = batch.slice(first, last - first)
                 scan = _Scan(part.column(1))
                 label, n = model.label(scan), len(part)

@@ -17,11 +17,12 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpilens.llm.tables import crc_fold, documents, read_table, stored
@@ -31,8 +32,6 @@ from kpilens.llm.textkernel import Words, slices, text_bytes
 SAMPLE_ROWS = (12_000, 4000)
 #: Least likelihood ratio statistic of a term; chance reaches it less than once in a million terms.
 EVIDENCE = 25.0
-#: Most terms in a lexicon.
-MOST_TERMS = 5000
 SHORTEST, LONGEST = 4, 8
 #: Harmless phrases that contain words of abuse.
 EXCEPTIONS = ("trash can", "trash bag", "trash bin", "clown fish", "circus clown", "idiot proof")
@@ -82,14 +81,18 @@ class Lexicon:
 def _matched(text: str, automaton: ahocorasick.Automaton) -> tuple[float, int]:
     """Weight of all terms outside exception phrases, and the number of words."""
     plain = folded(text)
+    words = len(plain.split())
     if not len(automaton):
-        return 0.0, len(plain.split())
-    hits = [(end - size, weight) for end, (weight, size) in automaton.iter(plain)]
-    if not hits:
-        return 0.0, plain.count(" ")
-    harmless = [(end - size, end) for end, (weight, size) in automaton.iter(plain) if weight == 0.0]
-    total = sum(w for at, w in hits if w and not any(a <= at < b for a, b in harmless))
-    return total, len(plain.split())
+        return 0.0, words
+    found = [(end - size, end, weight) for end, (weight, size) in automaton.iter(plain)]
+    found.sort()
+    total, harmless = 0.0, -1  # how far the exception phrases met so far reach
+    for at, phrases in groupby(found, lambda hit: hit[0]):
+        hits = list(phrases)
+        harmless = max([harmless, *(end for _, end, weight in hits if weight == 0.0)])
+        if at >= harmless:
+            total += sum(weight for _, _, weight in hits)
+    return total, words
 
 
 def _features(weight: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -125,25 +128,20 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _evidence(with_toxic: int, toxic: int, with_clean: int, clean: int) -> float:
-    """Likelihood ratio statistic (G) of a term being equally common in toxic and clean texts."""
-    rate = (with_toxic + with_clean) / (toxic + clean)
+def _evidence(toxic: int, clean: int) -> Column:
+    """Likelihood ratio statistic (G) of a term being equally common in ``toxic`` and ``clean`` texts."""
+    rate = (F.col("toxic") + F.col("clean")) / (toxic + clean)
 
-    def part(n: int, of: int) -> float:
-        return sum(k * math.log(k / (of * r)) for k, r in ((n, rate), (of - n, 1 - rate)) if k)
+    def part(n: Column, expected: Column) -> Column:
+        return F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
 
-    return 2 * (part(with_toxic, toxic) + part(with_clean, clean))
+    sides = ((F.col("toxic"), toxic), (F.col("clean"), clean))
+    return 2 * sum(part(n, of * rate) + part(of - n, of * (1 - rate)) for n, of in sides)
 
 
-def _chosen_terms(rows: list, toxic: int, clean: int) -> dict[str, float]:
-    """Log odds of the terms that clearly mark toxic texts; no term begins with another one."""
-    out: dict[str, float] = {}
-    for row in sorted(rows, key=lambda r: (len(r["term"]), r["term"])):
-        odds = (row["toxic"] / toxic) / ((row["clean"] + 1) / clean)
-        known = any(row["term"][:n] in out for n in range(SHORTEST, len(row["term"])))
-        if odds >= 6 and not known and _evidence(row["toxic"], toxic, row["clean"], clean) >= EVIDENCE:
-            out[row["term"]] = math.log(odds)
-    return out
+def _shortest_terms(odds: dict[str, float]) -> dict[str, float]:
+    """Log odds of the terms that begin with no other one."""
+    return {t: math.log(o) for t, o in odds.items() if not any(t[:n] in odds for n in range(SHORTEST, len(t)))}
 
 
 def _fitted_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float, float]:
@@ -175,8 +173,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: tuple[int, int] = SA
     counts = sample.mapInArrow(_term_counts, "term string, n long, label int").groupBy("term").agg(
         F.sum(F.expr("if(label = 1, n, 0)")).alias("toxic"), F.sum(F.expr("if(label = 0, n, 0)")).alias("clean")
     )
-    best = counts.where((F.col("toxic") > 2) & (F.col("toxic") * sizes[0] > 5 * F.col("clean") * sizes[1])).orderBy(F.desc("toxic"), "term")
-    weights = _chosen_terms(best.limit(MOST_TERMS).collect(), sizes[1], sizes[0])
+    odds = (F.col("toxic") / sizes[1]) / ((F.col("clean") + 1) / sizes[0])
+    marks = counts.where((F.col("toxic") > 2) & (odds >= 6) & (_evidence(sizes[1], sizes[0]) >= EVIDENCE))
+    weights = _shortest_terms({r["term"]: r["odds"] for r in marks.select("term", odds.alias("odds")).toLocalIterator()})
     lexicon = Lexicon(weights, exceptions)
     seen = np.array([(r["weight"], r["words"], r["label"]) for r in _weighed(sample, lexicon, ["label"]).collect()], float)
     every = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from kpilens.llm import language, minhash, mixing, packing, quality, secrets, simhash, substrings, tokenfiles, toxicity
 from kpilens.llm.components import components
+from kpilens.llm.tables import stored
 from kpilens.llm.tokens import TokenCounter, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -208,6 +209,28 @@ def test_packing_keeps_every_token(docs, texts):
     assert len({(r["padded_length"], r["batch"], r["slot"]) for r in rows}) == len(rows)
 
 
+def test_packed_tokens_give_back_the_mixed_texts(docs):
+    mixed = stored(mixing.mix_documents(docs), "mixed")
+    rows = packing.pack_documents(mixed).collect()
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokens = {}
+    for r in sorted(rows, key=lambda r: (r["row"], r["piece"])):
+        assert len(r["tokens"]) == r["length"] and r["start"] == len(tokens.setdefault((r["row"], r["doc_id"]), []))
+        tokens[r["row"], r["doc_id"]] += r["tokens"]
+    texts = sorted((doc_id, tokenizer.decode(ids, skip_special_tokens=False)) for (_, doc_id), ids in tokens.items())
+    assert texts == sorted((r["doc_id"], r["text"] or "") for r in mixed.collect())
+
+
+def test_copies_are_packed_apart(spark):
+    copies = spark.range(1000).select(F.lit(7).cast("long").alias("doc_id"), F.lit("a b c").alias("text"))
+    other = spark.range(1000).select((F.col("id") + 8).alias("doc_id"), F.lit("d e f").alias("text"))
+    rows = packing.place_pieces(stored(packing.token_pieces(copies.union(other)), "pieces"), "row", batch_tokens=300).collect()
+    batches = {}
+    for r in rows:
+        batches.setdefault(r["batch"], []).append(r["doc_id"] == 7)
+    assert len(batches) == 20 and all(20 < sum(b) < 80 for b in batches.values())
+
+
 def test_token_counts_of_unusual_texts():
     files = [tokenizer_file(f"byte_bpe_50k.{kind}") for kind in ("json", "tiktoken")]
     counter, tokenizer = TokenCounter(*files), Tokenizer.from_file(files[0])
@@ -255,6 +278,33 @@ def test_languages_and_spans(spark):
     assert got[2]["lang_pred"] == got[3]["lang_pred"] == "und"
 
 
+def test_one_borrowed_word_never_splits_a_long_text(spark):
+    rng = random.Random(7)
+    lists = {f"l{k:03}": [_words(rng, 1) + chr(0x100 + k) for _ in range(5)] for k in range(200)}
+    rows = [(i, " ".join(rng.choices(words, k=30)), lang) for i, (lang, words) in enumerate(list(lists.items()) * 3)]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    words = rng.choices(lists["l199"], k=5000)
+    words[1024] = words[2500] = lists["l000"][0]
+    got = language.identify_languages(spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string"), model).first()
+    assert [tuple(s) for s in got["spans"]] == [("l199", 5000)]
+
+
+def test_lexicon_learns_what_marks_toxic_texts(spark):
+    rng = random.Random(8)
+    rows = [(i, _words(rng, 30) + (" blorging" if i % 4 == 0 else " friendly"), int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert "blor" in lexicon.weights and not any(t.startswith("frie") for t in lexicon.weights)
+    kept = toxicity.drop_toxic(table, table.select("doc_id", "toxic")).collect()
+    assert {r["doc_id"] for r in kept} == {i for i, _, toxic in rows if not toxic}
+
+
+def test_many_exception_phrases_take_linear_time():
+    automaton = toxicity.Lexicon({"trash": 5.0}).automaton()
+    text = "trash can " * 100_000
+    assert toxicity._matched(text + "trash", automaton) == (5.0, 200_001)
+
+
 def test_toxicity_folds_disguises_and_spares_phrases(spark):
     lexicon = toxicity.Lexicon({"blorg": 5.0, "trash": 5.0})
     rows = [(1, "you Bl0rg"), (2, "you blоrg"), (3, "the trash can is full"), (4, None), (5, "")]
@@ -277,6 +327,15 @@ def test_few_words_of_many_tokens_are_judged(spark):
     assert {r["doc_id"] for r in quality.judge(measured, "lang").collect() if not r["kept"]} == {41}
 
 
+def test_small_languages_are_judged_by_their_script(spark):
+    rng = random.Random(12)
+    common = "the of and to in is that it was for on are with as his they at be this from have or by one had not but what all were".split()
+    junk = "\n".join("".join(rng.choices("abcXYZ0189+/", k=64)) for _ in range(25))
+    rows = [(i, " ".join(rng.choices(common, k=200)), "en") for i in range(150)] + [(150, junk, "xx"), (151, " ".join(rng.choices(common, k=200)), "yy")]
+    measured = quality.measure(spark.createDataFrame(rows, "doc_id long, text string, lang string"), tokenizer_file("piece_bpe_32k.model"), ["doc_id", "lang"])
+    assert {r["doc_id"] for r in quality.judge(measured, "lang").collect() if not r["kept"]} == {150}
+
+
 def test_empty_tables(nothing):
     assert minhash.near_duplicates(nothing).count() == 0
     assert substrings.removed_repeats(nothing).count() == 0
