@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 from kpilens.functions.columns import NS_PER_SECOND, nan_to_null, q, with_experiment_id
 from kpilens.operators.nearest import match_nearest
 from kpilens.operators.shifts import find_level_shifts
-from kpilens.plans.frames import build_experiment_frames
+from kpilens.plans.frames import build_experiment_frames, reusable
 from kpilens.plans.iteration_jobs import ERRORS
 from kpilens.plans.metadata_jobs import current_executions
 from kpilens.sources.tables import (
@@ -48,7 +48,7 @@ def match_nearest_points(spark: SparkSession, root: str) -> DataFrame:
 
 def level_shifts(spark: SparkSession, root: str) -> DataFrame:
     """When each KPI's level changed most in each run, to spot handovers, throttling or a setup changed midway."""
-    return find_level_shifts(build_experiment_frames(spark, root), ALL_FIELDS)
+    return find_level_shifts(reusable(build_experiment_frames(spark, root)), ALL_FIELDS)
 
 
 def ping_outages(spark: SparkSession, root: str) -> DataFrame:
