@@ -161,7 +161,8 @@ def within_radius(queries: DataFrame, corpus: DataFrame, radius: int = RADIUS) -
 
     high = F.col("query_high").bitwiseXOR(F.col("match_high"))
     low = F.col("query_low").bitwiseXOR(F.col("match_low"))
-    near = table(queries, "query", True).join(table(corpus, "match", False), "_key").where(F.bit_count(high) + F.bit_count(low) <= radius)
+    # a query has more than a hundred keys, which size estimates leave out: broadcast, they could fill the driver
+    near = table(queries, "query", True).join(table(corpus, "match", False).hint("merge"), "_key").where(F.bit_count(high) + F.bit_count(low) <= radius)
     first = F.lit(True)
     for i, (start, end) in enumerate(blocks[:-1]):
         first &= (F.shiftright("_key", 32) <= i) | (F.bit_count(_block(high, low, start, end)) > 1)

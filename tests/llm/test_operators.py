@@ -259,6 +259,12 @@ def test_radius_search_matches_all_pairs(spark):
         assert len(got) == len(want) and set(got) == want
 
 
+def test_radius_search_broadcasts_neither_side(spark):
+    table = stored(spark.createDataFrame([(f"{i:032x}",) for i in range(5)], "fingerprint string"), "few-fingerprints")
+    plan = simhash.within_radius(table, table)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_changed_word_stays_within_the_radius():
     rng = random.Random(10)
     texts = [_words(rng, 300).split() for _ in range(100)]
