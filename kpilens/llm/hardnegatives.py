@@ -138,13 +138,22 @@ def _search_blocks(same: bool, k: int):
     return search
 
 
+def _paired(blocks: DataFrame, anchors: DataFrame, n_blocks: int, n_groups: int) -> DataFrame:
+    """Every block of vectors beside every group of anchors.
+
+    Written blocks take a fraction of their size in memory, and copies for each
+    partner are not in the estimate at all, so neither side may be broadcast.
+    """
+    left = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
+    right = anchors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    return left.join(right.hint("merge"), ["block", "group"])
+
+
 def _best(blocks: DataFrame, anchors: DataFrame, counts: tuple[int, int], same: bool, k: int) -> DataFrame:
     """The ``k`` best rows of all blocks for every window of every anchor, with their ``rank``."""
     n_blocks, n_groups = counts
-    left = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
-    right = anchors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
     # a pair of blocks is little data but much work, so the pairs are dealt out evenly by number
-    pairs = left.join(right, ["block", "group"]).repartition(min(n_blocks * n_groups, 20_000))
+    pairs = _paired(blocks, anchors, n_blocks, n_groups).repartition(min(n_blocks * n_groups, 20_000))
     found = stored(pairs.select("rows", "anchors").mapInArrow(_search_blocks(same, k), _FOUND), "block-results")
     order = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

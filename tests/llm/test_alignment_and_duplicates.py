@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kpilens.llm import alignment, exactdups, hardnegatives
+from kpilens.llm.tables import stored
 from kpilens.llm.tokens import _byte_letters, tokenizer_file
 
 DOCS = "doc_id long, text string, keep_id string"
@@ -70,6 +71,14 @@ def test_hard_negatives(spark, spread):
     assert hardnegatives.mine_hard_negatives(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_blocks_of_vectors_are_never_broadcast(spark):
+    blocks = stored(spark.range(3).selectExpr("int(id) AS block", "array(id) AS rows"), "few-blocks")
+    anchors = stored(spark.range(2).selectExpr("int(id) AS group", "array(id) AS anchors"), "few-anchors")
+    pairs = hardnegatives._paired(blocks, anchors, 3, 2)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {(r["block"], r["group"]) for r in pairs.collect()} == {(b, g) for b in range(3) for g in range(2)}
+
+
 def test_boxes_hold_every_inner_product():
     rng = np.random.default_rng(2)
     points, queries = rng.integers(-50, 50, (500, 7)).astype(float), rng.integers(-50, 50, (20, 7)).astype(float)
