@@ -21,7 +21,8 @@ than two complete rows, or a constant side, has no correlation (null).
   pairs of rows in different blocks are counted from a grid of cell counts,
   the others block by block.
 * The approximate Kendall counts from the grid alone, which has at most
-  ``(2 * blocks)^2`` cells whatever the number of rows.
+  ``(2 * blocks)^2`` cells whatever the number of rows.  One task counts all
+  field pairs of a key from the wide rows, unless the key is very long.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -265,6 +267,14 @@ def kendall_long(long: DataFrame, keys: Sequence[str], x: str = "x", y: str = "y
     return long.select(*keys, x, y).groupBy(*keys).applyInPandas(tau, schema)
 
 
+def block_bounds(frame: DataFrame, fields: Sequence[str], keys: Sequence[str], blocks: int = 256, accuracy: int = 5000) -> DataFrame:
+    """The boundaries of each field's value blocks per key, ``__q0``, ``__q1``, ..., from one sketch of bounded size each."""
+    probs = ", ".join(repr(i / blocks) for i in range(1, blocks))
+    return frame.groupBy(*keys).agg(
+        *[F.expr(f"percentile_approx({_sql_value(f)}, array({probs}), {accuracy}) AS __q{i}") for i, f in enumerate(fields)]
+    )
+
+
 def block_index(frame: DataFrame, fields: Sequence[str], keys: Sequence[str], blocks: int = 256, accuracy: int = 5000) -> DataFrame:
     """Add ``__b_<field>``: the value block (0 .. 2 * blocks - 2) of each value within its key, in value order.
 
@@ -276,16 +286,13 @@ def block_index(frame: DataFrame, fields: Sequence[str], keys: Sequence[str], bl
     that to itself, so rare values next to it are not lost in its block.
     """
     step = max(1, int(round(blocks**0.5)))
-    probs = ", ".join(repr(i / blocks) for i in range(1, blocks))
-    bounds = frame.groupBy(*keys).agg(
-        *[F.expr(f"percentile_approx({_sql_value(f)}, array({probs}), {accuracy}) AS __q{i}") for i, f in enumerate(fields)]
-    )
-    bounds = bounds.select(
+    bounds = block_bounds(frame, fields, keys, blocks, accuracy).select(
         *keys,
         *[F.col(f"__q{i}") for i in range(len(fields))],
         *[F.expr(f"filter(__q{i}, (__bound, __k) -> (__k + 1) % {step} = 0) AS __c{i}") for i in range(len(fields))],
     )
-    joined = frame.join(bounds, list(keys))
+    # only few keys are long enough for blocks; broadcasting their bounds leaves the rows of each spread over tasks
+    joined = frame.join(F.broadcast(bounds), list(keys))
     below, idx = [], []
     for i, f in enumerate(fields):
         v = _sql_value(f)
@@ -298,6 +305,82 @@ def block_index(frame: DataFrame, fields: Sequence[str], keys: Sequence[str], bl
     return joined.select("*", *below).select(*[col(c) for c in frame.columns], *idx)
 
 
+def _grid_score(grid: np.ndarray) -> float:
+    """Concordant less discordant pairs of rows that differ in both blocks, from the number of rows per cell."""
+    # cum[i, j] = rows in the first i blocks of x and the first j blocks of y
+    cum = np.zeros((grid.shape[0] + 1, grid.shape[1] + 1))
+    cum[1:, 1:] = grid.cumsum(0).cumsum(1)
+    concordant = (grid * cum[:-1, :-1]).sum()
+    discordant = (grid * (cum[:-1, -1][:, None] - cum[:-1, 1:])).sum()
+    return concordant - discordant
+
+
+def _tied_pairs(frame: DataFrame, fields: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Complete rows ``_n`` of each ordered field pair, and their pairs ``_t`` that are tied in ``field_a``.
+
+    Rows are grouped by one field's value at a time, where they count for every other field at once.
+    """
+    vals = [_sql_value(f) for f in fields]
+    entries = ", ".join(f"named_struct('field_a', {_sql_str(f)}, '__x', {v})" for f, v in zip(fields, vals))
+    present = [F.expr(f"{v} IS NOT NULL AS __p{j}") for j, v in enumerate(vals)]
+    anchored = frame.select(*[col(k) for k in keys], *present, F.expr(f"inline(array({entries}))")).where("__x IS NOT NULL")
+    counts = anchored.groupBy(*keys, "field_a", "__x").agg(*[F.count_if(f"__p{j}").alias(f"__c{j}") for j in range(len(fields))])
+    sums = [F.expr(f"named_struct('field_b', {_sql_str(f)}, '_n', sum(__c{j}), '_t', sum(__c{j} * (__c{j} - 1) / 2)) AS __s{j}") for j, f in enumerate(fields)]
+    names = ", ".join(f"__s{j}" for j in range(len(fields)))
+    return counts.groupBy(*keys, "field_a").agg(*sums).select(*[col(k) for k in keys], "field_a", F.expr(f"inline(array({names}))")).where("_n > 0")
+
+
+def _grid_kendall(frame: DataFrame, fields: Sequence[str], keys: Sequence[str], blocks: int) -> DataFrame:
+    """Kendall tau-b per (key, field pair) between value blocks, with all pairs of a key counted in one task."""
+    pairs = _pairs(fields)
+    schema = T.StructType(
+        [*[frame.schema[k] for k in keys], *[T.StructField(c, T.StringType()) for c in ("field_a", "field_b")], T.StructField("correlation", T.DoubleType())]
+    )
+
+    def tau(rows: pa.Table, bounds: pa.Table) -> pa.Table:
+        known, value, block = [], [], []
+        for i in range(len(fields)):
+            v = rows[f"__v{i}"].to_numpy()
+            cuts = np.array(bounds[f"__q{i}"][0].as_py() or [], float)
+            below, after = np.searchsorted(cuts, v), np.append(cuts, [np.nan, np.nan])
+            own = (after[below] == v) & (after[below + 1] == v)
+            known.append(~np.isnan(v))
+            value.append(np.unique(v, return_inverse=True)[1])
+            block.append(np.unique(2 * below + own, return_inverse=True)[1])
+        found = []
+        for i, j in pairs:
+            both = np.flatnonzero(known[i] & known[j])
+            n = len(both) * (len(both) - 1) // 2
+            tied_x, tied_y = (int((c * (c - 1) // 2).sum()) for c in (np.bincount(value[k][both]) for k in (i, j)))
+            if n in (tied_x, tied_y):
+                found.append(None)
+                continue
+            shape = int(block[i].max()) + 1, int(block[j].max()) + 1
+            grid = np.bincount(block[i][both] * shape[1] + block[j][both], minlength=shape[0] * shape[1]).reshape(shape).astype(float)
+            found.append(max(-1.0, min(1.0, _grid_score(grid) / (np.sqrt(float(n - tied_x)) * np.sqrt(float(n - tied_y))))))
+        named = [pa.array([fields[p[side]] for p in pairs]) for side in (0, 1)]
+        own_keys = [pa.repeat(rows[k][0], len(pairs)) for k in keys]
+        return pa.table([*own_keys, *named, pa.array(found, pa.float64())], names=schema.names)
+
+    values = frame.select(*[col(k) for k in keys], *[F.expr(f"{_sql_value(f)} AS __v{i}") for i, f in enumerate(fields)])
+    bounds = block_bounds(frame, fields, keys, blocks).withColumnsRenamed({k: f"__k{i}" for i, k in enumerate(keys)})
+    return values.groupBy(*keys).cogroup(bounds.groupBy(*[f"__k{i}" for i in range(len(keys))])).applyInArrow(tau, schema)
+
+
+def approx_kendall_matrix_long(frame: DataFrame, fields: Sequence[str], keys: Sequence[str], blocks: int = 256, task_rows: int = 1 << 20) -> DataFrame:
+    """Kendall tau-b per (key, field pair), counted between value blocks only.
+
+    A key with up to ``task_rows`` rows is counted in one task; the cells of a
+    longer one are counted where its rows lie and added up.
+    """
+    sizes = frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+    if sizes.where(F.col("__rows") > task_rows).isEmpty():
+        return _grid_kendall(frame, fields, keys, blocks)
+    sized = frame.join(sizes, list(keys))
+    short, long = (sized.where(c).drop("__rows") for c in (F.col("__rows") <= task_rows, F.col("__rows") > task_rows))
+    return _grid_kendall(short, fields, keys, blocks).union(blocked_kendall_matrix_long(long, fields, keys, blocks, inside=False))
+
+
 def blocked_kendall_matrix_long(
     frame: DataFrame, fields: Sequence[str], keys: Sequence[str], blocks: int = 256, inside: bool = True
 ) -> DataFrame:
@@ -321,12 +404,9 @@ def blocked_kendall_matrix_long(
     long = blocked.select(*[col(k) for k in keys], F.expr(f"inline(array({entries}))")).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     gk = [*keys, "field_a", "field_b"]
     cells = long.groupBy(*gk, "bx", "by").agg(F.count(F.lit(1)).alias("c"))
-    ties_x = long.groupBy(*gk, "x").agg(F.count(F.lit(1)).alias("c")).groupBy(*gk).agg(
-        F.sum(F.col("c") * (F.col("c") - 1) / 2).alias("_tx"), F.sum("c").alias("_n")
-    )
-    ties_y = long.groupBy(*gk, "y").agg(F.count(F.lit(1)).alias("c")).groupBy(*gk).agg(
-        F.sum(F.col("c") * (F.col("c") - 1) / 2).alias("_ty")
-    )
+    ties = _tied_pairs(frame, fields, keys)
+    ties_x = ties.select(*gk, F.col("_t").alias("_tx"), "_n")
+    ties_y = ties.select(*keys, F.col("field_b").alias("field_a"), F.col("field_a").alias("field_b"), F.col("_t").alias("_ty"))
     schema = T.StructType([*[long.schema[k] for k in gk], T.StructField("_s", T.DoubleType())])
 
     def scored(pdf: pd.DataFrame, score: float) -> pd.DataFrame:
@@ -337,12 +417,7 @@ def blocked_kendall_matrix_long(
         columns, j = np.unique(pdf["by"].to_numpy(), return_inverse=True)
         g = np.zeros((len(rows), len(columns)))
         g[i, j] = pdf["c"].to_numpy(dtype=float)
-        # cum[i, j] = rows in the first i blocks of x and the first j blocks of y
-        cum = np.zeros((len(rows) + 1, len(columns) + 1))
-        cum[1:, 1:] = g.cumsum(0).cumsum(1)
-        concordant = (g * cum[:-1, :-1]).sum()
-        discordant = (g * (cum[:-1, -1][:, None] - cum[:-1, 1:])).sum()
-        return scored(pdf, concordant - discordant)
+        return scored(pdf, _grid_score(g))
 
     def within(pdf: pd.DataFrame) -> pd.DataFrame:
         return scored(pdf, _untied_score(pdf["u"].to_numpy(dtype=float), pdf["v"].to_numpy(dtype=float))[0])
@@ -402,7 +477,7 @@ def correlation_matrix(frame: DataFrame, fields: Sequence[str], method: str = "p
         grid = frame.select(*keys).distinct().select(*keys, F.expr(f"inline(array({names}))"))
         return grid.join(square, gk, "left")
     if m == "approx_kendall":
-        upper = blocked_kendall_matrix_long(frame, fields, keys, inside=False)
+        upper = approx_kendall_matrix_long(frame, fields, keys)
     elif m == "kendall":
         upper = kendall_matrix_long(frame, fields, keys)
     else:

@@ -132,6 +132,21 @@ def test_approx_kendall_keeps_rare_values(spark, share):
         assert abs(got[pair] - cr.kendall_tau_b(u, v)) <= 0.02
 
 
+def test_approx_kendall_counts_short_and_long_keys_alike(spark):
+    rng = np.random.default_rng(14)
+    x = rng.normal(size=1200)
+    columns = {"a": x, "b": np.round(x + rng.normal(size=1200)), "c": np.where(rng.random(1200) < 0.8, -0.0, x), "d": np.full(1200, np.nan)}
+    rows = [(f"e{i % 2}", *(float(v[i]) if (i + k) % 7 else None for k, v in enumerate(columns.values()))) for i in range(1100)]
+    rows += [("one", 1.0, 2.0, None, 4.0)]
+    frame = spark.createDataFrame(rows, "experiment_id string, a double, b double, c double, d double")
+    one_task, cells = (
+        {tuple(r)[:3]: r["correlation"] for r in cr.approx_kendall_matrix_long(frame, list(columns), ["experiment_id"], 16, most).collect()}
+        for most in (1000, 100)
+    )
+    assert {k: v for k, v in one_task.items() if v is not None} == pytest.approx({k: v for k, v in cells.items() if v is not None}, abs=1e-12)
+    assert sum(v is not None for v in one_task.values()) == 2 * 6
+
+
 def test_kendall_by_blocks_is_exact(spark):
     rng = np.random.default_rng(13)
     n = 1500
