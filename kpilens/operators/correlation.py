@@ -15,9 +15,9 @@ than two complete rows, or a constant side, has no correlation (null).
 * Spearman ranks each pair's surviving values (average rank for ties) with
   running counts in one window sort per (key, anchor field), then applies
   Pearson to the ranks.
-* Kendall tau-b has no Spark built-in.  Each (key, pair) group is counted in
-  an Arrow-batched pandas function with an O(n log^2 n) vectorised merge
-  count of discordant pairs.  A very long key is cut into value blocks first:
+* Kendall tau-b has no Spark built-in.  Discordant pairs are counted by an
+  O(n log^2 n) vectorised merge count, in one task for all field pairs of a
+  key, or in one task per pair where a key has many rows.  A very long key is cut into value blocks first:
   pairs of rows in different blocks are counted from a grid of cell counts,
   the others block by block.
 * The approximate Kendall counts from the grid alone, which has at most
@@ -330,12 +330,27 @@ def _tied_pairs(frame: DataFrame, fields: Sequence[str], keys: Sequence[str]) ->
     return counts.groupBy(*keys, "field_a").agg(*sums).select(*[col(k) for k in keys], "field_a", F.expr(f"inline(array({names}))")).where("_n > 0")
 
 
+def _plain_values(frame: DataFrame, fields: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """The keys and the fields' values ``__v0``, ``__v1``, ..., null where missing."""
+    return frame.select(*[col(k) for k in keys], *[F.expr(f"{_sql_value(f)} AS __v{i}") for i, f in enumerate(fields)])
+
+
+def _pair_schema(frame: DataFrame, keys: Sequence[str]) -> T.StructType:
+    names = [T.StructField(c, T.StringType()) for c in ("field_a", "field_b")]
+    return T.StructType([*[frame.schema[k] for k in keys], *names, T.StructField("correlation", T.DoubleType())])
+
+
+def _pair_table(rows: pa.Table, keys: Sequence[str], found: Sequence[tuple[str, str, float]], schema: T.StructType) -> pa.Table:
+    """The correlations of field pairs of the key that ``rows`` belong to; NaN becomes null."""
+    named = [pa.array([pair[side] for pair in found], pa.string()) for side in (0, 1)]
+    own_keys = [pa.repeat(rows[k][0], len(found)) for k in keys]
+    return pa.table([*own_keys, *named, pa.array(np.array([r for _, _, r in found], float), from_pandas=True)], names=schema.names)
+
+
 def _grid_kendall(frame: DataFrame, fields: Sequence[str], keys: Sequence[str], blocks: int) -> DataFrame:
     """Kendall tau-b per (key, field pair) between value blocks, with all pairs of a key counted in one task."""
     pairs = _pairs(fields)
-    schema = T.StructType(
-        [*[frame.schema[k] for k in keys], *[T.StructField(c, T.StringType()) for c in ("field_a", "field_b")], T.StructField("correlation", T.DoubleType())]
-    )
+    schema = _pair_schema(frame, keys)
 
     def tau(rows: pa.Table, bounds: pa.Table) -> pa.Table:
         known, value, block = [], [], []
@@ -350,19 +365,20 @@ def _grid_kendall(frame: DataFrame, fields: Sequence[str], keys: Sequence[str],
         found = []
         for i, j in pairs:
             both = np.flatnonzero(known[i] & known[j])
+            if not len(both):
+                continue
             n = len(both) * (len(both) - 1) // 2
             tied_x, tied_y = (int((c * (c - 1) // 2).sum()) for c in (np.bincount(value[k][both]) for k in (i, j)))
             if n in (tied_x, tied_y):
-                found.append(None)
+                found.append((fields[i], fields[j], np.nan))
                 continue
             shape = int(block[i].max()) + 1, int(block[j].max()) + 1
             grid = np.bincount(block[i][both] * shape[1] + block[j][both], minlength=shape[0] * shape[1]).reshape(shape).astype(float)
-            found.append(max(-1.0, min(1.0, _grid_score(grid) / (np.sqrt(float(n - tied_x)) * np.sqrt(float(n - tied_y))))))
-        named = [pa.array([fields[p[side]] for p in pairs]) for side in (0, 1)]
-        own_keys = [pa.repeat(rows[k][0], len(pairs)) for k in keys]
-        return pa.table([*own_keys, *named, pa.array(found, pa.float64())], names=schema.names)
+            tau_b = _grid_score(grid) / (np.sqrt(float(n - tied_x)) * np.sqrt(float(n - tied_y)))
+            found.append((fields[i], fields[j], max(-1.0, min(1.0, tau_b))))
+        return _pair_table(rows, keys, found, schema)
 
-    values = frame.select(*[col(k) for k in keys], *[F.expr(f"{_sql_value(f)} AS __v{i}") for i, f in enumerate(fields)])
+    values = _plain_values(frame, fields, keys)
     bounds = block_bounds(frame, fields, keys, blocks).withColumnsRenamed({k: f"__k{i}" for i, k in enumerate(keys)})
     return values.groupBy(*keys).cogroup(bounds.groupBy(*[f"__k{i}" for i in range(len(keys))])).applyInArrow(tau, schema)
 
@@ -436,19 +452,42 @@ def blocked_kendall_matrix_long(
     return out.select(*gk, F.when(ok, tau).alias("correlation"))
 
 
-def kendall_matrix_long(frame: DataFrame, fields: Sequence[str], keys: Sequence[str], task_rows: int = 1 << 20) -> DataFrame:
+def _whole_kendall(frame: DataFrame, fields: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Exact Kendall tau-b per (key, field pair), with all pairs of a key counted in one task."""
+    pairs = _pairs(fields)
+    schema = _pair_schema(frame, keys)
+
+    def tau(rows: pa.Table) -> pa.Table:
+        values = [rows[f"__v{i}"].to_numpy() for i in range(len(fields))]
+        found = []
+        for i, j in pairs:
+            both = ~(np.isnan(values[i]) | np.isnan(values[j]))
+            if both.any():
+                found.append((fields[i], fields[j], kendall_tau_b(values[i][both], values[j][both])))
+        return _pair_table(rows, keys, found, schema)
+
+    return _plain_values(frame, fields, keys).groupBy(*keys).applyInArrow(tau, schema)
+
+
+def kendall_matrix_long(
+    frame: DataFrame, fields: Sequence[str], keys: Sequence[str], task_rows: int = 1 << 20, whole_rows: int = 1 << 15
+) -> DataFrame:
     """Exact Kendall tau-b per (key, field pair).
 
-    A key with up to ``task_rows`` rows is counted in one task per field pair,
-    a longer one between and inside value blocks.
+    A key with up to ``whole_rows`` rows is counted in one task, one with up to
+    ``task_rows`` in one task per field pair, a longer one between and inside
+    value blocks.
     """
     gk = [*keys, "field_a", "field_b"]
     sizes = frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    if sizes.where(F.col("__rows") > task_rows).isEmpty():
-        return kendall_long(pair_long(frame, fields, keys), gk)
-    sized = frame.join(sizes, list(keys))
-    short, long = (sized.where(c).drop("__rows") for c in (F.col("__rows") <= task_rows, F.col("__rows") > task_rows))
-    return kendall_long(pair_long(short, fields, keys), gk).union(blocked_kendall_matrix_long(long, fields, keys))
+    most = sizes.agg(F.max("__rows")).first()[0] or 0
+    if most <= min(whole_rows, task_rows):
+        return _whole_kendall(frame, fields, keys)
+    sized, rows = frame.join(sizes, list(keys)), F.col("__rows")
+    whole_rows = min(whole_rows, task_rows)
+    short, medium, long = (sized.where(c).drop("__rows") for c in (rows <= whole_rows, (rows > whole_rows) & (rows <= task_rows), rows > task_rows))
+    out = _whole_kendall(short, fields, keys).union(kendall_long(pair_long(medium, fields, keys), gk))
+    return out.union(blocked_kendall_matrix_long(long, fields, keys)) if most > task_rows else out
 
 
 def correlate_long(long: DataFrame, keys: Sequence[str], method: str = "pearson") -> DataFrame:

@@ -165,6 +165,17 @@ def test_kendall_by_blocks_is_exact(spark):
     assert len(whole) == 10 + 6 and blocks == pytest.approx(whole, abs=1e-12)
 
 
+def test_kendall_in_one_task_or_one_per_pair(spark):
+    rng = np.random.default_rng(15)
+    rows = [("long" if i % 4 else "short", *(float(v) if v < 8 else None for v in rng.integers(0, 10, 3))) for i in range(400)]
+    frame = spark.createDataFrame(rows, "experiment_id string, a double, b double, c double")
+    results = [
+        {tuple(r)[:3]: r["correlation"] for r in cr.kendall_matrix_long(frame, ["a", "b", "c"], ["experiment_id"], whole_rows=most).collect()}
+        for most in (1000, 200, 10)
+    ]
+    assert len(results[0]) == 2 * 6 and results[0] == results[1] == results[2]
+
+
 def test_prune_drops_fields_without_defined_pairs(spark):
     rng = np.random.default_rng(5)
     frame = _frame(spark, rng)
