@@ -10,7 +10,6 @@ look-up per token.  The code table is stored beside the blocks.
 from __future__ import annotations
 
 import uuid
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -239,17 +238,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return placed.mapInArrow(decode, "doc_id long, start long, ids binary")
 
 
-def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        raw = batch.column(2).to_pylist()
-        yield pa.record_batch(
-            [*batch.columns[:2], pa.array([len(x) // 4 for x in raw], pa.int64()), pa.array([zlib.crc32(x) for x in raw], pa.int64())],
-            ["doc_id", "start", "n_tokens", "ids_crc32"],
-        )
-
-
 def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
     """Writes all stored documents as token files and returns what reading them back gives, as a digest per document."""
     folder = f"{scratch_dir(spark)}/tokens-{uuid.uuid4().hex}"
     write_token_files(documents(spark, root), folder, tokenizer_file("byte_bpe_50k.json"))
-    return read_token_files(spark, folder).mapInArrow(_digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # plain columns: a second Python step would keep twice as many workers in memory
+    n_tokens = (F.length("ids") / 4).cast("long")
+    return read_token_files(spark, folder).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

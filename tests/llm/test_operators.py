@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -134,6 +135,17 @@ def test_token_files_give_back_every_id(spark, docs, texts, workdir):
         start += len(ids)
 
 
+def test_token_file_digests_take_one_python_step(spark, docs, texts, workdir):
+    docs.write.parquet(f"{workdir}/documents.parquet")
+    digests = tokenfiles.token_file_digests(spark, workdir)
+    assert digests._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    tokenizer, start = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), 0
+    for r in digests.orderBy("doc_id").collect():
+        ids = np.array([*tokenizer.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 0], "<u4")
+        assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
+
+
 def test_code_lengths_are_bounded_and_complete():
     counts = np.array([1, 0, 1, 2, 3, 5, 8, 13, 21, 34, 55])
     lengths = tokenfiles.code_lengths(counts, 5)
