@@ -133,8 +133,13 @@ def token_pieces(docs: DataFrame, context: int = CONTEXT, folder: str | None = N
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Batches with the token ids of every document of ``docs``, repeated ones in places of their own."""
-    return place_pieces(stored(token_pieces(docs), "pieces"), "row")
+    """Batches with the token ids of every document of ``docs``, repeated ones in places of their own.
+
+    Places are found from the lengths alone; the token ids move once, to meet them.
+    """
+    pieces = stored(token_pieces(docs), "pieces")
+    places = place_pieces(pieces.select("row", "piece", "length"), "row").drop("length")
+    return pieces.join(places, ["row", "piece"]).select(*pieces.columns, "padded_length", "batch", "slot")
 
 
 def pack_length_buckets(spark: SparkSession, root: str) -> DataFrame:

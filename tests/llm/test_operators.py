@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kpilens.llm import language, minhash, mixing, packing, quality, secrets, simhash, substrings, tokenfiles, toxicity
+from kpilens.llm import language, minhash, mixing, ordering, packing, quality, secrets, simhash, substrings, tokenfiles, toxicity
 from kpilens.llm.components import components
 from kpilens.llm.tables import stored
 from kpilens.llm.tokens import TokenCounter, tokenizer_file
@@ -233,6 +233,13 @@ def test_packed_tokens_give_back_the_mixed_texts(docs):
     assert texts == sorted((r["doc_id"], r["text"] or "") for r in mixed.collect())
 
 
+def test_places_are_found_without_moving_token_ids(docs, monkeypatch):
+    kept = []
+    monkeypatch.setattr(ordering, "stored", lambda df, name: kept.append(df.columns) or stored(df, name))
+    assert packing.pack_documents(docs).columns == ["row", "doc_id", "piece", "start", "length", "tokens", "padded_length", "batch", "slot"]
+    assert kept and all("tokens" not in columns for columns in kept)
+
+
 def test_copies_are_packed_apart(spark):
     copies = spark.range(1000).select(F.lit(7).cast("long").alias("doc_id"), F.lit("a b c").alias("text"))
     other = spark.range(1000).select((F.col("id") + 8).alias("doc_id"), F.lit("d e f").alias("text"))
