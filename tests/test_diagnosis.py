@@ -107,3 +107,9 @@ def test_profile_counts_every_column(spark, odd, name):
         seen.add((r["datasource"], field))
     sources = {r[0] for r in duckdb.sql("SELECT DISTINCT datasource FROM points").fetchall()}
     assert seen == {(s, c) for s in sources for c in points.columns if c != "datasource"}
+
+
+def test_level_shifts_keep_rows_wide(spark):
+    start = datetime(2025, 2, 3, 11, 58, tzinfo=timezone.utc)
+    frame = spark.createDataFrame([("e", start + timedelta(seconds=t), float(t > 5), float(t % 2)) for t in range(9)], "experiment_id string, time timestamp, a double, b double")
+    assert "Generate" not in find_level_shifts(frame, ["a", "b"])._jdf.queryExecution().optimizedPlan().toString()
