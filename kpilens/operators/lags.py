@@ -17,25 +17,43 @@ from pyspark.sql import functions as F
 
 from kpilens.functions.columns import col, nan_to_null
 from kpilens.operators.correlation import pearson_from_moments
+from kpilens.session import scratch_dir
 
-BLOCK_SECONDS = 3600
+BLOCK_SECONDS = 6 * 3600
 
 _MOMENTS = ("n", "x", "y", "xx", "yy", "xy")
 
 
-def _lagged_moments(x: np.ndarray, y: np.ndarray, lags: range) -> Iterator[np.ndarray]:
+def _exact_moments(x: np.ndarray, y: np.ndarray) -> tuple:
+    """Number of complete pairs, their means and their squared and mixed deviations."""
+    both = ~(np.isnan(x) | np.isnan(y))
+    a, b = x[both], y[both]
+    mean_a, mean_b = a.mean(), b.mean()
+    a, b = a - mean_a, b - mean_b
+    return len(a), mean_a, mean_b, a @ a, b @ b, a @ b
+
+
+def _lagged_moments(x: np.ndarray, y: np.ndarray, lags: int) -> np.ndarray:
     """Per lag and column of ``y``: number of pairs, their means and their squared and mixed deviations.
 
-    ``y`` starts at the time of the first ``x`` plus the first lag.
+    ``y`` starts at the time of the first ``x`` plus the first lag.  One matrix product
+    sums all lags; where the pairs differ too little for its precision, they are
+    measured by themselves.
     """
-    for shift in range(len(lags)):
-        other = y[shift : shift + len(x)]
-        both = ~np.isnan(x)[:, None] & ~np.isnan(other)
-        n = both.sum(0)
-        a, b = np.where(both, x[:, None], 0.0), np.where(both, other, 0.0)
-        mean_a, mean_b = a.sum(0) / np.maximum(n, 1), b.sum(0) / np.maximum(n, 1)
-        a, b = np.where(both, a - mean_a, 0.0), np.where(both, b - mean_b, 0.0)
-        yield np.array([n, mean_a, mean_b, (a * a).sum(0), (b * b).sum(0), (a * b).sum(0)])
+    centre_x = np.nanmean(x)
+    centre_y = np.where(np.isnan(y), 0.0, y).sum(0) / np.maximum((~np.isnan(y)).sum(0), 1)
+    dx, dy = np.where(np.isnan(x), 0.0, x - centre_x), np.where(np.isnan(y), 0.0, y - centre_y)
+    left = np.pad(np.stack([~np.isnan(x), dx, dx * dx]), ((0, 0), (lags - 1, lags - 1)))
+    shifted = np.lib.stride_tricks.sliding_window_view(left, len(y), 1)[:, ::-1].reshape(3 * lags, len(y))
+    sums = (shifted @ np.hstack([~np.isnan(y), dy, dy * dy])).reshape(3, lags, 3, -1)
+    n, sx, sy = np.rint(sums[0, :, 0]), sums[1, :, 0], sums[0, :, 1]
+    some = np.maximum(n, 1)
+    xx, yy, xy = sums[2, :, 0] - sx * sx / some, sums[0, :, 2] - sy * sy / some, sums[1, :, 1] - sx * sy / some
+    out = np.array([n, centre_x + sx / some, centre_y + sy / some, xx, yy, xy])
+    fine = (xx > 1e-6 * (dx @ dx)) & (yy > 1e-6 * (dy * dy).sum(0))
+    for lag, field in zip(*np.nonzero((n > 0) & ~fine)):
+        out[:, lag, field] = _exact_moments(x, y[lag : lag + len(x), field])
+    return out
 
 
 def correlate_with_lag(
@@ -48,7 +66,6 @@ def correlate_with_lag(
     ``correlation``, which is null with fewer than two pairs or a constant side, for
     every combination.
     """
-    lags = range(-most, most + 1)
     second = F.unix_seconds(F.col("time"))
     # the blocks whose stretch, widened by the largest lag, holds the row
     blocks = F.sequence(F.floor((second - most) / block_seconds), F.floor((second + most) / block_seconds))
@@ -59,13 +76,18 @@ def correlate_with_lag(
         for batch in batches:
             for i in range(len(batch)):
                 rows = batch.column(2)[i].values
-                at = rows.field("second").to_numpy() - batch.column(1)[i].as_py() * block_seconds + most
-                grid = np.full((block_seconds + 2 * most, len(fields) + 1), np.nan)
-                for c in range(len(fields) + 1):
-                    grid[at, c] = rows.field(f"v{c}").to_numpy(zero_copy_only=False)
-                found = np.array([*_lagged_moments(grid[most : most + block_seconds, 0], grid[:, 1:], lags)])
-                lag, field = np.nonzero(found[:, 0])
-                moments = found[lag, :, field].T
+                at = rows.field("second").to_numpy() - batch.column(1)[i].as_py() * block_seconds
+                values = np.stack([rows.field(f"v{c}").to_numpy(zero_copy_only=False) for c in range(len(fields) + 1)], 1)
+                targets = at[(at >= 0) & (at < block_seconds) & ~np.isnan(values[:, 0])]
+                if not len(targets):
+                    continue
+                first, length = targets.min(), int(np.ptp(targets)) + 1
+                near = (at >= first - most) & (at < first + length + most)
+                grid = np.full((length + 2 * most, len(fields) + 1), np.nan)
+                grid[at[near] - first + most] = values[near]
+                found = _lagged_moments(grid[most : most + length, 0], grid[:, 1:], 2 * most + 1)
+                lag, field = np.nonzero(found[0])
+                moments = found[:, lag, field]
                 yield pa.record_batch(
                     [pa.repeat(batch.column(0)[i], len(lag)), field, lag - most, moments[0].astype(np.int64), *moments[1:]],
                     [key, "number", "lag_s", *_MOMENTS],
@@ -73,6 +95,8 @@ def correlate_with_lag(
 
     kind = frame.schema[key].dataType.simpleString()
     parts = packed.mapInArrow(measure, f"`{key}` {kind}, number long, lag_s long, n long, x double, y double, xx double, yy double, xy double")
+    scratch_dir(frame.sparkSession)
+    parts = parts.checkpoint()  # read twice below
     groups = [key, "number", "lag_s"]
     # means relative to one block's keep the sums small
     base = parts.groupBy(*groups).agg(F.min("x").alias("x0"), F.min("y").alias("y0"))

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 import numpy as np
 import pytest
 
-from kpilens.operators.lags import correlate_with_lag
+from kpilens.operators.lags import _exact_moments, _lagged_moments, correlate_with_lag
 
 START = datetime(2025, 2, 3, 11, 58, tzinfo=timezone.utc)
 
@@ -38,3 +38,19 @@ def test_lagged_correlations_match_all_pairs(spark):
         else:
             assert r.correlation == pytest.approx(np.corrcoef(*zip(*pairs))[0, 1], abs=1e-9)
     assert max((r.correlation, r.lag_s) for (k, f, _), r in got.items() if k == "long" and f == "delayed dB")[1] == 4
+
+
+def test_moments_of_all_lags_match_single_pairs_beside_a_spike():
+    rng = np.random.default_rng(8)
+    x, y = rng.normal(50.0, 1.0, 90), rng.normal(-3.0, 2.0, (110, 2))
+    x[rng.random(90) < 0.3], y[rng.random(110) < 0.3, 0] = np.nan, np.nan
+    x[4] = y[7, 1] = 1e15
+    found = _lagged_moments(x, y, 21)
+    for lag in range(21):
+        for field in range(2):
+            assert found[:, lag, field] == pytest.approx(_exact_moments(x, y[lag : lag + 90, field]), rel=1e-6, abs=1e-6 * np.sqrt(found[3, lag, field] * found[4, lag, field]))
+
+
+def test_blocks_are_measured_once(spark):
+    frame = spark.createDataFrame([("a", START + timedelta(seconds=t), float(t), float(t % 3)) for t in range(9)], "experiment_id string, time timestamp, y double, x double")
+    assert "MapInArrow" not in correlate_with_lag(frame, "y", ["x"], most=2)._jdf.queryExecution().optimizedPlan().toString()
