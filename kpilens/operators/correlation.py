@@ -9,6 +9,8 @@ than two complete rows, or a constant side, has no correlation (null).
   group per pair.  (A single aggregation with hundreds of co-moment
   columns was measured to be about ten times slower: its generated code is
   too large to compile.)
+* Pearson and Spearman matrices of a key of ordinary length are measured in one
+  task from its wide rows.  A very long key spreads over many tasks, as follows.
 * Pearson is one grouped aggregation of the co-moments ``regr_sxx``,
   ``regr_syy`` and ``regr_sxy``; these skip rows where either side is null,
   which is exactly pairwise-complete.
@@ -28,7 +30,7 @@ than two complete rows, or a constant side, has no correlation (null).
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -106,6 +108,65 @@ def _anchored_correlations(anchored: DataFrame, keys: Sequence[str], fields: Seq
     return mom.select(*keys, "field_a", F.expr(f"inline(array({', '.join(cells)}))"))
 
 
+def _average_ranks(values: np.ndarray) -> np.ndarray:
+    """Ranks from 1, ties sharing their average rank."""
+    _, place, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return (np.cumsum(counts) - (counts - 1) / 2)[place]
+
+
+def _paired_ranks(values: np.ndarray) -> Callable[[int], tuple[np.ndarray, np.ndarray]]:
+    """For a field, its ranks among the rows that hold each other field, and the other fields' ranks among its own rows."""
+    patterns, pattern = np.unique(~np.isnan(values), axis=1, return_inverse=True)
+    pattern = pattern.reshape(-1)
+    ranks = np.full((values.shape[1], patterns.shape[1], len(values)), np.nan)
+    for i in range(values.shape[1]):
+        for k in range(patterns.shape[1]):
+            both = patterns[:, k] & patterns[:, pattern[i]]
+            ranks[i, k, both] = _average_ranks(values[both, i])
+    return lambda i: (ranks[i, pattern].T, ranks[:, pattern[i]].T)
+
+
+def _whole_correlations(frame: DataFrame, fields: Sequence[str], keys: Sequence[str], ranked: bool) -> DataFrame:
+    """Pearson coefficients of the values or their ranks, with all pairs of a key measured in one task."""
+    names = ("__n", "__xx", "__yy", "__xy", "__mx", "__my")
+    pair = [T.StructField(c, T.StringType()) for c in ("field_a", "field_b")]
+    schema = T.StructType([*[frame.schema[k] for k in keys], *pair, *[T.StructField(c, T.DoubleType()) for c in names]])
+
+    def measure(rows: pa.Table) -> pa.Table:
+        values = np.stack([rows[f"__v{i}"].to_numpy() for i in range(len(fields))], 1)
+        sides = _paired_ranks(values) if ranked else lambda i: (values[:, [i]], values)
+        found = []
+        for i in range(len(fields)):
+            x, y = sides(i)
+            both = ~(np.isnan(x) | np.isnan(y))
+            n = both.sum(0)
+            mx, my = (np.where(both, v, 0.0).sum(0) / np.maximum(n, 1) for v in (x, y))
+            dx, dy = np.where(both, x - mx, 0.0), np.where(both, y - my, 0.0)
+            found.append([n, (dx * dx).sum(0), (dy * dy).sum(0), (dx * dy).sum(0), mx, my])
+        moments = np.concatenate(found, 1)
+        own_keys = [pa.repeat(rows[k][0], len(fields) ** 2) for k in keys]
+        named = [pa.array([a for a in fields for _ in fields]), pa.array([*fields] * len(fields))]
+        return pa.table([*own_keys, *named, *map(pa.array, moments)], names=schema.names)
+
+    moments = _plain_values(frame, fields, keys).groupBy(*keys).applyInArrow(measure, schema)
+    return moments.select(*keys, "field_a", "field_b", pearson_from_moments(*map(F.col, names)).alias("correlation"))
+
+
+def _square_correlations(frame: DataFrame, fields: Sequence[str], keys: Sequence[str], ranked: bool, task_rows: int = 1 << 17) -> DataFrame:
+    """Pearson or Spearman coefficients of all ordered field pairs.
+
+    A key with up to ``task_rows`` rows is measured in one task, so its rows move
+    once and unexpanded; a longer one spreads over many tasks.
+    """
+    spread = spearman_matrix if ranked else pearson_matrix
+    sizes = frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+    if sizes.where(F.col("__rows") > task_rows).isEmpty():
+        return _whole_correlations(frame, fields, keys, ranked)
+    sized = frame.join(sizes, list(keys))
+    short, long = (sized.where(c).drop("__rows") for c in (F.col("__rows") <= task_rows, F.col("__rows") > task_rows))
+    return _whole_correlations(short, fields, keys, ranked).unionByName(spread(long, fields, keys))
+
+
 def pearson_matrix(frame: DataFrame, fields: Sequence[str], keys: Sequence[str] = ("experiment_id",)) -> DataFrame:
     """Pearson matrix per key, anchored on one field at a time.
 
@@ -510,8 +571,7 @@ def correlation_matrix(frame: DataFrame, fields: Sequence[str], method: str = "p
     m = method.strip().lower()
     diag_fix = F.expr("CASE WHEN field_a = field_b THEN CASE WHEN correlation IS NOT NULL THEN 1.0D END ELSE correlation END")
     if m in ("pearson", "spearman"):
-        square = pearson_matrix(frame, fields, keys) if m == "pearson" else spearman_matrix(frame, fields, keys)
-        square = square.withColumn("correlation", diag_fix)
+        square = _square_correlations(frame, fields, keys, m == "spearman").withColumn("correlation", diag_fix)
         names = ", ".join(f"named_struct('field_a', {_sql_str(a)}, 'field_b', {_sql_str(b)})" for a in fields for b in fields)
         grid = frame.select(*keys).distinct().select(*keys, F.expr(f"inline(array({names}))"))
         return grid.join(square, gk, "left")

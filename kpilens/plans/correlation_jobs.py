@@ -84,5 +84,5 @@ def field_correlation_report(
     chosen = {m: [f for f in FIELDS[m] if matches(f) or f in named] for m in measurements}
     fields = [f for m in measurements for f in chosen[m]]
     frame = merged_frame(spark, root, tables=list(measurements), fields=chosen)
-    clean = ol.remove_outliers(frame, fields, outliers)
+    clean = reusable(ol.remove_outliers(frame, fields, outliers))
     return cr.correlation_matrix(clean, fields, method)

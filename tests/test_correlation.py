@@ -182,3 +182,22 @@ def test_prune_drops_fields_without_defined_pairs(spark):
     pruned = cr.prune_correlations(cr.correlation_matrix(frame, ["a", "b", "c", "d"], "pearson"))
     fields = {r["field_a"] for r in pruned.collect()}
     assert "c" not in fields and {"a", "b"} <= fields
+
+
+@pytest.mark.parametrize("ranked", [False, True])
+def test_short_and_long_experiments_agree(spark, ranked):
+    rng = np.random.default_rng(12)
+    rows = [(f"e{t % 2}", t, *[None if rng.random() < 0.2 else float(v) for v in rng.integers(0, 9, 3)], 5.0) for t in range(120)]
+    frame = spark.createDataFrame(rows, "experiment_id string, time long, a double, b double, c double, d double")
+    short, mixed = (
+        {(r.experiment_id, r.field_a, r.field_b): r.correlation for r in cr._square_correlations(frame, ["a", "b", "c", "d"], ["experiment_id"], ranked, n).collect()}
+        for n in (1000, 10)
+    )
+    assert len(short) == 32 and short == pytest.approx(mixed, abs=1e-12)
+
+
+def test_rows_of_a_short_experiment_are_not_expanded(spark):
+    frame = spark.createDataFrame([("e", t, float(t), float(t % 5)) for t in range(20)], "experiment_id string, time long, a double, b double")
+    for ranked in (False, True):
+        plan = cr._square_correlations(frame, ["a", "b"], ["experiment_id"], ranked)._jdf.queryExecution().optimizedPlan().toString()
+        assert "Generate" not in plan
