@@ -56,7 +56,7 @@ def correlate_with_lag(spark: SparkSession, root: str, most: int = 30) -> DataFr
 
 def prune_correlations(spark: SparkSession, root: str) -> DataFrame:
     """The Pearson matrices without fields that have no defined correlation."""
-    return cr.prune_correlations(correlate_pearson(spark, root))
+    return cr.prune_correlations(reusable(correlate_pearson(spark, root)))
 
 
 def field_correlation_report(

@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 
 from kpilens.operators import correlation as cr
+from kpilens.plans import correlation_jobs
+from kpilens.sources.tables import ALL_FIELDS
 
 
 def brute_tau_b(x, y):
@@ -201,3 +203,11 @@ def test_rows_of_a_short_experiment_are_not_expanded(spark):
     for ranked in (False, True):
         plan = cr._square_correlations(frame, ["a", "b"], ["experiment_id"], ranked)._jdf.queryExecution().optimizedPlan().toString()
         assert "Generate" not in plan
+
+
+def test_pruning_measures_the_matrix_once(spark, monkeypatch):
+    frame = spark.createDataFrame([("e", t, *[float(t * k % 7) for k in range(len(ALL_FIELDS))]) for t in range(20)], ["experiment_id", "time", *ALL_FIELDS])
+    monkeypatch.setattr(correlation_jobs, "merged_frame", lambda *_: frame)
+    pruned = correlation_jobs.prune_correlations(spark, "")
+    assert "InArrow" not in pruned._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < pruned.count() < len(ALL_FIELDS) ** 2
