@@ -17,10 +17,12 @@ A forest is a plain table with one row per node, which any scorer can read.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpilens.functions.columns import col, nan_to_null
@@ -29,6 +31,8 @@ from kpilens.session import scratch_dir
 BLOCK_ROWS = 1 << 16
 #: Trees grown in one go: enough to share the cost of reading a block, few enough to spread a key over tasks.
 TREES_AT_ONCE = 10
+#: Training rows that a task reads, so that its blocks fit into memory.
+TASK_ROWS = 1 << 18
 
 _SEED_STEP = 0x9E3779B97F4A7C15
 #: Poisson(1): chance of at most 0, 1, 2, ... draws.
@@ -57,31 +61,119 @@ def _histograms(bins: np.ndarray, y: np.ndarray, weights: np.ndarray, node: np.n
     return out
 
 
-def _best_splits(histograms: np.ndarray, min_rows: int) -> np.ndarray:
-    """Per node: feature (-1 for a leaf), last bin on the left, gain, mean and rows of the node, means of both sides.
+def _best_cuts(parts: np.ndarray, total: np.ndarray, min_rows: int) -> tuple[np.ndarray, ...]:
+    """Per line of consecutive bins: the best last bin on the left, its gain and the means of both sides.
 
-    The gain is the drop in squared error.  Both sides are summed from their own
-    end, so that one huge target spoils no sum it doesn't belong to.
+    ``parts`` holds a bin's rows as real and its target sum as imaginary part, so that
+    one pass adds up both.  The gain is the drop in squared error.  Both sides are summed
+    from their own end, so that one huge target spoils no sum it doesn't belong to.
     """
-    rows, sums = histograms
-    width, features, size = rows.shape
-    left, right = (np.cumsum(part, 2)[:, :, :-1] for part in (rows, rows[:, :, ::-1]))
-    left_sum, right_sum = (np.cumsum(part, 2)[:, :, :-1] for part in (sums, sums[:, :, ::-1]))
-    right, right_sum = right[:, :, ::-1], right_sum[:, :, ::-1]
+    left_parts = np.cumsum(parts, 1)
+    left = left_parts.real.copy()
+    right = total[:, None] - left
+    high = np.zeros_like(left)
+    high[:, :-1] = np.cumsum(parts.imag[:, :0:-1], 1)[:, ::-1]
     with np.errstate(divide="ignore", invalid="ignore"):
-        low, high = left_sum / left, right_sum / right
-        drop = left * right / (left + right) * (low - high) ** 2
+        low = left_parts.imag / left
+        high /= right
+        gain = left * right
+        gain /= total[:, None]
+        gain *= (low - high) ** 2
+    gain[(left < min_rows) | (right < min_rows)] = 0.0
+    pick = np.arange(len(parts))
+    while True:
+        best = gain.argmax(1)
+        top, below, above = gain[pick, best], low[pick, best], high[pick, best]
         # differences within the rounding of the means are none
-        real = (left >= min_rows) & (right >= min_rows) & (np.abs(low - high) > 1e-12 * (np.abs(low) + np.abs(high)))
-        gain = np.where(real, drop, 0.0).reshape(width, -1)
-        total = rows[:, 0].sum(1)
-        mean = np.where(total > 0, sums[:, 0].sum(1) / total, 0.0)
-    best = gain.argmax(1) if gain.shape[1] else np.zeros(width, np.int64)
-    pick = np.arange(width)
-    top = gain[pick, best] if gain.shape[1] else np.zeros(width)
-    feature, cut = np.divmod(best, max(size - 1, 1))
-    sides = [side.reshape(width, -1)[pick, best] if gain.shape[1] else mean for side in (low, high)]
-    return np.array([np.where(top > 0, feature, -1), cut, top, mean, total, *sides])
+        if not ((top > 0) & _equal(below, above)).any():
+            return best, top, below, above
+        gain[_equal(low, high)] = 0.0
+
+
+def _equal(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return np.abs(low - high) <= 1e-12 * (np.abs(low) + np.abs(high))
+
+
+def _leaves(total: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Per node: feature (-1 for a leaf), last bin on the left, gain, mean and rows of the node, means of both sides."""
+    mean = np.where(total > 0, sums / np.maximum(total, 1), 0.0)
+    none = np.zeros(len(total))
+    return np.array([none - 1, none, none, mean, total, mean, mean])
+
+
+def _best_splits(histograms: np.ndarray, min_rows: int) -> np.ndarray:
+    """The nodes' best splits, in the form of ``_leaves``, from whole histograms."""
+    rows, sums = histograms
+    width, features, size = rows.shape
+    splits = _leaves(rows[:, 0].sum(1), sums[:, 0].sum(1))
+    parts = np.empty((width * features, size), complex)
+    parts.real, parts.imag = rows.reshape(-1, size), sums.reshape(-1, size)
+    found = np.array(_best_cuts(parts, np.repeat(splits[4], features), min_rows)).reshape(4, width, features)
+    _choose(splits, np.arange(width), found)
+    return splits
+
+
+def _choose(splits: np.ndarray, nodes: np.ndarray, found: np.ndarray) -> None:
+    """Enters the best feature's cut, gain and means for those of ``nodes`` that have a gain."""
+    feature = found[1].argmax(1)
+    cut, gain, low, high = found[:, np.arange(len(nodes)), feature]
+    real = gain > 0
+    splits[:3, nodes[real]] = feature[real], cut[real], gain[real]
+    splits[5:, nodes[real]] = low[real], high[real]
+
+
+def _grow_trees(bins: np.ndarray, y: np.ndarray, weights: np.ndarray, depth: int, min_rows: int, size: int) -> list[np.ndarray]:
+    """Splits per level, tree and node of several trees over the same rows; ``bins`` has a line per feature.
+
+    Deep nodes have few rows and so leave most of their bins empty.  Only bins with
+    rows are searched, in groups of nodes with about as many of them.
+    """
+    features, shift = len(bins), max((size - 1).bit_length(), 1)
+    slot, row = np.nonzero(weights)
+    parts = np.empty(len(row), complex)
+    parts.real = weights[slot, row]
+    parts.imag = parts.real * y[row]
+    bins, levels = bins[:, row], []
+    sums, used = np.zeros(len(weights) << (depth - 1 + shift), complex), np.zeros(len(weights) << (depth - 1 + shift), bool)
+    for level in range(depth):
+        width = len(weights) << level  # rows whose node is a leaf wait in one more slot
+        splits = _leaves(*(np.bincount(slot, part, width + 1)[:width] for part in (parts.real, parts.imag)))
+        levels.append(splits.reshape(7, len(weights), -1))
+        nodes = np.flatnonzero(splits[4] >= 2 * min_rows)
+        number = np.full(width + 1, -1)
+        number[nodes] = np.arange(len(nodes))
+        at = number[slot]
+        stay = np.flatnonzero(at >= 0)
+        slot, at, parts, bins = slot[stay], at[stay], parts[stay], bins.take(stay, 1)
+        if not features or not len(nodes):
+            continue
+        held, places, starts, n = [], [], [], 0
+        for own in bins:
+            place = (at << shift) + own
+            np.add.at(sums, place, parts)
+            used[place] = True
+            filled = np.flatnonzero(used[: len(nodes) << shift])
+            held.append(sums[filled])
+            places.append(filled)
+            starts.append(n + np.searchsorted(filled, np.arange(len(nodes) + 1) << shift))
+            sums[filled], used[filled] = 0, False
+            n += len(filled)
+        held, places = np.concatenate([*held, [0]]), np.concatenate(places)
+        first, many = np.stack(starts, 1)[:-1].ravel(), np.diff(np.stack(starts, 1), axis=0).ravel()
+        total, found, length = np.repeat(splits[4, nodes], features), np.zeros((4, len(many))), 2
+        while length < 2 * many.max():
+            group = np.flatnonzero((many > length // 2) & (many <= length))
+            if len(group):
+                step = np.arange(length)
+                lines = np.where(step < many[group, None], first[group, None] + step, n)
+                best, *figures = _best_cuts(held[lines], total[group], min_rows)
+                found[:, group] = places[first[group] + best] & ((1 << shift) - 1), *figures
+            length *= 2
+        _choose(splits, nodes, found.reshape(4, len(nodes), features))
+        feature, cut = (part.astype(np.int64)[slot] for part in splits[:2])
+        right = bins[np.maximum(feature, 0), np.arange(len(slot))] > cut
+        slot = np.where(feature >= 0, 2 * slot + right, 2 * width)
+    return levels
 
 
 def _descend(node: np.ndarray, bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
@@ -92,31 +184,26 @@ def _descend(node: np.ndarray, bins: np.ndarray, splits: np.ndarray) -> np.ndarr
     return np.where((node >= 0) & (feature[at] >= 0), 2 * node + right, -1)
 
 
-def _node_rows(levels: list[np.ndarray], cuts: list[np.ndarray]) -> list[tuple]:
-    """Nodes of one tree, numbered 1 for the root and 2k, 2k + 1 for the children of k; the last splits end in leaves."""
-    out, reached = [], {1}
-    for level, splits in enumerate(levels):
-        for i in range(splits.shape[1]):
-            number = (1 << level) + i
-            if number not in reached:
-                continue
-            feature, cut, gain, mean, total, low, high = splits[:, i]
-            if feature < 0:
-                out.append((number, None, None, mean, 0.0, total))
-                continue
-            out.append((number, int(feature), float(cuts[int(feature)][int(cut)]), mean, gain, total))
-            if level + 1 < len(levels):
-                reached |= {2 * number, 2 * number + 1}
-            else:
-                out += [(2 * number, None, None, low, 0.0, None), (2 * number + 1, None, None, high, 0.0, None)]
-    return out
-
-
-def _table(tree: int, rows: list[tuple]) -> pa.RecordBatch:
-    number, feature, threshold, value, gain, total = zip(*rows)
-    types = [pa.int32(), pa.int32(), pa.int32(), *[pa.float64()] * 4]
-    values = [[tree] * len(rows), number, feature, threshold, value, gain, total]
-    return pa.record_batch([pa.array(v, t) for v, t in zip(values, types)], [c.split()[0] for c in NODES.split(", ")])
+def _node_table(trees: np.ndarray, levels: list[np.ndarray], cuts: list[np.ndarray]) -> pa.RecordBatch:
+    """Nodes of the trees, numbered 1 for the root and 2k, 2k + 1 for the children of k; the last splits end in leaves."""
+    out, reached = [], np.ones((len(trees), 1), bool)
+    edges = np.full((len(cuts) + 1, max(map(len, cuts), default=0) + 1), np.nan)  # the last line is for leaves
+    for f, own in enumerate(cuts):
+        edges[f, : len(own)] = own
+    for splits in levels:
+        tree, node = np.nonzero(reached)
+        feature, cut, gain, mean, total, low, high = splits[:, tree, node]
+        number = node + reached.shape[1]
+        out.append([trees[tree], number, feature, edges[feature.astype(np.int64), cut.astype(np.int64)], mean, gain, total])
+        reached = np.repeat(reached & (splits[0] >= 0), 2, 1)
+    inner, missing = feature >= 0, np.full(np.count_nonzero(feature >= 0), np.nan)
+    for side, mean in enumerate((low, high)):
+        out.append([trees[tree[inner]], 2 * number[inner] + side, missing, missing, mean[inner], np.zeros(len(missing)), missing])
+    tree, number, feature, threshold, value, gain, total = map(np.concatenate, zip(*out))
+    leaf = ~(feature >= 0)
+    columns = [pa.array(tree.astype(np.int32)), pa.array(number.astype(np.int32)), pa.array(np.where(leaf, 0, feature).astype(np.int32), mask=leaf)]
+    columns += [pa.array(threshold, mask=leaf), pa.array(value), pa.array(gain), pa.array(total, mask=np.isnan(total))]
+    return pa.record_batch(columns, [c.split()[0] for c in NODES.split(", ")])
 
 
 class _Block:
@@ -125,7 +212,7 @@ class _Block:
     def __init__(self, rows: pa.StructArray, cuts: pa.ListArray):
         self.ids, self.y = rows.field("id").to_numpy(), rows.field("y").to_numpy()
         x = rows.field("x").flatten().to_numpy().reshape(len(self.y), -1)
-        self.cuts = [np.unique(cuts[f].as_py()) for f in range(x.shape[1])]
+        self.cuts = [np.unique(cuts[f].values.to_numpy()) for f in range(x.shape[1])]
         self.bins = np.stack([np.searchsorted(c, v) for c, v in zip(self.cuts, x.T)], 1) if x.shape[1] else np.zeros(x.shape, np.int64)
         # values above the last cut share the last bin's right neighbour
         self.size = 1 + max((len(c) for c in self.cuts), default=0)
@@ -147,12 +234,14 @@ def fit_forests(
     bins: int = 256,
     seed: int = 7,
     block_rows: int = BLOCK_ROWS,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """A forest for every value of ``key``: its nodes as rows ``(key, tree, node, feature, threshold, value, gain, rows)``.
 
     ``row_id`` names the columns that tell a key's rows apart.  Every feature is tried
     at each split, at ``bins`` thresholds spread evenly over the key's rows.  Features
-    and target must not be null.
+    and target must not be null.  Without ``checkpoint``, the trees grow anew each time the
+    result is read.
     """
     spark = train.sparkSession
     scratch_dir(spark)
@@ -160,7 +249,7 @@ def fit_forests(
     shares = F.array(*[F.lit(i / bins) for i in range(1, bins)])
     thresholds = F.array(*[F.percentile_approx(col(f).cast("double"), shares, F.lit(20 * bins)) for f in features])
     y = col(label).cast("double")
-    spread = train.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"), thresholds.alias("_cuts"), F.min(y).alias("_least"), F.max(y).alias("_most"))
+    spread = train.groupBy(key).agg(F.count("*").alias("_n"), F.ceil(F.count("*") / block_rows).alias("_blocks"), thresholds.alias("_cuts"), F.min(y).alias("_least"), F.max(y).alias("_most"))
     spread = spread.checkpoint()
     packed = F.struct(F.xxhash64(*row_id).alias("id"), x.alias("x"), y.alias("y"))
     blocks = (
@@ -174,29 +263,36 @@ def fit_forests(
     columns = [key, "_rows", "_cuts"]
     schema = f"`{key}` {train.schema[key].dataType.simpleString()}, {NODES}"
 
+    # a key's trees are shared out only where there are too few keys to keep all cores busy
+    keys, rows = spread.where("_blocks = 1").agg(F.count("*"), F.coalesce(F.sum("_n"), F.lit(0))).first()
+    tasks = spark.sparkContext.defaultParallelism * 4
+    at_once = max(TREES_AT_ONCE, -(-trees * keys // tasks))
+    at_once = min(-(-at_once // TREES_AT_ONCE) * TREES_AT_ONCE, trees)
+
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                block, first = _Block(batch.column(1)[i].values, batch.column(2)[i].values), batch.column(3)[i].as_py()
-                numbers = np.arange(first, min(first + TREES_AT_ONCE, trees))
-                for tree, weights in zip(numbers, _weights(block.ids, numbers, seed)):
-                    node, levels = np.zeros(len(block.y), np.int64), []
-                    for level in range(depth):
-                        splits = _best_splits(_histograms(block.bins, block.y, weights, node, 1 << level, block.size), min_rows)
-                        levels.append(splits)
-                        node = _descend(node, block.bins, splits)
-                    yield _with_key(batch, i, _table(tree, _node_rows(levels, block.cuts)))
-
-    starts = F.explode(F.sequence(F.lit(0), F.lit(trees - 1), F.lit(TREES_AT_ONCE)))
+                block, start = _Block(batch.column(1)[i].values, batch.column(2)[i].values), batch.column(3)[i].as_py()
+                bins = np.ascontiguousarray(block.bins.T)
+                for first in range(start, min(start + at_once, trees), TREES_AT_ONCE):
+                    numbers = np.arange(first, min(first + TREES_AT_ONCE, start + at_once, trees))
+                    levels = _grow_trees(bins, block.y, _weights(block.ids, numbers, seed), depth, min_rows, block.size)
+                    for splits in levels:
+                        # a mean may leave the range of its targets by a rounding error
+                        splits[[3, 5, 6]] = np.clip(splits[[3, 5, 6]], block.y.min(), block.y.max())
+                    yield _with_key(batch, i, _node_table(numbers, levels, block.cuts))
+
+    starts = F.explode(F.sequence(F.lit(0), F.lit(trees - 1), F.lit(at_once)))
     alone = blocks.where("_blocks = 1").select(*columns, starts.alias("_first"))
-    alone = alone.repartition(spark.sparkContext.defaultParallelism * 4)  # few rows of much work each
+    alone = alone.repartition(max(tasks, -(-trees // at_once) * rows // TASK_ROWS))  # few rows of much work each
     forests = alone.mapInArrow(grow, schema)
     large = blocks.where("_blocks > 1").select(*columns)
     if not large.isEmpty():
-        forests = forests.unionByName(_grow_by_levels(large, key, schema, trees, depth, min_rows, seed))
-    # a mean may leave the range of its targets by a rounding error
-    bounded = F.greatest(F.least("value", "_most"), F.col("_least"))
-    return forests.join(spread.select(key, "_least", "_most"), key).withColumn("value", bounded).drop("_least", "_most").checkpoint()
+        grown = _grow_by_levels(large, key, schema, trees, depth, min_rows, seed)
+        bounded = F.greatest(F.least("value", "_most"), F.col("_least"))
+        grown = grown.join(spread.select(key, "_least", "_most"), key).withColumn("value", bounded).drop("_least", "_most")
+        forests = forests.unionByName(grown)
+    return forests.checkpoint() if checkpoint else forests
 
 
 def _grow_by_levels(blocks: DataFrame, key: str, schema: str, trees: int, depth: int, min_rows: int, seed: int) -> DataFrame:
@@ -238,8 +334,8 @@ def _grow_by_levels(blocks: DataFrame, key: str, schema: str, trees: int, depth:
         for batch in batches:
             for i in range(len(batch)):
                 cuts = [np.unique(c) for c in batch.column(3)[i].as_py()]
-                found = [np.frombuffer(s).reshape(7, -1) for s in batch.column(2)[i].as_py()]
-                yield _with_key(batch, i, _table(batch.column(1)[i].as_py(), _node_rows(found, cuts)))
+                found = [np.frombuffer(s).reshape(7, 1, -1) for s in batch.column(2)[i].as_py()]
+                yield _with_key(batch, i, _node_table(np.array([batch.column(1)[i].as_py()]), found, cuts))
 
     return levels.join(blocks.select(key, "_cuts").dropDuplicates([key]), key).mapInArrow(finish, schema)
 
@@ -249,14 +345,13 @@ def importances(forests: DataFrame, features: Sequence[str], key: str) -> DataFr
 
     They sum to 1 per key, or are all 0 where no tree has a split.
     """
-    own = forests.where("feature is not null").groupBy(key, "tree", "feature").agg(F.sum("gain").alias("gain"))
-    share = F.col("gain") / F.sum("gain").over(Window.partitionBy(key, "tree"))
-    shares = own.select(key, "feature", share.alias("share")).groupBy(key, "feature").agg(F.sum("share").alias("share"))
-    names = F.posexplode(F.array(*map(F.lit, features))).alias("feature", "name")
-    everything = forests.select(key).distinct().select(key, names)
-    filled = everything.join(shares, [key, "feature"], "left").withColumn("share", F.coalesce("share", F.lit(0.0)))
-    total = F.sum("share").over(Window.partitionBy(key))
-    return filled.select(key, F.col("name").alias("feature"), F.when(total > 0, F.col("share") / total).otherwise(F.lit(0.0)).alias("importance"))
+    parts = [f"_{i}" for i in range(len(features))]
+    gains = [F.coalesce(F.sum(F.when(F.col("feature") == i, F.col("gain"))), F.lit(0.0)).alias(part) for i, part in enumerate(parts)]
+    of_all = reduce(add, map(F.col, parts), F.lit(0.0))
+    share = lambda part: F.when(of_all > 0, F.col(part) / of_all).otherwise(F.lit(0.0))
+    shares = forests.groupBy(key, "tree").agg(*gains).groupBy(key).agg(*[F.sum(share(part)).alias(part) for part in parts])
+    rows = F.inline(F.array(*[F.struct(F.lit(name).alias("feature"), share(part).alias("importance")) for name, part in zip(features, parts)]))
+    return shares.select(key, rows)
 
 
 class ForestModel:

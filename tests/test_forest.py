@@ -35,6 +35,21 @@ def test_a_key_in_many_blocks_gets_the_same_forest(rows, forests):
     assert nodes(split) == nodes(forests)
 
 
+def test_searching_filled_bins_alone_finds_the_splits_of_whole_histograms():
+    rng = np.random.default_rng(5)
+    bins = np.stack([rng.integers(0, 200, 500), rng.integers(0, 3, 500), np.zeros(500, int)])
+    y, weights = np.round(rng.normal(size=500) * 50) + bins[0], rng.poisson(1, (4, 500)).astype(float)
+    y[7] = 3e31
+    grown = fr._grow_trees(bins, y, weights, 6, 3, 201)
+    for tree, drawn in enumerate(weights):
+        node, reached = np.zeros(500, int), np.ones(1, bool)
+        for level, splits in enumerate(grown):
+            whole = fr._best_splits(fr._histograms(bins.T, y, drawn, node, 1 << level, 201), 3)
+            np.testing.assert_allclose(splits[:, tree, reached], whole[:, reached], rtol=1e-12)
+            node, reached = fr._descend(node, bins.T, whole), np.repeat(reached & (whole[0] >= 0), 2)
+        assert reached.any()
+
+
 def test_first_split_is_the_best_of_all_thresholds(rows, forests):
     own = rows.where("k = 'few'").toPandas()
     ids = np.array([r[0] for r in rows.where("k = 'few'").selectExpr("xxhash64(t)").collect()])
