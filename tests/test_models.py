@@ -251,3 +251,20 @@ def test_random_fourier_features_approximate_the_rbf_kernel(spark):
     approx = z @ z.T
     exact = np.exp(-0.5 * ((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
     assert np.abs(approx - exact).max() < 0.25  # Monte Carlo error ~ 1/sqrt(400)
+
+
+def test_kernel_features_are_made_after_rows_have_moved(spark):
+    """They are many times wider than their rows: none may be shuffled or sorted."""
+    rng = np.random.default_rng(16)
+    rows = [(k, float(a), float(b), float(3 * np.sin(a) + b)) for k in "ef" for a, b in rng.normal(size=(60, 2))]
+    df = spark.createDataFrame(rows, "experiment_id string, a double, b double, y double")
+    kernel = sv.FourierFeatures(["a", "b"], components=12, seed=3)
+    narrow = kernel.with_width(df, ["experiment_id"])
+    coefs = sv.fit_svr_groups(narrow, ["a", "b"], "y", ["experiment_id"], epsilon=0.2, kernel=kernel)
+    scored = rg.predict(narrow, coefs, kernel.names, ["experiment_id"], made=kernel.columns())
+    wide, names = sv.random_fourier_features(df, ["a", "b"], ["experiment_id"], components=12, seed=3)
+    expected = rg.predict(wide, sv.fit_svr_groups(wide, names, "y", ["experiment_id"], epsilon=0.2), names, ["experiment_id"])
+    before = {(r.a, r.b): r.y_pred for r in expected.collect()}
+    assert {(r.a, r.b): r.y_pred for r in scored.collect()} == pytest.approx(before, rel=1e-6, abs=1e-6)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "COS(" in plan and "COS(" not in plan[plan.index("Join") :]
