@@ -36,3 +36,9 @@ def test_reused_frames_scan_the_raw_points_once(spark, sf001):
     df = series_jobs.flag_outliers_mad(spark, sf001)
     df.write.format("noop").mode("overwrite").save()
     assert "throughput_measures.parquet" not in _plan(df)
+
+
+def test_fields_are_counted_apart(spark, sf001):
+    """Expanding rows to one per field would fill a task's memory with the values of all fields."""
+    plan = _plan(point_jobs.drop_constant_columns(spark, sf001))
+    assert "HashAggregate" in plan and "Expand" not in plan
